@@ -1,0 +1,36 @@
+"""Finding the ready-made queries: functions of a session and a snapshot folder."""
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_QUERY_MODULES = (
+    "plans.queries",
+    "quality.queries",
+    "incremental.queries",
+    "reports.queries",
+    "mining.queries",
+    "models.queries",
+    "streaming.queries",
+    "inspection.customers",
+    "inspection.products",
+    "inspection.sales",
+    "inspection.storage",
+)
+
+
+def ready_made_queries() -> dict[str, Query]:
+    """Every ready-made query by its function's name."""
+    modules = [importlib.import_module(f"starloom.{name}") for name in _QUERY_MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }

@@ -5,6 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Days per month in a common year, by month number.
+_MONTH_LENGTHS = (0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+
 
 def parse_int_date(column: str, strict: bool = False) -> Column:
     """Turn a yyyyMMdd number into a date, or into null if it is no real eight-digit day.
@@ -16,14 +19,13 @@ def parse_int_date(column: str, strict: bool = False) -> Column:
     text and a date formatter.
     """
     number = f"`{column}`"
-    year, month, day = f"int({number} div 10000)", f"int({number} div 100 % 100)", f"{number} % 100"
-    is_leap_year = f"{year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0)"
-    last_day = f"if({month} = 2, if({is_leap_year}, 29, 28), if({month} IN (4, 6, 9, 11), 30, 31))"
+    month, day = f"int({number} div 100 % 100)", f"{number} % 100"
+    in_common_year = f"({number} - 1) % 100 < get(array{_MONTH_LENGTHS}, {month})"
+    # 29 February of a year that divides by 4, and by 400 if it divides by 100.
+    is_leap_day = f"{number} % if({number} % 1000000 = 229, 4000000, 40000) = 229"
     date = F.expr(f"""
-        CASE WHEN {number} >= 10000000 AND {number} <= 99999999
-              AND {month} >= 1 AND {month} <= 12 AND {day} >= 1 AND {day} <= {last_day}
-             THEN make_date({year}, {month}, {day})
-        END""")
+        if({number} >= 10000000 AND {number} <= 99999999 AND ({in_common_year} OR {is_leap_day}),
+           make_date(int({number} div 10000), {month}, {day}), NULL)""")
     if not strict:
         return date
     text = F.col(number).cast("string")
@@ -60,4 +62,5 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def comes_after_any(first: str, *later: str) -> Column:
     """True if ``first`` is after one of the times that should follow it. Nulls count as in order."""
-    return F.expr("(" + " OR ".join(f"`{first}` > `{each}`" for each in later) + ") IS TRUE")
+    earliest = F.least(*later) if len(later) > 1 else F.col(*later)
+    return F.equal_null(F.col(first) > earliest, F.lit(True))

@@ -177,13 +177,17 @@ class DerivedStar(Star):
 
 
 class PublishedStar(Star):
-    """The star as a warehouse has it published at this moment.
+    """The star as a warehouse has it published when it is first read.
 
     A dimension is only joined if one of its attributes is asked for.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._tables = {name: warehouse.table("gold", name).read() for name in schemas.GOLD}
+        self._warehouse = warehouse
+
+    @cached_property
+    def _tables(self) -> dict[str, DataFrame]:
+        return {name: self._warehouse.table("gold", name).read() for name in schemas.GOLD}
 
     @property
     def customers(self) -> DataFrame:

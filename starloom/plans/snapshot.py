@@ -1,4 +1,4 @@
-"""A folder of Parquet tables as the input of the ready-made queries."""
+"""The input of the ready-made queries."""
 
 from datetime import datetime
 from functools import cached_property
@@ -7,30 +7,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom import schemas
-from starloom.plans.gold import DerivedStar
+from starloom.plans.audit import now
+from starloom.plans.gold import DerivedStar, PublishedStar
 from starloom.plans.silver import clean_layer
 from starloom.sources.extracts import write_extracts
 from starloom.sources.scratch import scratch_path
 from starloom.sources.warehouse import Layer, Warehouse
 
-# The run time of queries over a snapshot. It is fixed so that their results can be reproduced.
+# The run time of queries over raw tables. It is fixed so that their results can be reproduced.
 SNAPSHOT_TIME = datetime(2025, 1, 1)
 
 
 class Snapshot:
-    """Raw tables, update feeds and archived extracts, each stored as ``<folder>/<name>.parquet``.
+    """The data in a folder, seen as the layers ``bronze``, ``silver`` and ``star``.
 
-    ``bronze``, ``silver`` and ``star`` show what a warehouse loaded from the raw tables would
-    hold, computed on demand.
+    The folder holds the raw tables, update feeds and archived extracts, each as
+    ``<name>.parquet``; the upper layers are then computed on demand. Or it is the root of a loaded
+    warehouse, whose stored layers are read instead; that serves every query but the loads, merges
+    and streams, which have their own entry points for a warehouse.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.as_of = as_of
-        self.bronze = Layer(lambda table: self._read(table, schemas.BRONZE[table]))
-        self.silver = clean_layer(self.bronze, as_of)
-        self.star = DerivedStar(self.silver)
+        warehouse = Warehouse(spark, folder)
+        if warehouse.files.exists(f"{warehouse.root}/silver"):
+            self.as_of = now()
+            self.bronze, self.silver = warehouse.bronze, warehouse.silver
+            self.star = PublishedStar(warehouse)
+        else:
+            self.as_of = SNAPSHOT_TIME
+            self.bronze = Layer(lambda table: self._read(table, schemas.BRONZE[table]))
+            self.silver = clean_layer(self.bronze, self.as_of)
+            self.star = DerivedStar(self.silver)
 
     def feed(self, name: str) -> DataFrame:
         return self._read(name, schemas.FEEDS[name])

@@ -28,8 +28,9 @@ def build_session(
     if local_cores:
         chosen["spark.master"] = f"local[{local_cores}]"
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
-        # Local files are cheap to open, so even small ones are worth dividing among the cores.
+        # Local files are cheap to open and to list, unlike those that the defaults are made for.
         chosen["spark.sql.files.openCostInBytes"] = "512k"
+        chosen["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "512"
     chosen.update(settings or {})
     return SparkSession.builder.appName("starloom").config(map=chosen).getOrCreate()
 

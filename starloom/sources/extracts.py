@@ -1,7 +1,7 @@
 """Delimited extract files: finding them, reading them against a schema, and writing them.
 
-A source folder holds each table's files either in a subfolder named after the table, at any
-depth, or directly, under names that start with the table's. A large extract may come as a folder
+A table's files are all those in the source folder's subfolder of its name or, without such a
+subfolder, those whose names start with the table's. A large extract may come as a folder
 ``file_name=<name>`` of parts, each with its own header line.
 
 The format is deliberately plain. The first line is a header and is not interpreted, blank lines
@@ -14,20 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from starloom import schemas
 from starloom.sources.filesystem import FileSystem
-from starloom.sources.tables import empty_frame
 
 ACCEPTED, REJECTED, HEADER = "accepted", "rejected", "header"
 
 LINES_PER_PART = 1_000_000
 
-_LINES = schemas.schema_of(file_path=schemas.TEXT, line=schemas.TEXT, is_header=BooleanType())
-
 # How a field of each type must be written. Whether it is in range is left to the cast.
 _WHOLE_NUMBER = "[+-]?[0-9]+"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -48,22 +46,26 @@ def read_extracts(spark: SparkSession, source: str, table: str, separator: str =
 
 def read_lines(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Every line of a table's files, with its file and whether it is that file's first."""
-    files, pattern = FileSystem(spark.sparkContext, source), f"{source}/{table}*"
-    if not files.exists(source):
-        raise FileNotFoundError(f"The source folder {source} does not exist")
-    if files.last_match(pattern) is None:
-        return empty_frame(spark, _LINES)
-    return _locate(spark.read.text(pattern, recursiveFileLookup=True))
+    return _locate(_read_text(spark.read, spark, source, table))
 
 
 def stream_lines(
     spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """``read_lines`` as a stream over files that keep arriving."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _locate(reader.text(f"{source}/{table}*"))
+    return _locate(_read_text(reader, spark, source, table))
+
+
+def _read_text(
+    reader: DataFrameReader | DataStreamReader, spark: SparkSession, source: str, table: str
+) -> DataFrame:
+    own_folder = f"{source}/{table}"
+    if FileSystem(spark.sparkContext, source).exists(own_folder):
+        return reader.text(own_folder, recursiveFileLookup=True)
+    return reader.text(source, recursiveFileLookup=True, pathGlobFilter=f"{table}*")
 
 
 def _locate(text: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def _locate(text: DataFrame) -> DataFrame:
 
     path, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     opens = opens_split.asNondeterministic()(F.xxhash64(path, offset))
-    return text.select(path, "value", opens & (offset == 0)).toDF(*_LINES.names)
+    return text.select(path, "value", opens & (offset == 0)).toDF("file_path", "line", "is_header")
 
 
 def parse_lines(lines: DataFrame, schema: StructType, separator: str = ",") -> DataFrame:

@@ -4,6 +4,13 @@ import posixpath
 import uuid
 
 from pyspark import SparkContext
+from pyspark.sql import DataFrame
+
+
+def write_parquet(rows: DataFrame, new_folder: str, *partition_by: str) -> None:
+    """Write a folder that nobody reads before this returns, so that it needs no success marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(new_folder, partitionBy=list(partition_by) or None)
 
 
 class FileSystem:
@@ -20,9 +27,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The names of a folder's entries."""
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob."""
+        found = self._fs.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toString() for entry in found]
 
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among the matches of a glob, or None without a match."""

@@ -8,7 +8,7 @@ import uuid
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from starloom.sources.filesystem import FileSystem
+from starloom.sources.filesystem import FileSystem, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -44,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom.sources.filesystem import FileSystem
+from starloom.sources.filesystem import FileSystem, write_parquet
 
 _PARTITION = "part"
 _UNPARTITIONED = "all"
@@ -136,7 +136,7 @@ class Table:
         folder, counted = self._new_folder(), Observation()
         row_count = F.expr("count(*) AS row_count")
         if self.partition_by is None:
-            rows.observe(counted, row_count).write.parquet(folder)
+            write_parquet(rows.observe(counted, row_count), folder)
             folders = {_UNPARTITIONED: folder}
         else:
             placed = rows.withColumn(_PARTITION, self.partition_by)
@@ -192,10 +192,9 @@ class Table:
             return Version(current.number + 1, staged.schema, folders, marks)
 
     def _write_partitions(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        rows.write.partitionBy(_PARTITION).parquet(folder)
-        prefix = f"{_PARTITION}="
-        written = [name for name in self._files.names(folder) if name.startswith(prefix)]
-        return {name.removeprefix(prefix): f"{folder}/{name}" for name in written}
+        write_parquet(rows, folder, _PARTITION)
+        written = self._files.matches(f"{folder}/{_PARTITION}=*")
+        return {path.rpartition("=")[2]: path for path in written}
 
     def _new_folder(self) -> str:
         return f"{self.path}/data-{uuid.uuid4().hex[:16]}"

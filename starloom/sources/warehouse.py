@@ -1,9 +1,10 @@
 """A warehouse: layers of tables under one root folder, named in the Spark catalog."""
 
 import functools
+import posixpath
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -54,7 +55,7 @@ class Warehouse:
     """The warehouse under ``root``. Each layer is the catalog database ``<prefix><layer>``.
 
     The files are the record; the catalog only names them. A session whose catalog starts empty
-    gets the names back from ``create``.
+    gets the names back from ``register_all``.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -162,6 +163,31 @@ class Warehouse:
             columns = version.schema.toNullable().toDDL()
             self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {location}")
 
+    def register_all(self) -> None:
+        """Give every stored table its catalog name."""
+        for layer, table, version in self._stored_tables():
+            self.register(layer, table, version)
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that no table's current version lists: superseded rows and failed loads.
+
+        The warehouse never deletes them. Whoever runs it can, while no job is reading or writing.
+        """
+        written = self.files.matches(f"{self.root}/*/*/data-*")
+        used = {path for _, _, version in self._stored_tables() for path in version.paths()}
+        shared = {posixpath.dirname(path) for path in used}
+        pieces = [
+            piece
+            for folder in written
+            for piece in (self.files.matches(f"{folder}/*=*") if folder in shared else [folder])
+        ]
+        return [piece for piece in pieces if piece not in used]
+
+    def _stored_tables(self) -> Iterator[tuple[str, str, Version]]:
+        for path in self.files.matches(f"{self.root}/*/*/_versions"):
+            *_, layer, table, _ = path.split("/")
+            yield layer, table, self.table(layer, table).version()
+
     def _create_database(self, layer: str) -> None:
         location = _quoted(f"{self.root}/{layer}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")

@@ -1,11 +1,16 @@
-"""Comparing Spark results with DuckDB and with rows written by hand."""
+"""Building test inputs, and comparing Spark results with DuckDB and with rows written by hand."""
 
+import io
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom import schemas
 from starloom.sql_equivalents import sql_for
@@ -13,6 +18,48 @@ from starloom.sql_equivalents import sql_for
 SNAPSHOT_SCHEMAS = {**schemas.BRONZE, **schemas.FEEDS, "extract_lines": schemas.EXTRACT_LINES}
 
 
+def write_snapshot(folder: Path, **tables: list[tuple]) -> str:
+    """Write a snapshot folder. Tables that are not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in SNAPSHOT_SCHEMAS.items():
+        records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
+        table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Write text files by their paths within ``folder``."""
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a snapshot's tables as views."""
     connection = duckdb.connect()
@@ -21,15 +68,15 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def duck_with(folder: str | Path, result: DataFrame) -> duckdb.DuckDBPyConnection:
+def duck_with(folder: str | Path, result: pa.Table) -> duckdb.DuckDBPyConnection:
     """``duck``, with a Spark result as the table ``result``."""
     connection = duck(folder)
-    connection.register("from_spark", result.toArrow())
+    connection.register("from_spark", result)
     connection.execute("CREATE TABLE result AS FROM from_spark")
     return connection
 
 
-def assert_equals_sql(result: DataFrame, name: str, folder: str | Path) -> None:
+def assert_equals_sql(result: pa.Table, name: str, folder: str | Path) -> None:
     """The result has the statement's columns, types and rows, repeats included."""
     connection = duck_with(folder, result)
     connection.execute(f"CREATE TABLE expected AS {sql_for(name)}")

@@ -19,7 +19,7 @@ from starloom.quality.suite import run_checks
 from starloom.session import build_session
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import customers, ingest, sales
-from starloom.streaming.batches import read_feed
+from starloom.streaming.batches import read_feed, run_to_end
 
 # Streaming jobs over a single feed.
 FEED_JOBS = {
@@ -128,10 +128,7 @@ def _stream(options: Namespace) -> None:
     else:
         start, name = FEED_JOBS[options.job]
         jobs = [start(feed(name), warehouse, options.every)]
-    if options.every:
-        warehouse.spark.streams.awaitAnyTermination()
-    for job in jobs:
-        job.awaitTermination()
+    run_to_end(jobs)
 
 
 def _query(options: Namespace) -> None:

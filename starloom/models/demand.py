@@ -3,47 +3,46 @@
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import match_key
+from starloom.models.linear import linear_score
 from starloom.plans.gold import Star
 from starloom.sources.scratch import materialize_measured
 
 WEEKS_PER_YEAR = 365.25 / 7
 BASELINE_WEEKS = 13
-# A week's say in the fit halves with every year of age, and in a category's level every half year.
+# The baseline's share in the forecast. Combining two forecasts hedges the errors of each.
+BASELINE_SHARE = 1 / 3
+# A week's say in the shape halves with every year of age, and in a level every half year.
 SHAPE_HALF_LIFE, LEVEL_HALF_LIFE = 52, 26
 # A week counts as at most this many times the category's 90th percentile, to tame freak lines.
 FREAK_FACTOR = 2
+# However steep the trend, a week is never expected below this share of a usual one.
+LEAST_SHAPE = 0.05
 
 
 def forecast_demand(star: Star, cutoff: date, weeks: int = 13) -> DataFrame:
     """Forecast units per category for the ``weeks`` from ``cutoff``, from earlier sales only.
 
-    All categories share one Poisson regression on trend and time of year, so small ones borrow
-    the seasons from large ones. Each category then scales that shape by its own recent level.
-    The result also shows what was sold, and the mean of the last 13 weeks as a baseline.
+    All categories share one regression on trend and time of year, so small ones borrow the
+    seasons from large ones. Each category then scales that shape by its own recent level. The
+    result also shows what was sold, and the mean of the last 13 weeks as a baseline.
     """
-    category = Window.partitionBy("category_name")
-    is_past = F.col("week") < 0
     series, history = materialize_measured(_weekly_units(star, cutoff, weeks), start=F.min("week"))
+    # Less than a year cannot tell trend from season.
+    has_seasons = (history["start"] or 0) <= -WEEKS_PER_YEAR
+    shaped = series.withColumn("shape", _fit_shape(series) if has_seasons else F.lit(1.0))
 
-    shaped = _with_shape(series, history_weeks=-(history["start"] or 0))
-    weight = F.when(is_past, F.expr(f"pow(2, week / {LEVEL_HALF_LIFE})"))
-    level = F.try_divide(
-        F.sum(weight * F.col("tamed")).over(category), F.sum(weight * F.col("shape")).over(category)
-    )
-    recent = F.when(is_past & (F.col("week") >= -BASELINE_WEEKS), F.col("units"))
+    level = _recent_mean("tamed", LEVEL_HALF_LIFE) / _recent_mean("shape", LEVEL_HALF_LIFE)
+    last_quarter = F.when(F.col("week").between(-BASELINE_WEEKS, -1), F.col("units"))
+    baseline = F.sum(last_quarter).over(Window.partitionBy("category_name")) / BASELINE_WEEKS
+    forecast = (1 - BASELINE_SHARE) * level * F.col("shape") + BASELINE_SHARE * baseline
     return (
-        shaped.withColumns(
-            {
-                "baseline_units": F.sum(recent).over(category) / BASELINE_WEEKS,
-                "forecast_units": F.zeroifnull(level * F.col("shape")),
-            }
-        )
-        .where(~is_past)
+        shaped.withColumns({"baseline_units": baseline, "forecast_units": forecast})
+        .where("week >= 0")
         .select(
             "category_name",
             F.date_add(F.lit(cutoff), F.col("week") * 7).alias("week_start"),
@@ -57,14 +56,13 @@ def forecast_demand(star: Star, cutoff: date, weeks: int = 13) -> DataFrame:
 def _weekly_units(star: Star, cutoff: date, weeks: int) -> DataFrame:
     """Units of every week from a category's first sale to the end of the forecast, gaps as 0.
 
-    Week 0 starts at the cutoff. The calendar bounds a category's rows. Only past weeks have
-    ``tamed`` units and a ``usual`` level.
+    Week 0 starts at the cutoff. The calendar bounds a category's rows.
     """
     category = Window.partitionBy("category_name")
     week = F.floor(F.datediff("order_date", F.lit(cutoff)) / 7).cast("int")
     sold = (
         star.sales("category_name", "product_number", "order_date", "quantity")
-        .where("product_number IS NOT NULL AND order_date IS NOT NULL AND quantity > 0")
+        .where("product_number IS NOT NULL AND quantity > 0")
         .groupBy(match_key("category_name").alias("category_name"), week.alias("sold_in"))
         .agg(F.sum("quantity").alias("units"))
         .where(F.col("sold_in") < weeks)
@@ -76,27 +74,32 @@ def _weekly_units(star: Star, cutoff: date, weeks: int) -> DataFrame:
         .where("ceiling IS NOT NULL")
         .withColumn("week", F.expr("explode(sequence(sold_in, next_sale - 1))"))
         .withColumn("units", F.expr("if(week = sold_in, units, 0)"))
-        .withColumn("tamed", F.expr("if(week < 0, least(units, ceiling), NULL)"))
-        .select("category_name", "week", "units", "tamed", F.avg("tamed").over(category).alias("usual"))
+        .selectExpr("category_name", "week", "units", "least(units, ceiling) AS tamed")
     )
 
 
-def _with_shape(series: DataFrame, history_weeks: int) -> DataFrame:
-    """Add the expected ``shape`` of demand. Less than a year cannot tell trend from season."""
-    if history_weeks < WEEKS_PER_YEAR:
-        return series.withColumn("shape", F.lit(1.0))
-    years = f"week / {WEEKS_PER_YEAR}D"
-    described = series.withColumns(
-        {
-            "features": array_to_vector(
-                F.expr(f"array({years}, sin(2 * pi() * {years}), cos(2 * pi() * {years}))")
-            ),
-            "offset": F.log("usual"),
-            "weight": F.expr(f"pow(2, week / {SHAPE_HALF_LIFE})"),
-        }
-    )
-    regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="tamed", offsetCol="offset", weightCol="weight", tol=1e-3
+def _fit_shape(series: DataFrame) -> Column:
+    """Learn a week's demand relative to its category's usual, as an expression over ``week``."""
+    years = F.col("week") / WEEKS_PER_YEAR
+    features = [years, F.sin(2 * F.pi() * years), F.cos(2 * F.pi() * years)]
+    examples = (
+        series.where("week < 0")
+        .withColumn("usual", _recent_mean("tamed", SHAPE_HALF_LIFE))
+        .select(
+            array_to_vector(F.array(*features)).alias("features"),
+            F.expr("tamed / usual AS label"),
+            (_recency(SHAPE_HALF_LIFE) * F.col("usual")).alias("weight"),
+        )
     )
-    model = regression.setPredictionCol("shape").fit(described.where("week < 0"))
-    return model.transform(described)
+    model = LinearRegression(solver="normal", weightCol="weight", regParam=1e-4).fit(examples)
+    return F.greatest(linear_score(model, features), F.lit(LEAST_SHAPE))
+
+
+def _recency(half_life: int) -> Column:
+    """A past week's weight, kept above zero even for dates that are centuries off."""
+    return F.expr(f"if(week < 0, pow(2, greatest(week / {half_life}, -100)), NULL)")
+
+
+def _recent_mean(column: str, half_life: int) -> Column:
+    weight, category = _recency(half_life), Window.partitionBy("category_name")
+    return F.sum(weight * F.col(column)).over(category) / F.sum(weight).over(category)

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.models.linear import linear_score
 from starloom.reports.customers import purchase_days
 from starloom.sources.scratch import materialize_measured
 from starloom.sources.warehouse import Layer
@@ -69,5 +70,4 @@ def _fit_probability(examples: DataFrame) -> Column:
     features = [F.log1p(F.expr(measure)) for measure in MEASURES]
     training = examples.select(array_to_vector(F.array(*features)), F.expr("double(bought)"))
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training.toDF("features", "label"))
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return 1 / (1 + F.exp(-linear_score(model, features)))

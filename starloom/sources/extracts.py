@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from starloom import schemas
-from starloom.sources.filesystem import FileSystem
+from starloom.sources.filesystem import FileSystem, arriving_files
 
 ACCEPTED, REJECTED, HEADER = "accepted", "rejected", "header"
 
@@ -53,10 +53,7 @@ def stream_lines(
     spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """``read_lines`` as a stream over files that keep arriving."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _locate(_read_text(reader, spark, source, table))
+    return _locate(_read_text(arriving_files(spark, files_per_batch), spark, source, table))
 
 
 def _read_text(

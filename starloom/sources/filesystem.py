@@ -4,7 +4,8 @@ import posixpath
 import uuid
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def write_parquet(rows: DataFrame, new_folder: str, *partition_by: str) -> None:
@@ -13,6 +14,12 @@ def write_parquet(rows: DataFrame, new_folder: str, *partition_by: str) -> None:
     writer.parquet(new_folder, partitionBy=list(partition_by) or None)
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of new files. By default Spark would skip those dated a week before the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 class FileSystem:
     """The file system of ``location``: local, HDFS or an object store."""
 

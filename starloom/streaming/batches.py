@@ -1,12 +1,13 @@
 """What all streaming jobs share: reading a feed, starting a job and recognising redeliveries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom import schemas
+from starloom.sources.filesystem import arriving_files
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
@@ -17,10 +18,8 @@ def read_feed(
     spark: SparkSession, inbox: str, feed: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive under ``inbox`` as a stream, in the schema of ``feed``."""
-    reader = spark.readStream.schema(schemas.FEEDS[feed]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    reader = arriving_files(spark, files_per_batch).schema(schemas.FEEDS[feed])
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def start_job(
@@ -46,6 +45,17 @@ def start_job(
     )
 
 
+def run_to_end(jobs: Sequence[StreamingQuery]) -> None:
+    """Wait for all jobs. If one fails, stop the others and raise its error."""
+    running = list(jobs)
+    try:
+        while running:
+            running = [job for job in running if not job.awaitTermination(timeout=1)]
+    finally:
+        for job in running:
+            job.stop()
+
+
 def is_applied(table: Table, job: str, batch_id: int) -> bool:
     """Whether ``table`` already holds this batch, which is then being replayed after a stop."""
     return table.version().progress.get(job, -1) >= batch_id

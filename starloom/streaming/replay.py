@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.sources.extracts import deliver_extracts, stage_extracts
 from starloom.sources.filesystem import FileSystem
 from starloom.sources.scratch import scratch_path
-from starloom.streaming.batches import read_feed
+from starloom.streaming.batches import read_feed, run_to_end
 
 DELIVERIES = 3
 
@@ -26,7 +26,7 @@ def replay_feeds(start: Job, feeds: Mapping[str, DataFrame], deliveries: int = D
     inboxes = {name: scratch_path(rows.sparkSession, name) for name, rows in feeds.items()}
     for _ in zip(*(_deliver(rows, inboxes[name], deliveries) for name, rows in feeds.items())):
         streams = [read_feed(rows.sparkSession, inboxes[name], name) for name, rows in feeds.items()]
-        start(*streams).awaitTermination()
+        run_to_end([start(*streams)])
 
 
 def _deliver(rows: DataFrame, inbox: str, deliveries: int) -> Iterator[None]:
@@ -49,5 +49,4 @@ def replay_extracts(
     stage_extracts(lines, source, F.pmod(F.xxhash64("file_name"), deliveries))
     for delivery in range(deliveries):
         deliver_extracts(lines.sparkSession, source, delivery)
-        for job in start(source):
-            job.awaitTermination()
+        run_to_end(start(source))

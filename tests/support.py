@@ -1,18 +1,22 @@
 """Building test inputs, and comparing Spark results with DuckDB and with rows written by hand."""
 
 import io
+import random
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom import schemas
+from starloom.sources.tables import Table
 from starloom.sql_equivalents import sql_for
 
 SNAPSHOT_SCHEMAS = {**schemas.BRONZE, **schemas.FEEDS, "extract_lines": schemas.EXTRACT_LINES}
@@ -95,3 +99,27 @@ def assert_equals_sql(result: pa.Table, name: str, folder: str | Path) -> None:
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset of plain tuples."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
+@contextmanager
+def stop_at_commit(table_name: str, after: bool = False) -> Iterator[None]:
+    """Let the next change of a table fail just before, or just ``after``, it takes effect."""
+    commit = Table.commit
+
+    def stopping(table: Table, *arguments, **options):
+        if not table.path.endswith(f"/{table_name}"):
+            return commit(table, *arguments, **options)
+        if after:
+            commit(table, *arguments, **options)
+        raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(Table, "commit", stopping):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def in_batches(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Deal rows out to ``count`` batches at random."""
+    table = rows.toArrow()
+    order = random.Random(0).sample(range(table.num_rows), table.num_rows)
+    return [rows.sparkSession.createDataFrame(table.take(order[n::count]), rows.schema) for n in range(count)]

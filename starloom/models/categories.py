@@ -1,60 +1,71 @@
-"""Proposing an ERP category for products whose own category id is not on the ERP list."""
+"""Proposing an ERP category for products whose own category id is not on the ERP list.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is a decision list (Yarowsky, 1994). It learns how surely each word of a name points to
+one category, and a product goes by the surest of its words. Names are mostly colours, sizes and
+invented words, which would outvote the one telling word in a model that adds evidence up.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import match_key
 from starloom.operators.joins import lookup, split_by_match
 from starloom.operators.versions import current_versions, first_per_key
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_measured
 from starloom.sources.warehouse import Layer
 
-# Words are hashed, so the model's size does not grow with the number of products.
-FEATURES = 1 << 14
-SMOOTHING = 0.01
+# Imagined counterexamples, which keep a word that was seen once from being certain.
+DOUBT = 2
 
 
 def suggest_categories(silver: Layer) -> DataFrame:
-    """Each current product with an unlisted category, and the listed one that fits it best."""
-    listed = silver.categories.where("id IS NOT NULL").select(match_key("id"), "cat", "subcat")
+    """Each current product with an unlisted category, and the listed one that fits it best.
+
+    The ERP's own name for a subcategory counts as much as the products of an average one. So a
+    category can be proposed even if all its products go by a wrong id and none is an example.
+    """
     names = ["suggested_category_id", "suggested_category", "suggested_subcategory"]
+    listed = silver.categories.where("id IS NOT NULL").select(match_key("id"), "cat", "subcat")
     listed = first_per_key(listed.toDF(*names), names[:1], names[1:])
-    products = materialize(
+    products, counted = materialize_measured(
         current_versions(silver.products, "prd_end_dt")
-        .select("prd_id", "prd_key", "prd_nm", "prd_cost", match_key("cat_id"))
-        .toDF("product_id", "product_number", "product_name", "cost", "category_id")
+        .select("prd_id", "prd_key", "prd_nm", match_key("cat_id"))
+        .toDF("product_id", "product_number", "product_name", "category_id"),
+        rows=F.count("*"),
+    )
+    categorized, unlisted = split_by_match(products, F.col("category_id"), listed.select(names[0]))
+    average_size = counted["rows"] // max(listed.count(), 1) + 1
+    examples = categorized.selectExpr("product_name", "category_id", "1L AS weight").union(
+        listed.select("suggested_subcategory", "suggested_category_id", F.lit(average_size))
     )
-    examples, unlisted = split_by_match(products, F.col("category_id"), listed.select(names[0]))
     suggested = lookup(predict_categories(examples, unlisted), listed, names[0])
-    return suggested.select(*products.drop("cost").columns, *names, "confidence")
+    return suggested.select(*products.columns, *names, "evidence", "confidence")
 
 
 def predict_categories(examples: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``suggested_category_id`` and its ``confidence`` to ``products``.
+    """Add ``suggested_category_id``, the word that is the ``evidence``, and the ``confidence``.
 
-    Naive Bayes learns ``category_id`` from the words in ``product_name`` and the size of ``cost``.
-    Without examples there is no suggestion.
+    Examples have a ``product_name``, a ``category_id`` and a ``weight``. A product with no known
+    word gets no suggestion.
     """
-    labels = sorted(label for (label,) in examples.select("category_id").distinct().collect())
-    if not labels:
-        return products.selectExpr(
-            "*", "string(NULL) AS suggested_category_id", "double(NULL) AS confidence"
-        )
-    indexer = StringIndexerModel.from_labels(labels, "category_id", "label")
-    model = NaiveBayes(smoothing=SMOOTHING).fit(indexer.transform(_with_features(examples)))
-    return model.transform(_with_features(products)).select(
-        *products.columns,
-        F.get(F.lit(labels), F.col("prediction").cast("int")).alias("suggested_category_id"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    votes = (
+        examples.select(_words(), "category_id", "weight")
+        .groupBy("evidence", "category_id")
+        .agg(F.sum("weight").alias("votes"))
+    )
+    rules = votes.groupBy("evidence").agg(
+        F.expr("min((-votes, category_id)).category_id AS suggested_category_id"),
+        F.expr(f"max(votes) / (sum(votes) + {DOUBT}) AS confidence"),
+    )
+    words = products.select("product_name").distinct().select("product_name", _words())
+    surest = first_per_key(
+        lookup(words, materialize(rules), "evidence").where("confidence IS NOT NULL"),
+        ["product_name"],
+        [F.desc("confidence"), "evidence"],
     )
+    return lookup(products, surest, "product_name")
 
 
-def _with_features(products: DataFrame) -> DataFrame:
-    words = F.expr(r"regexp_extract_all(lower(coalesce(product_name, '')), r'\p{L}+', 0)")
-    cost_band = F.expr("concat('cost:', floor(log2(greatest(cost, 1))))")
-    described = products.withColumn("terms", F.array_append(words, cost_band))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(described)
+def _words() -> Column:
+    words = F.expr(r"regexp_extract_all(lower(product_name), r'\p{L}+', 0)")
+    return F.explode(F.array_distinct(words)).alias("evidence")

@@ -19,7 +19,7 @@ from starloom.plans.snapshot import Snapshot
 from starloom.reports import queries as reports
 from starloom.sources.warehouse import Layer
 from starloom.sql_equivalents import sql_for
-from tests.support import bag, duck_with
+from tests.support import bag, duck_with, write_snapshot
 
 
 def asker(folder, result, *statements):
@@ -177,13 +177,13 @@ def test_later_sales_do_not_reach_any_prediction(spark, small_dir):
 
 def test_categories_of_held_out_products_are_recovered(spark, medium_dir):
     products = Snapshot(spark, medium_dir).star.products.where("category_name IS NOT NULL")
-    labelled = products.withColumn("category_id", F.upper("category_id"))
+    labelled = products.withColumns({"category_id": F.upper("category_id"), "weight": F.lit(1)})
     predicted = predict_categories(*labelled.randomSplit([0.8, 0.2], seed=1))
     (accuracy,) = predicted.selectExpr("avg(int(suggested_category_id = category_id))").first()
     assert accuracy > 0.85
 
 
-def test_every_product_with_an_unlisted_category_gets_a_listed_one(spark, awkward_dir):
+def test_every_named_product_with_an_unlisted_category_gets_a_listed_one(spark, awkward_dir):
     suggestions = models.suggest_missing_categories(spark, awkward_dir)
     ask = asker(awkward_dir, suggestions, "current_product_versions")
     listed = "(SELECT upper(rtrim(id, ' ')) FROM erp_px_cat_g1v2)"
@@ -192,4 +192,22 @@ def test_every_product_with_an_unlisted_category_gets_a_listed_one(spark, awkwar
                 WHERE (upper(rtrim(cat_id, ' ')) IN {listed}) IS NOT TRUE""")
     )
     sound = f"suggested_category_id IN {listed} AND confidence BETWEEN 0 AND 1"
-    assert not ask(f"FROM result WHERE ({sound}) IS NOT TRUE")
+    assert not ask(f"FROM result WHERE (({sound}) IS TRUE) <> ((product_name <> '') IS TRUE)")
+
+
+def test_a_category_without_any_products_can_be_proposed(spark, tmp_path):
+    def product(number, category, name):
+        return number, f"{category}-P{number}", name, 1, "R", None, None
+
+    tents = [product(n, "SH-DT", f"{colour} Tents") for n, colour in enumerate(["Red", "Blue"] * 5)]
+    stoves = [product(20 + n, "GA-ST", f"{colour} Stoves") for n, colour in enumerate(["Red"] * 5)]
+    categories = {"SH_DT": "Tents", "GA_ST": "Stoves", "NV_BE": "Beacons"}
+    folder = write_snapshot(
+        tmp_path,
+        crm_prd_info=[*tents, *stoves, product(99, "NV-BK", "Red Beacons")],
+        erp_px_cat_g1v2=[(key, "Gear", name, "No") for key, name in categories.items()],
+    )
+    suggestions = models.suggest_missing_categories(spark, folder)
+    assert bag(suggestions.select("product_id", "suggested_category_id", "evidence")) == bag(
+        [(99, "NV_BE", "beacons")]
+    )

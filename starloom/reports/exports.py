@@ -26,9 +26,9 @@ def wide_sales(star: Star) -> DataFrame:
 def export_wide_sales(star: Star, folder: str) -> DataFrame:
     """Write the flat table to the new ``folder`` as Parquet, and return it as read from there.
 
-    Each order year gets a subfolder, and so do the undated rows. Rebalancing keeps a small year
-    from being scattered over many files and a large one from going through a single task.
+    Each order year gets a subfolder, and so do the undated rows. Years are few, so every task
+    writes its own file for each and the wide rows need no shuffle.
     """
     wide = wide_sales(star)
-    wide.hint("rebalance", "order_year").write.partitionBy("order_year").parquet(folder)
+    wide.write.partitionBy("order_year").parquet(folder)
     return wide.sparkSession.read.schema(wide.schema).parquet(folder).select(*wide.columns)

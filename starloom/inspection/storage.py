@@ -73,6 +73,9 @@ def erp_load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_erp_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, run = Snapshot(spark, data_dir).bronze, Run(Warehouse.scratch(spark))
-    store = partial(run.warehouse.replace, "bronze")
-    run.load_layer("bronze", {t: partial(store, t, bronze[t]) for t in (DEMOGRAPHICS, LOCATIONS)})
+    writes = {
+        table: partial(run.warehouse.prepare, "bronze", table, bronze[table])
+        for table in (DEMOGRAPHICS, LOCATIONS)
+    }
+    run.load_layer("bronze", writes)
     return run.audit()

@@ -14,14 +14,15 @@ _MAX_HOT_KEYS = 1000
 _PROBE_ROWS = 200
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size for ``rows`` is within the session's broadcast threshold.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size: the file size of stored rows, and a pessimistic bound after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
-    That size is the file size for stored rows and a pessimistic bound for the result of a join.
-    """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def max_group_rows(spark: SparkSession) -> int:

@@ -4,13 +4,16 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import seconds_between
 from starloom.schemas import BIGINT, INT, TEXT, TIMESTAMP, schema_of
+from starloom.session import side_by_side
 from starloom.sources.tables import empty_frame
 from starloom.sources.warehouse import Warehouse
 
@@ -32,8 +35,10 @@ AUDIT = schema_of(
     ended_at=TIMESTAMP,
 )
 
-# Loads one table and returns its row count, or None if the table was already up to date.
-Step = Callable[[], int | None]
+# Makes a table's written rows its content and returns their number.
+Switch = Callable[[], int]
+# Writes a table's next rows without showing them. None means that the table is up to date.
+Write = Callable[[], Switch | None]
 
 
 class LoadError(RuntimeError):
@@ -58,6 +63,33 @@ def now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+@dataclass
+class _Entry:
+    """An audit row in the making."""
+
+    layer: str
+    step: int | None
+    table_name: str
+    status: str = SKIPPED
+    rows_written: int = 0
+    error: str | None = None
+    failed_file: str | None = None
+    started_at: datetime = field(default_factory=now)
+    ended_at: datetime | None = None
+
+    def timed(self, write: Write) -> Switch | None:
+        self.started_at = now()
+        try:
+            return write()
+        finally:
+            self.ended_at = now()
+
+    def fail(self, error: Exception) -> None:
+        self.status = FAILED
+        self.error = str(error).strip().partition("\n")[0] or type(error).__name__
+        self.failed_file = error.file_name if isinstance(error, BadFileError) else None
+
+
 class Run:
     """One run of loads into a warehouse, which appends to the audit as it goes."""
 
@@ -65,51 +97,46 @@ class Run:
         self.warehouse = warehouse
         self.id = f"{now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-    def load_layer(self, layer: str, steps: Mapping[str, Step]) -> None:
-        """Take the steps in order. At the first error, record it and raise ``LoadError``.
+    def load_layer(self, layer: str, writes: Mapping[str, Write], together: bool = False) -> None:
+        """Replace tables in the order given; at the first error, record it and raise ``LoadError``.
 
-        Each outcome is stored as soon as it is known, so the audit survives a killed run.
+        The new rows are written side by side, so that small tables do not leave the cluster idle,
+        but a table only changes once all those before it have. With ``together``, none changes
+        before all are written. Each outcome is stored at once, so the audit survives a killed run.
         """
-        layer_started, layer_rows = now(), 0
-        pending = enumerate(steps, start=1)
-        for step, table in pending:
-            started = now()
+        whole = _Entry(layer, None, WHOLE_LAYER, LOADED)
+        entries = [_Entry(layer, step, table) for step, table in enumerate(writes, start=1)]
+        tasks = [partial(entry.timed, writes[entry.table_name]) for entry in entries]
+        with side_by_side(self.warehouse.spark, *tasks) as futures:
             try:
-                rows = steps[table]()
+                if together:
+                    for entry, written in zip(entries, futures):
+                        written.result()
+                for entry, written in zip(entries, futures):
+                    switch = written.result()
+                    entry.rows_written = switch() if switch else 0
+                    entry.status = LOADED if switch else KEPT
+                    whole.rows_written += entry.rows_written
+                    self._record(entry)
             except Exception as error:
-                reason = _first_line(error)
-                blamed = error.file_name if isinstance(error, BadFileError) else None
-                self._record(layer, step, table, FAILED, started, error=reason, failed_file=blamed)
-                for later_step, later_table in pending:
-                    self._record(layer, later_step, later_table, SKIPPED, now())
-                self._record(layer, None, WHOLE_LAYER, FAILED, layer_started, layer_rows, reason)
-                raise LoadError(layer, table, reason) from error
-            self._record(layer, step, table, KEPT if rows is None else LOADED, started, rows or 0)
-            layer_rows += rows or 0
-        self._record(layer, None, WHOLE_LAYER, LOADED, layer_started, layer_rows)
+                entry.fail(error)
+                whole.fail(error)
+                self._record(*(each for each in entries if each.status in (FAILED, SKIPPED)), whole)
+                raise LoadError(layer, entry.table_name, entry.error) from error
+        self._record(whole)
 
     def audit(self) -> DataFrame:
         """This run's rows of the audit table."""
         return read_audit(self.warehouse).where(F.col("run_id") == self.id)
 
-    def _record(
-        self,
-        layer: str,
-        step: int | None,
-        table: str,
-        status: str,
-        started: datetime,
-        rows: int = 0,
-        error: str | None = None,
-        failed_file: str | None = None,
-    ) -> None:
-        ended = now()
-        values = (self.id, layer, step, table, status, rows, error, failed_file, started, ended)
-        line = json.dumps(dict(zip(AUDIT.names, values)), default=datetime.isoformat)
+    def _record(self, *entries: _Entry) -> None:
+        lines = []
+        for entry in entries:
+            row = asdict(entry) | {"run_id": self.id, "ended_at": entry.ended_at or now()}
+            lines.append(json.dumps(row, default=datetime.isoformat))
+            log.info("%(layer)s.%(table_name)s: %(status)s, %(rows_written)d rows", row)
         path = f"{_audit_folder(self.warehouse)}/{self.id}-{uuid.uuid4().hex[:8]}.json"
-        self.warehouse.files.write_text(path, line + "\n")
-        seconds = (ended - started).total_seconds()
-        log.info("%s.%s %s: %d rows in %.1f s", layer, table, status, rows, seconds)
+        self.warehouse.files.write_text(path, "\n".join(lines))
 
 
 def read_audit(warehouse: Warehouse) -> DataFrame:
@@ -126,7 +153,3 @@ def read_audit(warehouse: Warehouse) -> DataFrame:
 
 def _audit_folder(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/ops/load_audit"
-
-
-def _first_line(error: Exception) -> str:
-    return str(error).strip().partition("\n")[0] or type(error).__name__

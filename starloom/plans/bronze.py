@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom import schemas
-from starloom.plans.audit import BadFileError, Run
+from starloom.plans.audit import BadFileError, Run, Switch
 from starloom.schemas import TEXT, schema_of
 from starloom.sources.extracts import ACCEPTED, HEADER, REJECTED, parse_lines, read_lines
 from starloom.sources.tables import Staged, Table
@@ -43,33 +43,37 @@ def load_bronze(
     The load stops with ``LoadError`` at the first table that has a file with more than
     ``max_rejects`` bad lines; None allows any number. A table without files becomes empty.
     """
-    source = source.rstrip("/")
     run = run or Run(warehouse)
-    load = partial(load_bronze_table, warehouse, source, max_rejects=max_rejects, separator=separator)
-    run.load_layer("bronze", {table: partial(load, table) for table in schemas.TABLES})
+    writes = {
+        table: partial(prepare_table, warehouse, source, table, max_rejects, separator)
+        for table in schemas.TABLES
+    }
+    run.load_layer("bronze", writes)
     return run
 
 
-def load_bronze_table(
+def prepare_table(
     warehouse: Warehouse,
     source: str,
     table: str,
     max_rejects: int | None = DEFAULT_MAX_REJECTS,
     separator: str = ",",
-) -> int:
-    """Fully refresh one raw table and return its row count.
+) -> Switch:
+    """Write the rows in one raw table's files, and return the step that makes them its content.
 
-    The rejects are stored even if there are too many, so that the failure can be looked into.
+    That step stores the rejects even if there are too many, so that they can be looked into.
     """
-    lines = read_lines(warehouse.spark, source, table)
-    staged = stage_lines(warehouse, table, lines, separator)
-    rejects = rejects_table(warehouse)
-    rejects.commit(staged[REJECTED], replacing=[table])
-    if max_rejects is not None and staged[REJECTED].row_count > max_rejects:
-        _enforce_reject_limit(rejects.read([table]), max_rejects)
-    warehouse.switch("bronze", table, staged[ACCEPTED])
-    headers_table(warehouse).commit(staged[HEADER], replacing=[table])
-    return staged[ACCEPTED].row_count
+    staged = stage_lines(warehouse, table, read_lines(warehouse.spark, source, table), separator)
+
+    def switch() -> int:
+        rejects = rejects_table(warehouse)
+        rejects.commit(staged[REJECTED], replacing=[table])
+        if max_rejects is not None and staged[REJECTED].row_count > max_rejects:
+            _enforce_reject_limit(rejects.read([table]), max_rejects)
+        headers_table(warehouse).commit(staged[HEADER], replacing=[table])
+        return warehouse.switch("bronze", table, staged[ACCEPTED])
+
+    return switch
 
 
 def stage_lines(

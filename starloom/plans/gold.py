@@ -11,7 +11,7 @@ from starloom.functions.text import first_known, match_key
 from starloom.operators.joins import lookup, lookup_all
 from starloom.operators.ordering import number_rows
 from starloom.operators.versions import current_versions
-from starloom.session import in_parallel
+from starloom.session import in_parallel, once
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Layer, Warehouse
 
@@ -149,14 +149,16 @@ class DerivedStar(Star):
 
     def __init__(self, silver: Layer):
         self._silver = silver
+        self._customers = once(lambda: customer_dimension(silver))
+        self._products = once(lambda: product_dimension(silver))
 
-    @cached_property
+    @property
     def customers(self) -> DataFrame:
-        return customer_dimension(self._silver)
+        return self._customers()
 
-    @cached_property
+    @property
     def products(self) -> DataFrame:
-        return product_dimension(self._silver)
+        return self._products()
 
     def sales(self, *columns: str) -> DataFrame:
         def customers() -> DataFrame:

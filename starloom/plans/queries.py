@@ -83,7 +83,8 @@ def bronze_sales_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales extracts alone and return the typed, uncleaned table."""
     warehouse = Warehouse.scratch(spark)
     source = Snapshot(spark, data_dir).restore_extracts(schemas.SALES)
-    bronze.load_bronze_table(warehouse, source, schemas.SALES, max_rejects=None)
+    switch = bronze.prepare_table(warehouse, source, schemas.SALES, max_rejects=None)
+    switch()
     return warehouse.read("bronze", schemas.SALES)
 
 

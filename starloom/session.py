@@ -1,7 +1,11 @@
 """The Spark session that the jobs expect, and running independent jobs side by side in it."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+import functools
+import threading
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -35,11 +39,37 @@ def build_session(
     return SparkSession.builder.appName("starloom").config(map=chosen).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark work at once and return the results in order.
+@contextmanager
+def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Start independent Spark work at once. What still runs when the block ends is cancelled."""
+    context, tag = spark.sparkContext, f"starloom-{uuid.uuid4().hex}"
+
+    def tagged(task: Callable[[], Any]) -> Any:
+        context.addJobTag(tag)
+        return task()
 
-    Every task runs to its end; the first error, if any, is raised afterwards.
-    """
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), task) for task in tasks]
+        try:
+            yield futures
+        finally:
+            while wait(futures, timeout=1).not_done:
+                context.cancelJobsWithTag(tag)
+
+
+def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark work to its end; return the results or raise the first error."""
+    with side_by_side(spark, *tasks) as futures:
+        wait(futures)
     return [future.result() for future in futures]
+
+
+def once(compute: Callable[[], Any]) -> Callable[[], Any]:
+    """Compute a value on first use, and only once even if several threads ask at the same time."""
+    lock, remembered = threading.Lock(), functools.cache(compute)
+
+    def value() -> Any:
+        with lock:
+            return remembered()
+
+    return value

@@ -20,11 +20,14 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from starloom import schemas
+from starloom.operators.sizing import estimated_bytes
 from starloom.sources.filesystem import FileSystem, arriving_files
 
 ACCEPTED, REJECTED, HEADER = "accepted", "rejected", "header"
 
 LINES_PER_PART = 1_000_000
+# Up to this much text, shuffling it to find first lines costs less than starting Python workers.
+MAX_SHUFFLED_BYTES = 64 << 20
 
 # How a field of each type must be written. Whether it is in range is left to the cast.
 _WHOLE_NUMBER = "[+-]?[0-9]+"
@@ -45,15 +48,15 @@ def read_extracts(spark: SparkSession, source: str, table: str, separator: str =
 
 
 def read_lines(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Every line of a table's files, with its file and whether it is that file's first."""
-    return _locate(_read_text(spark.read, spark, source, table))
+    """Every ``line`` of a table's files, with its ``file_path`` and the offset of its ``split``."""
+    return _read_text(spark.read, spark, source, table)
 
 
 def stream_lines(
     spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """``read_lines`` as a stream over files that keep arriving."""
-    return _locate(_read_text(arriving_files(spark, files_per_batch), spark, source, table))
+    return _read_text(arriving_files(spark, files_per_batch), spark, source, table)
 
 
 def _read_text(
@@ -61,35 +64,42 @@ def _read_text(
 ) -> DataFrame:
     own_folder = f"{source}/{table}"
     if FileSystem(spark.sparkContext, source).exists(own_folder):
-        return reader.text(own_folder, recursiveFileLookup=True)
-    return reader.text(source, recursiveFileLookup=True, pathGlobFilter=f"{table}*")
+        text = reader.text(own_folder, recursiveFileLookup=True)
+    else:
+        text = reader.text(source, recursiveFileLookup=True, pathGlobFilter=f"{table}*")
+    return text.selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS split", "value AS line"
+    )
+
 
+def _mark_headers(lines: DataFrame) -> DataFrame:
+    """Add ``is_header``. The text source has no line numbers, but reads each split in order."""
+    if estimated_bytes(lines) <= MAX_SHUFFLED_BYTES:
+        lines = lines.withColumn("position", F.monotonically_increasing_id())
+        opens_split = F.expr("position = min(position) OVER (PARTITION BY file_path, split)")
+    else:
+        opens_split = _differs_from_row_before(F.xxhash64("file_path", "split"))
+    return lines.withColumn("is_header", opens_split & F.expr("split = 0"))
 
-def _locate(text: DataFrame) -> DataFrame:
-    """Mark the first line of each file.
 
-    The text source has no line numbers, and finding first lines with a window would shuffle all
-    the text. A task reads its splits one after the other, so a line opens a split when it comes
-    from another one than the line before. Only one number per line crosses into Python.
-    """
+def _differs_from_row_before(number: Column) -> Column:
+    """Compare neighbours within a task, which no built-in can do without a shuffle."""
 
     @F.arrow_udf(BooleanType())
-    def opens_split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def differs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         previous = None
         for batch in batches:
-            splits = batch.to_numpy()
-            opens = splits != np.roll(splits, 1)
-            if len(splits):
-                opens[0], previous = splits[0] != previous, splits[-1]
-            yield pa.array(opens)
+            numbers = batch.to_numpy()
+            changes = numbers != np.roll(numbers, 1)
+            if len(numbers):
+                changes[0], previous = numbers[0] != previous, numbers[-1]
+            yield pa.array(changes)
 
-    path, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    opens = opens_split.asNondeterministic()(F.xxhash64(path, offset))
-    return text.select(path, "value", opens & (offset == 0)).toDF("file_path", "line", "is_header")
+    return differs.asNondeterministic()(number)
 
 
 def parse_lines(lines: DataFrame, schema: StructType, separator: str = ",") -> DataFrame:
-    """Convert lines to ``schema`` and judge each one, without a shuffle.
+    """Convert lines, as they were read, to ``schema`` and judge each one.
 
     Beside the schema's columns and ``file_path``, ``outcome`` tells whether a line is accepted,
     rejected or a header. Lines that are not accepted carry their ``file_name`` and ``line_text``.
@@ -97,9 +107,8 @@ def parse_lines(lines: DataFrame, schema: StructType, separator: str = ",") -> D
     ``column_name``, 'too_long' or 'bad_value'.
     """
     delimiter = separator if separator.isalnum() else f"\\{separator}"
-    split = lines.where("is_header OR trim(line) != ''").withColumn(
-        "fields", F.split("line", delimiter)
-    )
+    filled = _mark_headers(lines).where("is_header OR trim(line) != ''")
+    split = filled.withColumn("fields", F.split("line", delimiter))
     typed = split.selectExpr("*", *[_converted(i, field) for i, field in enumerate(schema)])
     offenders = " ".join(_offender(i, field) for i, field in enumerate(schema))
     fault = f"""

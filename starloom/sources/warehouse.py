@@ -115,22 +115,28 @@ class Warehouse:
             version = stored.commit(Staged(LAYERS[layer][table]))
         self.register(layer, table, version)
 
-    def stage(self, layer: str, table: str, rows: DataFrame) -> Staged:
-        """Write a table's next rows, in its declared schema if it has one, without showing them."""
+    def prepare(
+        self, layer: str, table: str, rows: DataFrame, progress: Mapping[str, int] | None = None
+    ) -> Callable[[], int]:
+        """Write a table's next rows, in its declared schema if it has one, without showing them.
+
+        Returns the ``switch`` to them.
+        """
         declared = LAYERS.get(layer, {}).get(table)
-        return self.table(layer, table).stage(conform(rows, declared) if declared else rows)
+        staged = self.table(layer, table).stage(conform(rows, declared) if declared else rows)
+        return functools.partial(self.switch, layer, table, staged, progress)
 
     def switch(
         self, layer: str, table: str, staged: Staged, progress: Mapping[str, int] | None = None
-    ) -> None:
-        """Make staged rows the whole content of a table."""
+    ) -> int:
+        """Make staged rows the whole content of a table, and return their number."""
         self.register(layer, table, self.table(layer, table).commit(staged, progress=progress))
+        return staged.row_count
 
     def replace(self, layer: str, table: str, rows: DataFrame) -> int:
         """Fully refresh a table and return its row count. A failure leaves the old rows."""
-        staged = self.stage(layer, table, rows)
-        self.switch(layer, table, staged)
-        return staged.row_count
+        switch = self.prepare(layer, table, rows)
+        return switch()
 
     def store(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Fully refresh a table and read it back by name."""

@@ -7,6 +7,7 @@ import pytest
 from starloom.operators.sizing import MAX_GROUP_ROWS
 from starloom.plans.snapshot import Snapshot
 from starloom.session import build_session
+from starloom.sources import extracts
 from starloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import settings, write_snapshot
@@ -66,13 +67,14 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def at_scale(spark):
+def at_scale(spark, monkeypatch):
     """Make small rows take the paths of large ones: nothing is broadcast, and groups are split."""
     scaled = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         MAX_GROUP_ROWS: "4",
     }
+    monkeypatch.setattr(extracts, "MAX_SHUFFLED_BYTES", 0)
     with settings(spark, scaled):
         yield
 

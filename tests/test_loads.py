@@ -1,16 +1,17 @@
 """The loads from end to end: reruns, failures, restarts, the audit and the command line."""
 
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 
 from starloom import cli, schemas
 from starloom.inspection import storage
-from starloom.plans import queries
+from starloom.plans import gold, queries
 from starloom.plans.audit import LoadError, Run, read_audit
 from starloom.plans.bronze import load_bronze, rejects_table
 from starloom.plans.gold import PublishedStar
-from starloom.plans.loads import load_silver, load_warehouse
+from starloom.plans.loads import load_silver, load_warehouse, publish_gold
 from starloom.quality import quarantine
 from starloom.sources.tables import literal_frame
 from starloom.sql_equivalents import sql_for
@@ -105,6 +106,29 @@ def test_gold_follows_a_silver_reload_and_a_reset(spark, warehouse, source):
     assert warehouse.read("gold", "fact_sales").count() == 0
 
 
+def test_a_failed_fact_leaves_both_dimensions_unpublished(awkward, monkeypatch):
+    warehouse = awkward.as_warehouse()
+    load_silver(warehouse, AS_OF)
+    monkeypatch.setattr(gold, "attach_dimensions", mock.Mock(side_effect=OSError("disk full")))
+    run = Run(warehouse)
+    with pytest.raises(LoadError, match="gold.fact_sales failed: disk full"):
+        publish_gold(warehouse, run)
+    assert statuses(run) == ["skipped", "skipped", "failed"]
+    assert not any(warehouse.table("gold", name).exists() for name in schemas.GOLD)
+
+
+def test_an_error_cancels_the_work_on_later_tables(spark, warehouse):
+    endless = spark.range(0, 10**15, 1, 2).where("xxhash64(id) = 0")
+    writes = {
+        "first": mock.Mock(side_effect=OSError("disk full")),
+        "second": lambda: warehouse.prepare("ops", "second", endless),
+    }
+    run = Run(warehouse)
+    with pytest.raises(LoadError, match="disk full"):
+        run.load_layer("ops", writes)
+    assert statuses(run) == ["failed", "skipped"]
+
+
 def test_reset_tables_have_the_declared_columns_and_no_rows(spark, small_dir):
     cleaned = ("customers", "products", "sales", "demographics", "locations", "categories")
     sources = {("bronze", table): f"FROM {table}" for table in schemas.TABLES}

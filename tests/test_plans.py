@@ -13,6 +13,7 @@ QUERIES = ready_made_queries()
 
 # Between them, these use every operator that has another plan for large or skewed tables.
 SIZE_AWARE = [
+    "bronze_rejects",
     "category_revenue_rollup",
     "check_join_fanout",
     "customer_identity_groups",
@@ -25,6 +26,7 @@ SIZE_AWARE = [
     "price_outliers",
     "products_bought_together",
     "sales_quarantine",
+    "stream_extract_ingest",
     "stream_match_new_customers",
 ]
 

@@ -93,7 +93,10 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_only_the_first_line_of_a_split_file_is_a_header(spark, tmp_path):
+@pytest.mark.parametrize("large", [False, True])
+def test_only_the_first_line_of_a_split_file_is_a_header(spark, tmp_path, monkeypatch, large):
+    if large:
+        monkeypatch.setattr(extracts, "MAX_SHUFFLED_BYTES", 0)
     lines = [f"K{number},Peru" for number in range(3000)]
     files = {f"{schemas.LOCATIONS}_{name}.csv": "\n".join(lines) for name in "ab"}
     files |= {f"{schemas.LOCATIONS}_{name}.csv": "K0,Peru\nK0,Peru" for name in "cdef"}
@@ -105,7 +108,7 @@ def test_only_the_first_line_of_a_split_file_is_a_header(spark, tmp_path):
     with settings(spark, small_splits):
         rows = extracts.read_extracts(spark, write_files(tmp_path, files), schemas.LOCATIONS)
         assert bag(rows) == bag(line.split(",") for line in lines[1:] * 2 + lines[:1] * 4)
-    assert "Exchange" not in plan_of(rows)
+    assert ("Exchange" if large else "Python") not in plan_of(rows)
 
 
 def test_each_line_is_accepted_skipped_or_rejected_for_its_leftmost_fault(spark, tmp_path):

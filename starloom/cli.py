@@ -11,14 +11,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
-from starloom.catalog import ready_made_queries
 from starloom.incremental.live import LiveTables
 from starloom.plans import bronze, loads
 from starloom.plans.audit import LoadError, read_audit
 from starloom.quality.suite import run_checks
+from starloom.registry import ready_made_queries
 from starloom.session import build_session
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming import customers, ingest, sales
+from starloom.streaming import customers, ingest, products, sales
 from starloom.streaming.batches import read_feed, run_to_end
 
 # Streaming jobs over a single feed.
@@ -28,6 +28,7 @@ FEED_JOBS = {
     "daily_revenue": (sales.start_daily_revenue, schemas.SALES_FEED),
     "quality_windows": (sales.start_quality_windows, schemas.SALES_FEED),
     "latest_customers": (customers.start_latest_customers, schemas.CUSTOMER_FEED),
+    "product_versions": (products.start_product_versions, schemas.PRODUCT_FEED),
 }
 
 
@@ -88,6 +89,11 @@ def _rejects(options: Namespace) -> None:
     _deliver(bronze.rejects_table(_warehouse(options)).read(), options)
 
 
+def _compact(options: Namespace) -> None:
+    """Gather the small files that streams and merges leave. Run it while they are stopped."""
+    _warehouse(options).compact()
+
+
 def _unused(options: Namespace) -> None:
     """List the data folders that no table needs any more."""
     for folder in _warehouse(options).unused_folders():
@@ -196,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, stored)
     add("audit", _audit, stored, result)
     add("rejects", _rejects, stored, result)
+    add("compact", _compact, stored)
     add("unused", _unused, stored)
     add("sql", _sql, stored, result)("statement")
     add("go-live", _go_live, stored)

@@ -61,6 +61,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def comes_after_any(first: str, *later: str) -> Column:
-    """True if ``first`` is after one of the times that should follow it. Nulls count as in order."""
+    """True if ``first`` is after one of the times that should follow it. Nulls pass."""
     earliest = F.least(*later) if len(later) > 1 else F.col(*later)
     return F.equal_null(F.col(first) > earliest, F.lit(True))

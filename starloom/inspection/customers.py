@@ -29,7 +29,8 @@ def most_repeated_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw records of the id that has the most of them."""
     records = Snapshot(spark, data_dir).bronze.customers
     counts = value_counts(records.where("cst_id IS NOT NULL"), "cst_id")
-    return records.join(counts.orderBy(F.desc("row_count"), "cst_id").limit(1), "cst_id", "semi")
+    (customer_id,) = counts.selectExpr("min_by(cst_id, (-row_count, cst_id))").first()
+    return records.where(F.col("cst_id") == customer_id)
 
 
 def latest_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,8 @@ def future_birthdates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Birth dates that lie after the time of the run, with that time."""
     snapshot = Snapshot(spark, data_dir)
     checked_at = wall_time(snapshot.as_of).alias("checked_at")
-    return snapshot.bronze.demographics.select("cid", "bdate", checked_at).where("bdate > checked_at")
+    birthdates = snapshot.bronze.demographics.select("cid", "bdate", checked_at)
+    return birthdates.where("bdate > checked_at")
 
 
 def plausible_birthdates(spark: SparkSession, data_dir: str) -> DataFrame:

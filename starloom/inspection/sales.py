@@ -74,7 +74,7 @@ def late_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_lines_with_wrong_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines whose measures are demonstrably wrong. One that is merely missing proves nothing."""
+    """Raw lines whose measures are demonstrably wrong, and not merely missing."""
     amount, quantity, price = map(measures.wide, SALES_MEASURES)
     wrong = (amount <= 0) | (quantity <= 0) | (price <= 0) | (amount != quantity * price)
     return Snapshot(spark, data_dir).bronze.sales.where(wrong)

@@ -5,5 +5,5 @@ SELECT try_cast(fields[1] AS BIGINT) AS prd_id,
        fields[5] AS prd_line,
        try_cast(fields[6] AS TIMESTAMP) AS prd_start_dt,
        try_cast(fields[7] AS TIMESTAMP) AS prd_end_dt
-FROM judged_lines
+FROM checked_lines
 WHERE source_table = 'crm_prd_info' AND reason IS NULL

@@ -10,6 +10,7 @@ from starloom.plans.silver import stamped
 from starloom.plans.snapshot import Snapshot
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS
 from starloom.sources.extracts import read_extracts
+from starloom.sources.tables import conform
 from starloom.sources.warehouse import Warehouse
 
 
@@ -36,16 +37,17 @@ def reloaded_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_customers_in_silver_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncleaned customers stored in the silver layout, which shows how columns bind by position."""
-    snapshot = Snapshot(spark, data_dir)
-    rows = stamped(snapshot.bronze.customers, snapshot.as_of)
-    return Warehouse.scratch(spark).store("silver", CUSTOMERS, rows)
+    snapshot, layout = Snapshot(spark, data_dir), schemas.SILVER[CUSTOMERS]
+    rows = conform(snapshot.bronze.customers, layout, columns=layout.names[:-1])
+    return Warehouse.scratch(spark).store("silver", CUSTOMERS, stamped(rows, snapshot.as_of))
 
 
 def stamped_location_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored location's key with the load time that it was stamped with."""
     snapshot = Snapshot(spark, data_dir)
     rows = stamped(snapshot.silver.locations, snapshot.as_of)
-    return Warehouse.scratch(spark).store("silver", LOCATIONS, rows).select("cid", schemas.LOAD_STAMP)
+    stored = Warehouse.scratch(spark).store("silver", LOCATIONS, rows)
+    return stored.select("cid", schemas.LOAD_STAMP)
 
 
 def locations_per_country_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def daily_counts(rows: DataFrame, date: str) -> DataFrame:
-    """``day`` and ``count`` for every day from the first date to the last, 0 where there is none."""
+    """``day`` and ``count`` for every day from the first date to the last, gaps as 0."""
     counts = rows.groupBy(F.col(date).alias("day")).count().where("day IS NOT NULL")
     return _until_next_day(counts).selectExpr("day", "if(days_since = 0, count, 0) AS count")
 

@@ -22,7 +22,7 @@ def value_at(fraction: Fraction, value: str, up_to: str, size: str) -> Column:
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group of non-null ``keys``: its ``size`` and its ``least``, ``median`` and ``greatest``."""
+    """Per group of non-null ``keys``: its ``size``, ``least``, ``median`` and ``greatest``."""
     counts = materialize(rows.groupBy(*keys, value).count())
     sizes = counts.groupBy(*keys).agg(F.sum("count").alias("size"))
     counted_up = running_totals(counts, [value], within=keys, up_to=F.col("count"))

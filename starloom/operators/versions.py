@@ -63,7 +63,8 @@ def as_of_lookup(
     """
     # One version per key and day: the window below is bounded by the calendar.
     daily = first_per_key(versions.dropna(subset=[key, start]), [key, start], preference)
-    timeline = daily.withColumn("_until", F.lead(start).over(Window.partitionBy(key).orderBy(start)))
+    next_start = F.lead(start).over(Window.partitionBy(key).orderBy(start))
+    timeline = daily.withColumn("_until", next_start)
     dated = rows.withColumn("_year", F.year(date))
     years = sorted(year for (year,) in dated.select("_year").distinct().collect() if year)
     in_force = F.expr(f"""

@@ -1 +1 @@
-"""The warehouse itself: how extracts become bronze, silver and gold, and the record of each load."""
+"""The warehouse itself: how extracts become bronze, silver and gold, and the audit of that."""

@@ -1,3 +1,3 @@
 SELECT source_table, file_name, line_text, reason, column_name
-FROM judged_lines
+FROM checked_lines
 WHERE reason IS NOT NULL

@@ -7,5 +7,5 @@ SELECT fields[1] AS sls_ord_num,
        try_cast(fields[7] AS INTEGER) AS sls_sales,
        try_cast(fields[8] AS INTEGER) AS sls_quantity,
        try_cast(fields[9] AS INTEGER) AS sls_price
-FROM judged_lines
+FROM checked_lines
 WHERE source_table = 'crm_sales_details' AND reason IS NULL

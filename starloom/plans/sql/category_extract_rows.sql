@@ -2,5 +2,5 @@ SELECT fields[1] AS id,
        fields[2] AS cat,
        fields[3] AS subcat,
        fields[4] AS maintenance
-FROM judged_lines
+FROM checked_lines
 WHERE source_table = 'erp_px_cat_g1v2' AND reason IS NULL

@@ -5,5 +5,5 @@ SELECT try_cast(fields[1] AS BIGINT) AS cst_id,
        fields[5] AS cst_material_status,
        fields[6] AS cst_gender,
        try_cast(fields[7] AS DATE) AS cst_create_date
-FROM judged_lines
+FROM checked_lines
 WHERE source_table = 'crm_cust_info' AND reason IS NULL

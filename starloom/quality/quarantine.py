@@ -36,9 +36,9 @@ def with_reasons(silver: Layer) -> DataFrame:
 
 def gate_sales(warehouse: Warehouse, silver: Layer) -> None:
     """Replace ``quality.accepted_sales`` and ``quality.quarantined_sales`` in one pass."""
-    judged = with_reasons(silver)
+    checked = with_reasons(silver)
     route = F.when(F.col("reasons") == "", ACCEPTED).otherwise(QUARANTINED)
-    targets = {ACCEPTED: silver.sales.schema, QUARANTINED: judged.schema}
-    staged = warehouse.table("quality", ACCEPTED).stage_split(judged, route, targets)
+    targets = {ACCEPTED: silver.sales.schema, QUARANTINED: checked.schema}
+    staged = warehouse.table("quality", ACCEPTED).stage_split(checked, route, targets)
     for table, rows in staged.items():
         warehouse.switch("quality", table, rows)

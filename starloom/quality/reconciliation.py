@@ -65,12 +65,13 @@ def gender_agreement(silver: Layer) -> DataFrame:
     """Customers per pair of CRM and ERP gender, with the value that the dimension shows."""
     crm = silver.customers.select(match_key("cst_key"), "cst_gndr").toDF("number", "crm_gender")
     erp = silver.demographics.select(match_key("cid"), "gen").toDF("number", "erp_gender")
-    conflict = F.expr(f"(nullif(crm_gender, '{UNKNOWN}') != nullif(erp_gender, '{UNKNOWN}')) IS TRUE")
+    gender = first_known("crm_gender", "erp_gender")
+    conflict = gender != first_known("erp_gender", "crm_gender")
     return (
         lookup(crm, erp.distinct(), "number")
         .groupBy("crm_gender", "erp_gender")
         .agg(F.count("*").alias("customers"))
-        .withColumns({"gender": first_known("crm_gender", "erp_gender"), "conflict": conflict})
+        .withColumns({"gender": gender, "conflict": conflict})
     )
 
 
@@ -103,4 +104,5 @@ def monthly_layer_totals(bronze: Layer, silver: Layer, star: Star) -> DataFrame:
             ),
         ]
     )
-    return layers.groupBy("order_month").agg(*(total(name).alias(name) for name in layers.columns[1:]))
+    totals = [total(name).alias(name) for name in layers.columns[1:]]
+    return layers.groupBy("order_month").agg(*totals)

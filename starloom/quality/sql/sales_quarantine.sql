@@ -4,5 +4,5 @@ SELECT COLUMNS('^sls_'),
                       if(adds_up, NULL, 'measures'),
                       if(has_product, NULL, 'no_product'),
                       if(has_customer, NULL, 'no_customer')) AS reasons
-FROM judged_sales
+FROM checked_sales
 WHERE reasons <> ''

@@ -9,5 +9,5 @@ SELECT CASE WHEN raw_sales IS NULL THEN 'missing'
        count(*) AS line_count, sum(coalesce(raw_sales, 0))::BIGINT AS raw_amount,
        sum(coalesce(sls_sales, 0))::BIGINT AS silver_amount,
        count(*) FILTER (NOT adds_up) AS still_wrong
-FROM judged_sales
+FROM checked_sales
 GROUP BY ALL

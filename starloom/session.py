@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -49,7 +50,10 @@ def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> Iterator[lis
         return task()
 
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(tagged), task) for task in tasks]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(tagged), task)
+            for task in tasks
+        ]
         try:
             yield futures
         finally:

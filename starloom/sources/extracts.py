@@ -99,7 +99,7 @@ def _differs_from_row_before(number: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, schema: StructType, separator: str = ",") -> DataFrame:
-    """Convert lines, as they were read, to ``schema`` and judge each one.
+    """Convert lines, as they were read, to ``schema`` and classify each one.
 
     Beside the schema's columns and ``file_path``, ``outcome`` tells whether a line is accepted,
     rejected or a header. Lines that are not accepted carry their ``file_name`` and ``line_text``.

@@ -2,6 +2,8 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +49,22 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+    def make_temporary_folder(self, parent: str) -> str:
         """Make a new folder under ``parent`` that lasts until the application ends."""
-        path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        path = self.qualified(posixpath.join(parent, f"starloom-{uuid.uuid4().hex}"))
         self.make_folder(path)
         self._fs.deleteOnExit(self._path(path))
-        return self.qualified(path)
+        return path
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder under ``parent`` that lasts until the block ends."""
+        path = self.make_temporary_folder(parent)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)
+            self._fs.cancelDeleteOnExit(self._path(path))
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not yet taken."""

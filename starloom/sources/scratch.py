@@ -4,6 +4,9 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +15,8 @@ from starloom.sources.filesystem import FileSystem, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without one."""
@@ -27,13 +32,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own working folder, which goes when it ends."""
-    folder = _working_folder(spark.sparkContext, shared_folder(spark))
-    return f"{folder}/{label}-{uuid.uuid4().hex[:16]}"
+    return f"{_working_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a working folder of its own, so that long-running jobs do not pile up files.
+
+    The block must store its results elsewhere: what it materializes is gone afterwards.
+    """
+    parent = _working_folder(spark)
+    with FileSystem(spark.sparkContext, parent).temporary_folder(parent) as folder:
+        token = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(token)
+
+
+def _working_folder(spark: SparkSession) -> str:
+    return _scoped_folder.get() or _application_folder(spark.sparkContext, shared_folder(spark))
 
 
 @functools.cache
-def _working_folder(context: SparkContext, parent: str) -> str:
-    return FileSystem(context, parent).make_temporary_folder(parent, "starloom")
+def _application_folder(context: SparkContext, parent: str) -> str:
+    return FileSystem(context, parent).make_temporary_folder(parent)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

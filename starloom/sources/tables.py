@@ -122,6 +122,14 @@ class Table:
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         self.commit(self.stage(rows), (), progress)
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over folders, in evenly sized files."""
+        plain = Table(self.spark, self.path)
+        for name, folders in self.version().folders.items():
+            if len(folders) > 1:
+                staged = plain.stage(self.read([name]).hint("rebalance"))
+                self.commit(Staged(staged.schema, {name: staged.folders[_UNPARTITIONED]}), [name])
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
         return [str(name) for (name,) in rows.select(self.partition_by).distinct().collect()]
@@ -218,8 +226,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Bind columns to a declared schema by position, taking its names and types."""
-    if len(rows.columns) != len(schema):
-        raise ValueError(f"Cannot store columns {rows.columns} as {schema.names}")
-    return rows.toDF(*schema.names).to(schema)
+def conform(rows: DataFrame, schema: StructType, columns: Sequence[str] | None = None) -> DataFrame:
+    """Bind by position to a schema's columns, or to the listed ones, leaving the others null."""
+    columns = columns or schema.names
+    if len(rows.columns) != len(columns) or not set(columns) <= set(schema.names):
+        raise ValueError(f"Cannot store {rows.columns} as {columns} of {schema.simpleString()}")
+    return rows.toDF(*columns).to(schema)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom import schemas
+from starloom.session import in_parallel
 from starloom.sources.filesystem import FileSystem
 from starloom.sources.scratch import scratch_path
 from starloom.sources.tables import Staged, Table, Version, conform
@@ -99,18 +100,20 @@ class Warehouse:
         Existing tables keep their rows unless ``reset`` is set, which drops them and creates
         them again, empty. A published star is emptied with them.
         """
+        steps = []
         for layer, tables in LAYERS.items():
             self._create_database(layer)
             for table in tables:
                 if layer in LOADED_LAYERS or self.table(layer, table).exists():
-                    self.create_table(layer, table, reset)
+                    steps.append(functools.partial(self.create_table, layer, table, reset))
+        in_parallel(self.spark, *steps)
 
     def create_table(self, layer: str, table: str, reset: bool = False) -> None:
         """Set up one table in its declared schema; see ``create``."""
         stored = self.table(layer, table)
         version = stored.version()
         if reset:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
+            self.unregister(layer, table)
         if reset or version.number == 0:
             version = stored.commit(Staged(LAYERS[layer][table]))
         self.register(layer, table, version)
@@ -149,15 +152,8 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {query}")
 
     def register(self, layer: str, table: str, version: Version) -> None:
-        """Point a table's catalog name at the given version.
-
-        A catalog table has one location. A table that has grown by appends has several, so it
-        has no name until it is next replaced; ``table(...).read()`` always reaches it.
-        """
+        """Point a table's catalog name at a version that lies in at most one folder."""
         name, paths = self.name(layer, table), version.paths()
-        if len(paths) > 1:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            return
         if not paths:
             paths = [f"{self.root}/{layer}/{table}/empty-{version.number}"]
             self.files.make_folder(paths[0])
@@ -169,10 +165,29 @@ class Warehouse:
             columns = version.schema.toNullable().toDDL()
             self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {location}")
 
+    def unregister(self, layer: str, table: str) -> None:
+        """Take a table's name out of the catalog. Its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
+
     def register_all(self) -> None:
-        """Give every stored table its catalog name."""
+        """Give every stored table a name for SQL.
+
+        A catalog table has one location. So a table in several folders, by partitions or by
+        appends, gets the temporary view ``<prefix><layer>_<table>`` of its present rows instead.
+        """
         for layer, table, version in self._stored_tables():
-            self.register(layer, table, version)
+            if len(version.paths()) <= 1:
+                self.register(layer, table, version)
+            else:
+                self.unregister(layer, table)
+                view = self.name(layer, table).replace(".", "_")
+                self.table(layer, table).read().createOrReplaceTempView(view)
+
+    def compact(self) -> None:
+        """Gather the small files that streams and merges leave. Run it while they are stopped."""
+        for layer, table, _ in self._stored_tables():
+            self.table(layer, table).compact()
+        self.register_all()
 
     def unused_folders(self) -> list[str]:
         """Data folders that no table's current version lists: superseded rows and failed loads.

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom import schemas
 from starloom.sources.filesystem import arriving_files
+from starloom.sources.scratch import scratch_scope
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
@@ -35,11 +36,16 @@ def start_job(
     ``every`` is a trigger interval such as '1 minute'. Without one, the job works off what has
     arrived and then ends.
     """
+
+    def apply_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            apply(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-        .foreachBatch(apply)
+        .foreachBatch(apply_in_scope)
         .trigger(**trigger)
         .start()
     )

@@ -4,19 +4,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.incremental.products import ProductHistory
 from starloom.plans.snapshot import Snapshot
-from starloom.schemas import CUSTOMER_FEED, SALES_FEED
+from starloom.schemas import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED
 from starloom.session import in_parallel
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming import customers, ingest, sales
+from starloom.streaming import customers, ingest, products, sales
 from starloom.streaming.batches import LAYER
 from starloom.streaming.replay import Job, replay_extracts, replay_feeds
 
 
 def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load extract files into bronze as they land; count what each file contributed."""
-    warehouse = Warehouse.scratch(spark)
-    replay_extracts(partial(ingest.start_ingest, warehouse), Snapshot(spark, data_dir).extract_lines)
+    snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
+    replay_extracts(partial(ingest.start_ingest, warehouse), snapshot.extract_lines)
     return ingest.counts_per_file(warehouse)
 
 
@@ -68,5 +69,13 @@ def stream_match_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(LAYER, "new_customer_matches").read().drop("received_at")
 
 
+def stream_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product history, kept current from a stream of new, corrected and back-dated versions."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.as_warehouse()
+    _replay(snapshot, warehouse, products.start_product_versions, PRODUCT_FEED)
+    return ProductHistory(warehouse).read()
+
+
 def _replay(snapshot: Snapshot, warehouse: Warehouse, job: Job, *feeds: str) -> None:
     replay_feeds(partial(job, warehouse=warehouse), {name: snapshot.feed(name) for name in feeds})

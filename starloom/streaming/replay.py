@@ -23,10 +23,10 @@ def replay_feeds(start: Job, feeds: Mapping[str, DataFrame], deliveries: int = D
     to the deliveries in turn, the worst order that a job must cope with: copies, and the lines of
     one order, arrive apart, and old records after new ones.
     """
-    inboxes = {name: scratch_path(rows.sparkSession, name) for name, rows in feeds.items()}
+    spark = next(iter(feeds.values())).sparkSession
+    inboxes = {name: scratch_path(spark, name) for name in feeds}
     for _ in zip(*(_deliver(rows, inboxes[name], deliveries) for name, rows in feeds.items())):
-        streams = [read_feed(rows.sparkSession, inboxes[name], name) for name, rows in feeds.items()]
-        run_to_end([start(*streams)])
+        run_to_end([start(*(read_feed(spark, inbox, name) for name, inbox in inboxes.items()))])
 
 
 def _deliver(rows: DataFrame, inbox: str, deliveries: int) -> Iterator[None]:

@@ -47,8 +47,10 @@ def start_fact_sales(
     """
     table = warehouse.table(LAYER, "fact_sales")
     table.create(STREAMED_FACT)
-    customers = warehouse.table("gold", "dim_customers").read().select("customer_key", "customer_id")
-    products = warehouse.table("gold", "dim_product").read().select("product_key", "product_number")
+    customers, products = (
+        warehouse.table("gold", "dim_customers").read().select("customer_key", "customer_id"),
+        warehouse.table("gold", "dim_product").read().select("product_key", "product_number"),
+    )
 
     def append(batch: DataFrame, _batch_id: int) -> None:
         facts = attach_dimensions(unseen(batch, table), customers, products)

@@ -11,10 +11,12 @@ from starloom import schemas
 
 INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
 
-FIRST_NAMES = ["Ana", "ana", " Ana", "Anna ", "Änna", "Hanna", "\tAna", "\xa0Bo", "😀na", "ｚ", "", "  "]
+FIRST_NAMES = ["Ana", "ana", " Ana", "Anna ", "Änna", "Hanna"]
+FIRST_NAMES += ["\tAna", "\xa0Bo", "😀na", "ｚ", "", "  "]
 LAST_NAMES = ["Lind", "LIND", "Lund", "Linde", "Łindé", "Lindberg", 'O"Lind', "Li", "", None]
 BIRTHDATES = [date(1980, 5, 5)] * 3 + [date(1900, 1, 1), date(2025, 1, 1), date(2025, 1, 2), None]
-BAD_DATE_NUMBERS = [0, -1, None, 202401, 120240101, 20230229, 21000229, 20241301, 20240100, -2024010]
+BAD_DATES = [0, -1, None, 202401, 120240101, 20230229, 21000229, 20241301, 20240100, -2024010]
+STARTS = [datetime(2020, 1, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 9, 0, 0, 5)]
 
 # Fields that test the edges of each conversion when they land in a column of any type.
 ODD_FIELDS = [
@@ -37,10 +39,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return usual if chance.random() < 0.8 else pick(odd)
 
     def day() -> date:
-        return date(2023, 1, 1) + timedelta(days=pick([0, 1, 29, 30, 364, 365, chance.randrange(700)]))
+        return date(2023, 1, 1) + timedelta(pick([0, 1, 29, 30, 364, 365, chance.randrange(700)]))
 
     def customer_id(highest: int) -> int | None:
-        return mostly(2**32 + pick([1, chance.randrange(highest), chance.randrange(highest)]), None, -1)
+        number = pick([1, chance.randrange(highest), chance.randrange(highest)])
+        return mostly(2**32 + number, None, -1)
 
     def customer(highest: int = 40) -> tuple:
         return (
@@ -54,7 +57,6 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         )
 
     def product() -> tuple:
-        starts = [datetime(2020, 1, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 9, 0, 0, 5)]
         key = f"{pick(['AA-BB', 'CC-DD', 'EE-FF', 'ÖÖ-GG'])}-P{pick([1, chance.randrange(14)])}"
         return (
             mostly(chance.randrange(50), None),
@@ -62,14 +64,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             pick(["Red Tent", "Blue Tent", "Red Stove", "", None]),
             mostly(chance.randrange(1, 60), None, 0, -5, 70_000),
             pick(["M ", "R", " s", "T ", "X", None]),
-            mostly(pick([*starts, datetime.combine(day(), datetime.min.time())]), None, starts[0]),
-            pick([None, *starts, datetime(2024, 3, 9, 2, 30)]),
+            mostly(pick([*STARTS, datetime.combine(day(), datetime.min.time())]), None, STARTS[0]),
+            pick([None, *STARTS, datetime(2024, 3, 9, 2, 30)]),
         )
 
     def sale() -> tuple:
         ordered, quantity, price = day(), chance.randrange(1, 4), pick([9, 10, 10, 10, 3, 30, 31])
-        dates = [ordered + timedelta(days=offset) for offset in (0, pick([-1, 0, 2, 9]), pick([-3, 2, 8]))]
-        numbers = [mostly(int(f"{each:%Y%m%d}"), *BAD_DATE_NUMBERS, 20240229) for each in dates]
+        dates = [ordered + timedelta(days) for days in (0, pick([-1, 0, 2, 9]), pick([-3, 2, 8]))]
+        numbers = [mostly(int(f"{each:%Y%m%d}"), *BAD_DATES, 20240229) for each in dates]
         return (
             misspelt(f"SO{pick([1, chance.randrange(60), chance.randrange(60)])}"),
             misspelt(f"P{chance.randrange(16)}"),
@@ -97,7 +99,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     def feed(rows: list[tuple]) -> list[tuple]:
         hours = [0, 0, 2.5, 6, 168, 168 + 1 / 3600, 336, 1000]
         times = [datetime(2024, 3, 10) + timedelta(hours=pick(hours)) for _ in rows]
-        return with_copies([(number, *entry, *row) for number, (*entry, row) in enumerate(zip(times, rows))])
+        return with_copies([(number, times[number], *row) for number, row in enumerate(rows)])
 
     tables = {
         schemas.CUSTOMERS: with_copies([customer() for _ in range(110)]),
@@ -130,7 +132,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             f"_{table}.csv": enumerate([lines[1], *lines[1::3]], start=1),
             f"{table}[headless].csv": enumerate(lines[2::3], start=2),
         }
-        extract_lines += [(name, n, table, text) for name, file in files.items() for n, text in file]
+        for name, numbered in files.items():
+            extract_lines += [(name, number, table, text) for number, text in numbered]
     chance.shuffle(extract_lines)
 
     return tables | {

@@ -12,6 +12,9 @@ from starloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import settings, write_snapshot
 
+# Tests run thousands of short jobs, for which the JVM's quick compiler alone is faster.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,8 +23,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tests run thousands of short jobs, for which the JVM's quick compiler alone is faster.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             # A zone with daylight saving exposes any step that treats zone-less times as instants.
             "spark.sql.session.timeZone": "America/New_York",
         },

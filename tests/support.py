@@ -122,4 +122,5 @@ def in_batches(rows: DataFrame, count: int) -> list[DataFrame]:
     """Deal rows out to ``count`` batches at random."""
     table = rows.toArrow()
     order = random.Random(0).sample(range(table.num_rows), table.num_rows)
-    return [rows.sparkSession.createDataFrame(table.take(order[n::count]), rows.schema) for n in range(count)]
+    shares = [table.take(order[first::count]) for first in range(count)]
+    return [rows.sparkSession.createDataFrame(share, rows.schema) for share in shares]

@@ -39,7 +39,7 @@ def test_buyer_estimates_are_within_five_percent(spark, medium_dir):
     ask = asker(medium_dir, reports.approx_distinct_buyers(spark, medium_dir), "labelled_star")
     exact = ask("""
         SELECT country, period, count(*), count(DISTINCT customer_id)
-        FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), order_year::VARCHAR, 'all']) AS period
+        FROM (SELECT *, unnest([left(order_date::TEXT, 7), order_year::TEXT, 'all']) AS period
               FROM labelled_star WHERE customer_key IS NOT NULL AND order_date IS NOT NULL)
         GROUP BY ALL ORDER BY 1, 2""")
     for truth, estimate in zip(exact, ask("FROM result ORDER BY 1, 2"), strict=True):
@@ -51,12 +51,12 @@ def test_buyer_estimates_are_within_five_percent(spark, medium_dir):
 def test_order_percentiles_are_real_amounts_near_their_place(request, spark, tables):
     folder = request.getfixturevalue(tables)
     ask = asker(folder, reports.approx_order_value_quantiles(spark, folder), "fact_orders")
-    amounts = dict(ask("SELECT year(order_date), list_sort(list(amount)) FROM fact_orders GROUP BY 1"))
+    amounts = dict(ask("SELECT year(order_date), list(amount) FROM fact_orders GROUP BY 1"))
     estimates = ask("FROM result")
     assert len(estimates) == 5 * len(amounts)
     for year, percentile, orders, value in estimates:
         assert orders == len(amounts[year])
-        places = [place for place, amount in enumerate(amounts[year], start=1) if amount == value]
+        places = [n for n, amount in enumerate(sorted(amounts[year]), start=1) if amount == value]
         assert min(abs(place - orders * percentile / 100) for place in places) <= orders / 1000 + 1
 
 
@@ -64,10 +64,10 @@ def test_order_percentiles_are_real_amounts_near_their_place(request, spark, tab
 def test_heavy_keys_are_all_found_and_no_light_ones(request, spark, tables):
     folder = request.getfixturevalue(tables)
     ask = asker(folder, reports.approx_heavy_keys(spark, folder))
-    lines = ask("SELECT sls_cust_id::VARCHAR, upper(rtrim(sls_prd_key, ' ')) FROM crm_sales_details")
+    lines = ask("SELECT sls_cust_id::TEXT, upper(rtrim(sls_prd_key, ' ')) FROM crm_sales_details")
     counts = bag(pair for line in lines for pair in zip(("sls_cust_id", "sls_prd_key"), line))
     listed = {(column, key): numbers for column, key, *numbers in ask("FROM result")}
-    heavy = {key for key, count in counts.items() if key[1] is not None and count >= len(lines) / 100}
+    heavy = {key for key, n in counts.items() if key[1] is not None and n >= len(lines) / 100}
     assert heavy and heavy <= listed.keys()
     for key, (estimate, total) in listed.items():
         assert key[1] is not None and total == len(lines)
@@ -114,7 +114,8 @@ def test_demand_has_exact_actuals_and_keeps_up_with_the_baseline(spark, medium_d
         WHERE product_key IS NOT NULL AND order_date IS NOT NULL AND quantity > 0 GROUP BY ALL""")
 
     def units(category, start, days):
-        return sum(n for name, day, n in sold if name == category and 0 <= (day - start).days < days)
+        end = start + timedelta(days)
+        return sum(n for name, day, n in sold if name == category and start <= day < end)
 
     cutoff = models.CUTOFF
     assert bag(ask("SELECT * EXCLUDE (forecast_units) FROM result")) == bag(
@@ -139,10 +140,11 @@ def test_demand_foresees_the_end_of_the_season(spark, medium_dir):
 @pytest.mark.parametrize("cutoff", [models.CUTOFF, date(2023, 10, 1)])
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, medium_dir, cutoff):
     offers = recommend_products(Snapshot(spark, medium_dir).silver, cutoff)
-    ask = asker(medium_dir, offers, "judged_sales")
+    ask = asker(medium_dir, offers, "checked_sales")
     purchases = f"""
         SELECT DISTINCT sls_cust_id AS customer_id, upper(rtrim(sls_prd_key, ' ')) AS product_number
-        FROM judged_sales WHERE has_product AND has_customer AND sls_order_dt {{}} DATE '{cutoff}'"""
+        FROM checked_sales
+        WHERE has_product AND has_customer AND sls_order_dt {{}} DATE '{cutoff}'"""
     earlier, later = (set(ask(purchases.format(side))) for side in ("<", ">="))
     buyers = Counter(product for _, product in earlier)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -154,7 +156,7 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, medium_dir, cu
 
     offered = ask("SELECT customer_id, product_number FROM result")
     assert len(set(offered)) == len(offered) and earlier.isdisjoint(offered)
-    assert Counter(customer for customer, _ in offered) == Counter(customer for customer, _ in plain)
+    assert Counter(buyer for buyer, _ in offered) == Counter(buyer for buyer, _ in plain)
     assert not ask("""
         FROM result QUALIFY place <> row_number() OVER (
             PARTITION BY customer_id ORDER BY score DESC, product_number)""")

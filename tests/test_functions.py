@@ -63,9 +63,9 @@ def test_date_numbers_agree_with_the_calendar(spark):
         except ValueError:
             return None
 
-    every_month_and_day = [y * 10000 + rest for y in (1000, 2023, 2024, 9999) for rest in range(1400)]
+    whole_years = [y * 10000 + rest for y in (1000, 2023, 2024, 9999) for rest in range(1400)]
     every_leap_day = [year * 10000 + 229 for year in range(1000, 10000)]
-    expected = {number: real_day(number) for number in every_month_and_day + every_leap_day}
+    expected = {number: real_day(number) for number in whole_years + every_leap_day}
     expected |= dict.fromkeys([None, 0, -1, 1234, 9991231, 120240101, -20240101, -(2**31)])
     assert outcomes(spark, "n int", expected, dates.parse_int_date("n")) == expected
 
@@ -120,7 +120,7 @@ TEXT_CASES = {
     ),
     "prefix": (
         lambda: text.strip_prefix("t", "NAS"),
-        {"nasX1": "X1", "NASNAS1": "NAS1", "XNAS1": "XNAS1", " NAS1": " NAS1", "NAS": "", None: None},
+        {"nasX1": "X1", "NASNAS1": "NAS1", "XNAS": "XNAS", " NAS1": " NAS1", "NAS": "", None: None},
     ),
     "hyphens": (lambda: text.without_hyphens("t"), {"a-b--c ": "abc ", "a–b": "a–b", None: None}),
 }

@@ -91,7 +91,7 @@ def test_identical_rows_do_not_meet_in_one_task(spark, at_scale):
 
 
 def test_lookup_is_a_left_join(spark, either_path):
-    keys = ["rows"] * 30 + ["both"] * 8 + ["table"] * 2 + ["lost"] * 9 + [None] * 9 + ["one", "none"]
+    keys = ["rows"] * 30 + ["both"] * 8 + ["table"] * 2 + ["lost"] * 9 + [None] * 9 + ["one", "no"]
     known = ["rows"] * 2 + ["both"] * 9 + ["table"] * 30 + ["unused"] * 9 + [None] * 9 + ["one"]
     rows, table = list(enumerate(keys)), list(enumerate(known))
     joined = lookup(

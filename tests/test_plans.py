@@ -4,8 +4,8 @@ from functools import partial
 
 import pytest
 
-from starloom.catalog import ready_made_queries
 from starloom.plans.snapshot import Snapshot
+from starloom.registry import ready_made_queries
 from starloom.session import in_parallel
 from tests.support import assert_equals_sql, plan_of
 
@@ -31,7 +31,7 @@ SIZE_AWARE = [
 ]
 
 
-def test_results_are_the_same_without_broadcasts_and_with_split_groups(spark, at_scale, awkward_dir):
+def test_results_hold_without_broadcasts_and_with_split_groups(spark, at_scale, awkward_dir):
     def compare(name):
         assert_equals_sql(QUERIES[name](spark, awkward_dir).toArrow(), name, awkward_dir)
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import schemas
+from starloom.session import in_parallel
 from starloom.sources import extracts
-from starloom.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder
+from starloom.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from starloom.sources.tables import literal_frame
 from starloom.sources.warehouse import Warehouse
 from tests.support import bag, plan_of, settings, write_files
@@ -45,6 +46,20 @@ def test_partitions_are_replaced_emptied_and_appended_to_alone(spark, warehouse)
     assert table.changed_partitions(since=1) == ["0", "1", "2", "4"]
 
 
+def test_compacting_keeps_rows_partitions_and_progress(spark, warehouse):
+    divided, whole = warehouse.table("ops", "parts", F.col("id")), warehouse.table("ops", "whole")
+    for batch in range(2):
+        divided.append(spark.range(batch + 1), {"job": batch})
+        whole.append(spark.range(2))
+    warehouse.register_all()
+    assert spark.table(f"{warehouse.prefix}ops_whole").count() == 4
+
+    warehouse.compact()
+    assert warehouse.read("ops", "whole").count() == 4
+    assert bag(divided.read(["0"])) == bag([(0,), (0,)])
+    assert len(divided.version().paths()) == 2 and divided.version().progress == {"job": 1}
+
+
 def test_reading_a_missing_table_says_so(warehouse):
     with pytest.raises(FileNotFoundError, match="No table"):
         warehouse.table("ops", "nothing").read()
@@ -87,6 +102,15 @@ def test_intermediate_rows_go_to_the_configured_folder(spark, tmp_path):
     assert files and all(str(tmp_path) in file for file in files)
 
 
+def test_a_scope_removes_its_own_intermediate_rows_and_no_others(spark, warehouse):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (files,) = in_parallel(spark, lambda: materialize(spark.range(3)).inputFiles())
+        assert all(map(warehouse.files.exists, files))
+    assert not any(map(warehouse.files.exists, files))
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

@@ -13,7 +13,7 @@ from tests.awkward import awkward_tables
 from tests.support import settings, write_snapshot
 
 # Tests run thousands of short jobs, for which the JVM's quick compiler alone is faster.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +22,7 @@ def spark():
         os.cpu_count(),
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START,
             # A zone with daylight saving exposes any step that treats zone-less times as instants.
             "spark.sql.session.timeZone": "America/New_York",

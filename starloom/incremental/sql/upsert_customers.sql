@@ -4,4 +4,5 @@ SELECT * EXCLUDE (flag),
             ELSE 'inserted' END AS action
 FROM customer_records
 QUALIFY row_number() OVER (
-    PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST, update_id DESC NULLS LAST, flag) = 1
+    PARTITION BY cst_id
+    ORDER BY cst_create_date DESC NULLS LAST, update_id DESC NULLS LAST, flag) = 1

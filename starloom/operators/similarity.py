@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
 
+LONG_TEXT = 64
+
 
 def close_texts(entries: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of ids, ``id_a`` < ``id_b``, that have texts within ``max_edits`` in the same block.
@@ -22,13 +24,14 @@ def close_texts(entries: DataFrame, max_edits: int) -> DataFrame:
     crowded = materialize(lookup(entries, shared, "block").where("count > 1").drop("count"))
     spellings = crowded.select("block", "text").distinct()
 
-    forms = _shortened_forms(spellings, max_edits)
+    forms = _signatures(spellings, max_edits)
+    edits = F.levenshtein("text_a", "text_b", threshold=max_edits).alias("edits")
     near = (
         forms.toDF("block", "text_a", "form")
         .join(forms.toDF("block", "text_b", "form"), ["block", "form"])
         .where("text_a < text_b")
-        .select("block", "text_a", "text_b", F.levenshtein("text_a", "text_b").alias("edits"))
-        .where(F.col("edits") <= max_edits)
+        .select("block", "text_a", "text_b", edits)
+        .where("edits >= 0")
         .distinct()
     )
     same = spellings.selectExpr("block", "text AS text_a", "text AS text_b", "0 AS edits")
@@ -42,11 +45,19 @@ def close_texts(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _shortened_forms(spellings: DataFrame, deletions: int) -> DataFrame:
-    """A hash of each text with any choice of up to ``deletions`` characters left out."""
-    forms = spellings.selectExpr("block", "text", "text AS form", "1 AS cut")
+def _signatures(spellings: DataFrame, deletions: int) -> DataFrame:
+    """A hash of each text with any choice of up to ``deletions`` characters left out.
+
+    A very long text would have too many such forms, so it goes by their lengths instead. Texts
+    just under that limit go by both, as their partners may lie on either side of it.
+    """
+    short = spellings.where(f"length(text) <= {LONG_TEXT}")
+    forms = short.selectExpr("*", "text AS form", "1 AS cut")
     for _ in range(deletions):
         # Cuts go from left to right, so each choice is made once. A cut past the end is no cut.
         forms = forms.withColumn("cut", F.expr("explode(sequence(cut, length(form) + 1))"))
         forms = forms.withColumn("form", F.expr("overlay(form, '', cut, 1)"))
-    return forms.select("block", "text", F.xxhash64("form")).distinct()
+    lengths = spellings.where(f"length(text) > {LONG_TEXT - deletions}").selectExpr(
+        "*", f"explode(sequence(length(text) - {deletions}, length(text)))"
+    )
+    return forms.select("block", "text", F.xxhash64("form")).union(lengths).distinct()

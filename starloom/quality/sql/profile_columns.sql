@@ -7,8 +7,8 @@ WITH cells AS (
     UNION ALL SELECT 'erp_loc_a101', [UNPACK(COLUMNS(*)::VARCHAR)] FROM erp_loc_a101
     UNION ALL SELECT 'erp_px_cat_g1v2', [UNPACK(COLUMNS(*)::VARCHAR)] FROM erp_px_cat_g1v2
 ), valued AS (
-    SELECT source_table, column_name, data_type = 'string' AS is_text, r.cells IS NOT NULL AS is_row,
-           r.cells[place] AS value,
+    SELECT source_table, column_name, data_type = 'string' AS is_text,
+           r.cells IS NOT NULL AS is_row, r.cells[place] AS value,
            if(data_type LIKE '%int', try_cast(value AS BIGINT), NULL) AS number,
            if(data_type = 'timestamp_ntz', value[:19], value) AS shown
     FROM extract_columns LEFT JOIN cells AS r USING (source_table)

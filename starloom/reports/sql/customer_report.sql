@@ -4,7 +4,8 @@ SELECT c.customer_key, c.customer_id, count(DISTINCT sales_order_number) AS orde
        max(order_date) AS last_order_date, max(nullif(gap, 0))::INTEGER AS longest_gap_days
 FROM dim_customers AS c
 LEFT JOIN (
-    SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_key ORDER BY order_date) AS gap
+    SELECT *,
+           order_date - lag(order_date) OVER (PARTITION BY customer_key ORDER BY order_date) AS gap
     FROM labelled_star
 ) USING (customer_key)
 GROUP BY c.customer_key, c.customer_id

@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT *, upper(rtrim(sls_ord_num, ' ')) AS order_number,
-           count(sls_cust_id) OVER (PARTITION BY upper(rtrim(sls_ord_num, ' ')), sls_cust_id) AS votes
+           count(sls_cust_id) OVER (PARTITION BY upper(rtrim(sls_ord_num, ' ')), sls_cust_id)
+               AS votes
     FROM clean_sales WHERE sls_ord_num IS NOT NULL
 )
 SELECT order_number, first(sls_cust_id ORDER BY votes DESC, sls_cust_id) AS customer_id,

@@ -152,8 +152,16 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {query}")
 
     def register(self, layer: str, table: str, version: Version) -> None:
-        """Point a table's catalog name at a version that lies in at most one folder."""
+        """Point a table's catalog name at the given version.
+
+        A catalog table has one location. So a table in several folders, by partitions or by
+        appends, gets the temporary view ``<prefix><layer>_<table>`` of its present rows instead.
+        """
         name, paths = self.name(layer, table), version.paths()
+        if len(paths) > 1:
+            self.unregister(layer, table)
+            self.table(layer, table).read().createOrReplaceTempView(name.replace(".", "_"))
+            return
         if not paths:
             paths = [f"{self.root}/{layer}/{table}/empty-{version.number}"]
             self.files.make_folder(paths[0])
@@ -170,18 +178,9 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
 
     def register_all(self) -> None:
-        """Give every stored table a name for SQL.
-
-        A catalog table has one location. So a table in several folders, by partitions or by
-        appends, gets the temporary view ``<prefix><layer>_<table>`` of its present rows instead.
-        """
+        """Give every stored table a name for SQL."""
         for layer, table, version in self._stored_tables():
-            if len(version.paths()) <= 1:
-                self.register(layer, table, version)
-            else:
-                self.unregister(layer, table)
-                view = self.name(layer, table).replace(".", "_")
-                self.table(layer, table).read().createOrReplaceTempView(view)
+            self.register(layer, table, version)
 
     def compact(self) -> None:
         """Gather the small files that streams and merges leave. Run it while they are stopped."""

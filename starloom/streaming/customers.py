@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from starloom import schemas
 from starloom.incremental.customers import tidy_updates, winning_records
 from starloom.operators.joins import lookup, split_by_match
-from starloom.operators.merge import rewrite_keys
+from starloom.operators.merge import id_range, rewrite_keys
 from starloom.schemas import BIGINT, INT, TIMESTAMP, schema_of
 from starloom.session import in_parallel
 from starloom.sources.scratch import materialize
@@ -36,7 +36,8 @@ def start_latest_customers(
 ) -> StreamingQuery:
     """Keep each customer's newest record, and their number, in ``streams/latest_customers``."""
     job = "latest_customers"
-    customers, counted = warehouse.table(LAYER, job), warehouse.table(LAYER, f"{job}_counted")
+    customers = warehouse.table(LAYER, job, id_range("cst_id"))
+    counted = warehouse.table(LAYER, f"{job}_counted")
     customers.create(LATEST_CUSTOMERS)
     counted.create(schema_of(update_id=BIGINT))
 

@@ -10,6 +10,8 @@ from datetime import date, datetime, timedelta
 from starloom import schemas
 
 INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
+# Ids lie far enough apart to fill several partitions of the merged tables.
+ID_STEP = 300_000
 
 FIRST_NAMES = ["Ana", "ana", " Ana", "Anna ", "Änna", "Hanna"]
 FIRST_NAMES += ["\tAna", "\xa0Bo", "😀na", "ｚ", "", "  "]
@@ -43,7 +45,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     def customer_id(highest: int) -> int | None:
         number = pick([1, chance.randrange(highest), chance.randrange(highest)])
-        return mostly(2**32 + number, None, -1)
+        return mostly(2**32 + number * ID_STEP, None, -1)
 
     def customer(highest: int = 40) -> tuple:
         return (
@@ -59,7 +61,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     def product() -> tuple:
         key = f"{pick(['AA-BB', 'CC-DD', 'EE-FF', 'ÖÖ-GG'])}-P{pick([1, chance.randrange(14)])}"
         return (
-            mostly(chance.randrange(50), None),
+            mostly(chance.randrange(50) * ID_STEP, None),
             mostly(misspelt(key), "AA-BB", "AA", "AA-BB-", "AA_BB_P2"),
             pick(["Red Tent", "Blue Tent", "Red Stove", "", None]),
             mostly(chance.randrange(1, 60), None, 0, -5, 70_000),

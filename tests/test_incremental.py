@@ -14,6 +14,7 @@ from starloom.plans.loads import load_silver
 from starloom.plans.silver import clean_sales
 from starloom.schemas import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED
 from starloom.sources.tables import literal_frame
+from tests.awkward import ID_STEP
 from tests.support import assert_equals_sql, bag, in_batches, stop_at_commit
 
 MERGES = {
@@ -41,6 +42,14 @@ def test_batches_in_any_order_with_a_stop_and_a_repeat(warehouse, awkward, name)
         assert_equals_sql(stored.read().toArrow(), name, awkward.folder)
 
 
+def test_an_update_rewrites_only_its_range_of_customers(warehouse, awkward):
+    customers = CurrentCustomers(warehouse)
+    customers.store(awkward.silver.customers)
+    customers.merge(awkward.feed(CUSTOMER_FEED).where(f"cst_id = {2**32 + ID_STEP}"))
+    assert len(customers.table.changed_partitions(1)) == 1 < len(customers.table.version().folders)
+    assert customers.read().count() == awkward.silver.customers.count()
+
+
 def test_keys_given_day_by_day_equal_keys_given_at_once(warehouse, awkward):
     keys, feed = CustomerKeys(warehouse), awkward.feed(CUSTOMER_FEED)
     keys.store(awkward.bronze.customers)

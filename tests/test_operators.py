@@ -250,6 +250,14 @@ def test_close_texts_equal_a_comparison_of_all_pairs(spark, either_path, chance)
     assert bag(found) == bag((*pair, edits) for pair, edits in least.items())
 
 
+def test_close_texts_of_any_length_are_compared_whole(spark):
+    stem, novel = "ab" * 31, "ab" * 20_000
+    texts = [stem, f"x{stem}y", f"x{stem}yzé", novel, f"{novel[1:]}é", f"{novel[:-3]}xyz"]
+    entries = [("block", text, number) for number, text in enumerate(texts)]
+    found = close_texts(literal_frame(spark, entries, "block string, text string, id int"), 2)
+    assert bag(found) == bag([(0, 1, 2), (1, 2, 2), (3, 4, 2)])
+
+
 def test_padding_check_can_look_at_both_ends(spark):
     names = literal_frame(spark, list(zip([" a", "b ", "  ", "\tc", "d", None])), "n string")
     assert bag(checks.padded_values(names, "n")) == bag([(" a",)])

@@ -10,7 +10,7 @@ from starloom.schemas import CUSTOMER_FEED, SALES_FEED
 from starloom.sources.extracts import deliver_extracts, stage_extracts
 from starloom.streaming import ingest, sales
 from starloom.streaming.batches import LAYER, read_feed, run_to_end
-from tests.support import assert_equals_sql, in_batches, stop_at_commit
+from tests.support import assert_equals_sql, bag, in_batches, stop_at_commit
 
 # The job and its feeds, the table that it is stopped right after changing, and the expected rows.
 STOPS = [
@@ -75,6 +75,10 @@ def test_ingest_resumes_between_its_rejects_and_its_rows(spark, warehouse, awkwa
     counts = ingest.counts_per_file(warehouse).toArrow()
     assert_equals_sql(counts, "stream_extract_ingest", awkward.folder)
 
+    warehouse.create()
+    by_name = spark.table(f"{warehouse.prefix}bronze_{schemas.SALES}")
+    assert bag(by_name) == bag(warehouse.bronze.sales)
+
 
 def test_a_job_with_an_interval_keeps_running(spark, warehouse, awkward, tmp_path):
     inbox = tmp_path / "inbox"

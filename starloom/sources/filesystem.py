@@ -81,11 +81,14 @@ class FileSystem:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)

@@ -11,6 +11,10 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def total(numbers: Column) -> Column:
     """The sum of an array as a double."""
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
@@ -23,7 +27,7 @@ def running_sums(numbers: Column) -> Column:
     """
 
     def add_earlier(sums: Column, stride: Column) -> Column:
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - stride), own))
 
     def sums_of(values: Column) -> Column:
         steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(values))))
@@ -41,7 +45,7 @@ def locate_all(text: Column, pattern: str) -> Column:
     """
 
     def span(match: Column, end: Column) -> Column:
-        return F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("text"))
+        return record(start=end - F.length(match), end=end, text=match)
 
     def spans(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))

@@ -120,9 +120,9 @@ def parse_turns(formatted: Column, template: ChatTemplate = TURN_TAGS) -> Column
 
     def restore(turn: Column) -> Column:
         cut = F.instr(turn, template.separator)
-        role = F.substr(F.left(turn, cut - 1), F.lit(len(template.opening) + 1))
-        text = F.substr(turn, cut + len(template.separator))
-        return F.struct(template.unescaped(role).alias("role"), template.unescaped(text).alias("text"))
+        role = template.unescaped(F.substr(F.left(turn, cut - 1), F.lit(len(template.opening) + 1)))
+        text = template.unescaped(F.substr(turn, cut + len(template.separator)))
+        return F.struct(role.alias("role"), text.alias("text"))
 
     closing = "".join(f"\\x{{{ord(character):x}}}" for character in template.closing)
     return F.transform(F.filter(F.split(formatted, closing), lambda turn: turn != ""), restore)
@@ -153,4 +153,5 @@ def _fault(template: ChatTemplate) -> Column:
     for state, successors in template.next_roles.items():
         may_go_on |= (role == state) & following.isin(*successors)
     may_leave = F.when(following.isNull(), role.isin(*template.last_roles)).otherwise(may_go_on)
-    return F.when((place == 1) & ~role.isin(*template.first_roles), place).when(~may_leave, place + 1)
+    may_enter = (place > 1) | role.isin(*template.first_roles)
+    return F.when(~may_enter, place).when(~may_leave, place + 1)

@@ -153,7 +153,8 @@ def near_pairs(
     waiting = [(height, np.zeros(1, np.intp), np.zeros(1, np.intp))]
     while waiting:
         level, ours, theirs = waiting.pop()
-        (our_masks, our_patterns), (their_masks, their_patterns) = left_tree[level], right_tree[level]
+        our_masks, our_patterns = left_tree[level]
+        their_masks, their_patterns = right_tree[level]
         exist = (ours < len(our_masks)) & (theirs < len(their_masks))
         ours, theirs = ours[exist], theirs[exist]
         differences = our_patterns[ours] ^ their_patterns[theirs]

@@ -71,7 +71,9 @@ NOTICES = (
     ),
     Template("mit-notice", "[Released] [Licensed] under [the terms of] the MIT License"),
     Template("mpl-2.0", "[subject to the terms of the] Mozilla Public License, [v.] [Version] 2.0"),
-    Template("unlicense", "This is free and unencumbered {subject:2} released into the public domain"),
+    Template(
+        "unlicense", "This is free and unencumbered {subject:2} released into the public domain"
+    ),
 )
 
 _RESULT = "struct<n_words: long, matches: array<struct<label: string, start: long, end: long>>>"
@@ -87,8 +89,8 @@ def scan_licenses(
     Matches may overlap, and are sorted by start, end and label. ``coverage`` is the share of the
     words that lie in any match. A null or empty text has no words, no matches and coverage 0.
     """
-    compiled = [(label, Automaton(markup)) for label, markup in templates]
-    scan = batch_function(documents.sparkSession, lambda: functools.partial(_scan, compiled), _RESULT)
+    work = functools.partial(_scan, [(label, Automaton(markup)) for label, markup in templates])
+    scan = batch_function(documents.sparkSession, lambda: work, _RESULT)
 
     def extend(covered, match):
         new_words = F.greatest(match.end - F.greatest(match.start, covered.end), F.lit(0))

@@ -11,9 +11,10 @@ import itertools
 from typing import Any
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 _NEVER = np.iinfo(np.int32).max
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 
 
 class MergeTable:
@@ -84,7 +85,7 @@ class MergeTable:
         owners = np.repeat(np.arange(len(guesses)), lengths)
         fits = self._sound[tokens]
         inner = np.flatnonzero(owners[:-1] == owners[1:])
-        fits[inner] &= self._stay_apart(tokens[inner], tokens[inner + 1], np.full(len(inner), _NEVER))
+        fits[inner] &= self._stay_apart(tokens[inner], tokens[inner + 1], _NEVER)
         right = lengths > 0
         right[owners[~fits]] = False
         return right
@@ -97,9 +98,8 @@ class MergeTable:
         symbols = [*word[:-1], word[-1:] + self._word_end]
         tokens = [token for token in map(self._ids.get, symbols) if token is not None]
         merge_of = self._merge_of.get
-        waiting = [
-            (found, at) for at, pair in enumerate(itertools.pairwise(tokens)) if (found := merge_of(pair))
-        ]
+        possible = map(merge_of, itertools.pairwise(tokens))
+        waiting = [(found, at) for at, found in enumerate(possible) if found]
         heapq.heapify(waiting)
         # The extra slot is the neighbour of both ends, and merges with nothing.
         tokens.append(None)
@@ -117,7 +117,7 @@ class MergeTable:
                     heapq.heappush(waiting, (found, left))
         return [token for token in tokens if token is not None]
 
-    def _stay_apart(self, left: np.ndarray, right: np.ndarray, until: np.ndarray) -> np.ndarray:
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray, until: ArrayLike) -> np.ndarray:
         """Whether no merge ranked before ``until`` crosses the border between two tokens.
 
         The merges at the border are undone, latest first. At each step, a merge of the two tokens

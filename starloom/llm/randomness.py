@@ -70,14 +70,14 @@ def false_discovery_chance(token: Column) -> Column:
 
 
 def discoveries(candidates: Column, rate: float) -> Column:
-    """The most candidates, likeliest first, whose mean ``chance`` of being false is within ``rate``.
+    """The most candidates, best first, whose mean ``chance`` of being false is within ``rate``.
 
     This is the step-up rule of Sun and Cai (2007). ``chance`` must be the first field of the
     structs. A candidate that is more likely false than not is never carried along by the others.
     """
 
     def accepted(ranked: Column) -> Column:
-        within = F.filter(running_sums(ranked.chance), lambda sum, at: sum <= rate * (at + 1))
+        within = F.filter(running_sums(ranked.chance), lambda upto, at: upto <= rate * (at + 1))
         return F.when(F.size(ranked) > 0, F.slice(ranked, 1, F.size(within))).otherwise(ranked)
 
     return bind(F.array_sort(F.filter(candidates, lambda each: each.chance < 0.5)), accepted)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import bind, locate_all
+from starloom.llm.arrays import bind, locate_all, record
 from starloom.llm.randomness import SYMBOL, discoveries, false_discovery_chance
 from starloom.llm.rows import text_or_empty
 
@@ -27,7 +27,8 @@ class Rule(NamedTuple):
 RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=8,
         group=2,
     ),
@@ -54,8 +55,7 @@ def scan_secrets(
 
     def of_kind(place: int, spans: Column) -> Column:
         return F.transform(
-            spans,
-            lambda s: F.struct(s.start.alias("start"), F.lit(place).alias("place"), s.end.alias("end")),
+            spans, lambda span: record(start=span.start, place=F.lit(place), end=span.end)
         )
 
     def findings(text: Column) -> Column:
@@ -63,8 +63,7 @@ def scan_secrets(
         spans.append(_random_spans(text, false_discovery_rate, max(min_token_length, 2)))
         ordered = F.array_sort(F.concat(*(of_kind(*each) for each in enumerate(spans))))
         return F.transform(
-            ordered,
-            lambda s: F.struct(kinds[s.place].alias("kind"), s.start.alias("start"), s.end.alias("end")),
+            ordered, lambda span: record(kind=kinds[span.place], start=span.start, end=span.end)
         )
 
     return documents.withColumn("secrets", bind(text_or_empty(), findings))
@@ -80,7 +79,6 @@ def _rule_spans(text: Column, rule: Rule) -> Column:
 
 def _random_spans(text: Column, rate: float, min_length: int) -> Column:
     def tested(span: Column) -> Column:
-        chance = false_discovery_chance(span.text)
-        return F.struct(chance.alias("chance"), span.start.alias("start"), span.end.alias("end"))
+        return record(chance=false_discovery_chance(span.text), start=span.start, end=span.end)
 
     return discoveries(F.transform(locate_all(text, f"{SYMBOL}{{{min_length},}}"), tested), rate)

@@ -64,7 +64,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     shingle is its own only shingle.
     """
     words = text.lower().split()
-    shifted = (itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
+    shifted = (words[skip:] for skip in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), "<u8")
     votes = np.zeros(64, np.int64)

@@ -50,13 +50,13 @@ class Automaton:
         first = self._successors[_START]
         if before_optional or not self.mandatory or first & self._entered_by[None]:
             raise ValueError(
-                f"A template needs closed brackets, a mandatory word and a fixed start: {template!r}"
+                f"{template!r} must have closed brackets, a mandatory word and a fixed start"
             )
         self._accepting = sum(1 << state for state in set(ends))
         self._openers = {word for word, states in self._entered_by.items() if states & first}
 
     def matches(self, words: Sequence[bytes]) -> Iterator[tuple[int, int]]:
-        """The longest match from each start, as a range of words, unless an earlier one holds it."""
+        """The longest match from each start, as a range of words, unless another holds it."""
         covered = 0
         for start in [at for at, word in enumerate(words) if word in self._openers]:
             end = self._longest_match(words, start)

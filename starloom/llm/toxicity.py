@@ -39,7 +39,7 @@ _TIE_BREAK = 1e-3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned terms with their weights, the trees, and the map from their output to a probability."""
+    """Learned terms with their weights, the trees, and the calibration of their output."""
 
     lexicon: Mapping[str, float]
     trees: GBTClassificationModel
@@ -53,7 +53,8 @@ class ToxicityModel:
         features, raw, calibrated = unused_name(), unused_name(), unused_name()
         described = documents.withColumn(features, _features(documents.sparkSession, self.lexicon))
         columns = {self.calibration.featuresCol: raw, self.calibration.predictionCol: calibrated}
-        scored = self.calibration.transform(_with_raw(self.trees, described, features, raw), columns)
+        outputs = _with_raw(self.trees, described, features, raw)
+        scored = self.calibration.transform(outputs, columns)
         score = F.col(calibrated) + _TIE_BREAK * (F.col(raw) - F.col(calibrated))
         return scored.withColumn(name, score).drop(features, raw, calibrated)
 
@@ -95,7 +96,7 @@ def train_toxicity(
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """A row per distinct text of the sampled ids. Only those ids, ``limit`` at most, are broadcast."""
+    """A row per distinct text of the sampled ids. At most ``limit`` ids are broadcast."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     per_id, found = materialize_measured(
         usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("double")).alias("label")),
@@ -152,9 +153,10 @@ def _lexicons(examples: DataFrame) -> list[dict[str, float]]:
         .where("fold != left_out")
         .withColumn("place", F.row_number().over(strongest))
         .where(F.col("place") <= _TERMS_PER_EXAMPLE)
+        .select("left_out", "term", "weight")
     )
     lexicons = [{} for _ in views]
-    for left_out, term, weight in admitted.select("left_out", "term", "weight").distinct().collect():
+    for left_out, term, weight in admitted.distinct().collect():
         lexicons[left_out][term] = weight
     return lexicons
 
@@ -165,9 +167,8 @@ def _features(spark: SparkSession, lexicon: Mapping[str, float]) -> Column:
 
 def _fit_trees(described: DataFrame) -> GBTClassificationModel:
     """Boost on the sample and one prior example of each class, in an order that reruns repeat."""
-    prior_features = [
-        F.col("id") * (_PRIOR_TOXIC_DENSITY if name == "abuse_density" else 0.0) for name in FEATURES
-    ]
+    density = F.col("id") * _PRIOR_TOXIC_DENSITY
+    prior_features = [density if name == "abuse_density" else F.lit(0.0) for name in FEATURES]
     prior = described.sparkSession.range(2).select(
         "id", F.col("id").cast("double"), F.array(*prior_features)
     )

@@ -6,7 +6,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.chat import CHATML, TURN_TAGS, ChatTemplate, format_chats, parse_turns, trained_text
+from starloom.llm.chat import (
+    CHATML,
+    TURN_TAGS,
+    ChatTemplate,
+    format_chats,
+    parse_turns,
+    trained_text,
+)
 from tests.llm.samples import with_clashes
 from tests.support import plan_of
 
@@ -48,10 +55,14 @@ def test_no_text_can_forge_a_turn(spark, template):
     def forged():
         return "".join(draw.choices(pieces, k=draw.randint(0, 8)))
 
-    chats = [[(draw.choice(["assistant", forged()]), forged()) for _ in range(4)] for _ in range(300)]
+    chats = [
+        [(draw.choice(["assistant", forged()]), forged()) for _ in range(4)] for _ in range(300)
+    ]
     rows = [(i, turn, *said) for i, chat in enumerate(chats) for turn, said in enumerate(chat)]
     result = format_chats(turns(spark, rows), template).select(
-        "conv_id", parse_turns(F.col("formatted"), template), trained_text(F.col("segments"), template)
+        "conv_id",
+        parse_turns(F.col("formatted"), template),
+        trained_text(F.col("segments"), template),
     )
     for conv_id, parsed, trained in result.collect():
         assert [tuple(turn) for turn in parsed] == chats[conv_id]
@@ -60,7 +71,7 @@ def test_no_text_can_forge_a_turn(spark, template):
 
 def test_odd_rows(spark, either_path):
     long = "x" * 2_000_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
     rows += [(1, 5, None, None), (None, 1, "assistant", long), (None, 0, "user", "")]
     result = format_chats(with_clashes(turns(spark, rows)))
     parsed = dict(result.select("conv_id", parse_turns(F.col("formatted"))).collect())

@@ -56,7 +56,7 @@ def test_exactly_the_winners_stay_with_all_their_columns(spark, corpus, digest):
 
 def test_a_group_spread_over_more_partitions_than_salts(spark):
     text = F.when(F.col("id") % 3 == 1, "a copy").otherwise(F.col("id").cast("string"))
-    rows = spark.range(3000, numPartitions=70).select(F.col("id").alias("doc_id"), text.alias("text"))
+    rows = spark.range(3000, numPartitions=70).select("id", text).toDF("doc_id", "text")
     copies = exact_dedup.group_copies(rows).where("group_size > 1")
     summary = copies.groupBy("keep_id", "group_size").agg(F.count("*"), F.count_if("kept"))
     assert bag(summary) == bag([(1, 1000, 1000, 1)])

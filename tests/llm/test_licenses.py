@@ -67,11 +67,13 @@ def test_notices_need_their_mandatory_wording(spark):
     scanned = scan_licenses(documents(spark, list(enumerate(expected)))).collect()
     assert {row.text: {match.label for match in row.matches} for row in scanned} == expected
     coverage = {row.text: row.coverage for row in scanned}
-    assert coverage["LICENSED UNDER CC BY-NC 4.0."] == 1 and coverage[f"version 3 of the {gpl}"] == 0.5
+    assert coverage["LICENSED UNDER CC BY-NC 4.0."] == 1
+    assert coverage[f"version 3 of the {gpl}"] == 0.5
 
 
 def test_family_names_equal_brute_force(spark, corpus, tmp_path):
-    rows = [*corpus, (20, "cc cc_BY cc by MIT\nlicense, apache~License"), (21, "mit license " * 20_000)]
+    rows = [*corpus, (20, "cc cc_BY cc by MIT\nlicense, apache~License")]
+    rows.append((21, "mit license " * 20_000))
     with_clashes(documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")
     expected = []
     for doc_id, text in rows:

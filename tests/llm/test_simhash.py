@@ -64,7 +64,8 @@ def test_the_descent_loses_no_pair_when_it_works_in_portions(monkeypatch):
 
 
 def test_neighbours_in_gray_order_differ_in_one_bit(spark):
-    codes = [row.id for row in spark.range(256).orderBy(gray_index.gray_rank(F.col("id"))).collect()]
+    ordered = spark.range(256).orderBy(gray_index.gray_rank(F.col("id")))
+    codes = [row.id for row in ordered.collect()]
     assert all((a ^ b).bit_count() == 1 for a, b in zip(codes, codes[1:]))
 
 

@@ -32,7 +32,7 @@ def test_the_layout_of_the_two_streams():
 
 def test_the_query_reads_back_what_the_library_encodes(spark, corpus, corpus_dir, tokenizer):
     rows = sorted(queries.stored_tokens(spark, corpus_dir).collect(), key=lambda row: row.start)
-    expected = [(doc_id, np.array(expected_ids(tokenizer, text, 1), "<u4")) for doc_id, text in corpus]
+    expected = [(i, np.array(expected_ids(tokenizer, text, 1), "<u4")) for i, text in corpus]
     assert bag((row.doc_id, row.n_tokens, row.ids_crc32) for row in rows) == bag(
         (doc_id, len(ids), zlib.crc32(ids)) for doc_id, ids in expected
     )
@@ -42,9 +42,9 @@ def test_the_query_reads_back_what_the_library_encodes(spark, corpus, corpus_dir
 
 
 def test_files_hold_ranks_in_id_order(spark, at_scale, corpus, tokenizer, tokenizer_file, tmp_path):
-    ordinary, end_id = corpus[:60], 70_000
-    token_files.write_tokens(documents(spark, ordinary[::-1]), str(tmp_path), tokenizer_file, end_id)
-    stream = [token for _, text in sorted(ordinary) for token in expected_ids(tokenizer, text, end_id)]
+    rows, end_id = corpus[:60], 70_000
+    token_files.write_tokens(documents(spark, rows[::-1]), str(tmp_path), tokenizer_file, end_id)
+    stream = [token for _, text in sorted(rows) for token in expected_ids(tokenizer, text, end_id)]
 
     ranks = pq.read_table(tmp_path / "ranks").sort_by("rank").to_pydict()
     by_count = sorted(Counter(stream).items(), key=lambda item: (-item[1], item[0]))

@@ -59,8 +59,10 @@ def test_copies_of_one_vector_are_spread_over_small_tiles(spark):
     asking, data = vectors(spark, rows[::2]), vectors(spark, rows)
     found = top_k(asking, data, 3, pivots=8, tile_queries=40, tile_rows=100)
     assert bag(found) == bag(brute_force(rows[::2], rows, 3))
-    for side, size in zip(replicate(fit_space(asking, data, 8), asking, data, 3, 40, 100), (40, 100)):
-        assert side.groupBy("bundle", "lane", "shard").count().where(f"count > {1.5 * size}").isEmpty()
+    sides = replicate(fit_space(asking, data, 8), asking, data, 3, 40, 100)
+    for side, size in zip(sides, (40, 100)):
+        tiles = side.groupBy("bundle", "lane", "shard").count()
+        assert tiles.where(F.col("count") > 1.5 * size).isEmpty()
 
 
 @pytest.mark.parametrize("k", [2, 50])

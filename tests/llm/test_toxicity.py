@@ -45,8 +45,8 @@ def test_disguises_are_undone_and_noted(word, expected):
 
 
 def test_features_by_hand():
-    texts = ["YOU are an 1diot, zorp!", "", "scum", "you"]
-    rows = [dict(zip(FEATURES, row)) for row in Featurizer({"zorp": 0.5})(pa.array(texts)).to_pylist()]
+    texts = pa.array(["YOU are an 1diot, zorp!", "", "scum", "you"])
+    rows = [dict(zip(FEATURES, row)) for row in Featurizer({"zorp": 0.5})(texts).to_pylist()]
     assert rows[0] == pytest.approx(
         {
             "abuse_density": 1.5 / 5,

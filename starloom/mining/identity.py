@@ -14,10 +14,11 @@ def similar_pairs(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     """Customers born on the same day, with one name equal and the other within ``max_edits``."""
     entries = _personal_details(customers).selectExpr(
         "customer_id AS id",
-        """stack(2, to_json((birthdate, first_name)), last_name,
-                    to_json((birthdate, last_name)), first_name) AS (block, text)""",
+        """stack(2, 'first' || to_json((birthdate, first_name)), last_name,
+                    'last' || to_json((birthdate, last_name)), first_name) AS (block, text)""",
     )
-    return close_texts(entries, max_edits).toDF("customer_a", "customer_b", "edits")
+    pairs = close_texts(entries, max_edits, equal_in=F.col("block").startswith("first"))
+    return pairs.toDF("customer_a", "customer_b", "edits")
 
 
 def identity_groups(raw_customers: DataFrame, customers: DataFrame) -> DataFrame:

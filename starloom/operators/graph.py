@@ -1,9 +1,9 @@
-"""Connected components."""
+"""Connected components and communities."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, lookup_all
 from starloom.sources.scratch import materialize, materialize_measured
 
 
@@ -25,6 +25,36 @@ def least_connected(links: DataFrame) -> DataFrame:
         edges = materialize(_small_star(shortened.where("low IS NOT NULL")))
 
 
+def communities(links: DataFrame, sweeps: int) -> DataFrame:
+    """The ``community`` of each left node, given distinct links between two kinds of node.
+
+    This is label propagation for bipartite modularity (Barber and Clark 2009). Every right node
+    starts as a community of its own. Then the two sides take turns, and each node joins the
+    community that it has the most links to beyond what chance would give. A sweep is linear in
+    the links, and the number of communities follows from the data.
+    """
+    edges, found = materialize_measured(links.toDF("left", "right"), total=F.count("*"))
+    degrees = {
+        side: materialize(edges.groupBy(side).agg(F.count("*").alias(f"{side}_links")))
+        for side in ("left", "right")
+    }
+    edges = materialize(lookup_all(edges, zip(degrees.values(), degrees), unique=True))
+
+    def choose(side: str, other: str, members: DataFrame) -> DataFrame:
+        sizes = members.groupBy("community").agg(F.sum(f"{other}_links").alias("size"))
+        sized = lookup(members, materialize(sizes), "community", unique=True)
+        votes = lookup(edges, materialize(sized.drop(f"{other}_links")), other, unique=True)
+        gain = f"count - double({side}_links) * size / {max(found['total'], 1)}"
+        tallies = votes.groupBy(side, f"{side}_links", "community", "size").count()
+        best = F.expr(f"max(({gain}, community)).community AS community")
+        return materialize(tallies.groupBy(side, f"{side}_links").agg(best))
+
+    lefts = choose("left", "right", degrees["right"].withColumn("community", F.xxhash64("right")))
+    for _ in range(sweeps):
+        lefts = choose("left", "right", choose("right", "left", lefts))
+    return lefts.select(F.col("left").alias(links.columns[0]), "community")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Let each edge skip its lower end in favour of that node's own least neighbour.
 
@@ -33,7 +63,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """
     lower = edges.groupBy("high").agg(F.min("low").alias("least"), F.max("low").alias("greatest"))
     forks = lower.where("least != greatest").selectExpr("high", "NULL AS low", "true AS unsettled")
-    skipped = lookup(edges, lower.selectExpr("high AS low", "least"), "low")
+    skipped = lookup(edges, lower.selectExpr("high AS low", "least"), "low", unique=True)
     return skipped.selectExpr(
         "high", "coalesce(least, low) AS low", "least IS NOT NULL AS unsettled"
     ).union(forks)
@@ -42,5 +72,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and all of its lower neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    rewired = lookup(edges, least, "high")
+    rewired = lookup(edges, least, "high", unique=True)
     return rewired.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()

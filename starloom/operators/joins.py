@@ -1,12 +1,16 @@
-"""Left joins that broadcast what is known to be small and spread hot keys otherwise."""
+"""Joins that broadcast what is known to be small and spread hot keys otherwise."""
 
 import functools
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.sizing import fits_broadcast, hot_keys
+from starloom.operators.sizing import fits_broadcast, hot_keys, hot_keys_of_each, stored_if_derived
+from starloom.session import shuffle_partitions
+from starloom.sources.scratch import materialize
+
+TILE_ROWS = 256
 
 _SALT = "_salt"
 _MATCHED = "_matched"
@@ -14,32 +18,95 @@ _MAX_SALTS = 2048
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], condition: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    condition: Column | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Add the other columns of ``table`` to ``rows`` where the columns ``on`` are equal.
 
     This is a left join: a row without a match stays, null matches nothing, and several matches
     multiply the row. ``condition`` is a further test that a match must pass. Name the column
-    with the most distinct values first in ``on``; it is the one watched for hot keys.
+    with the most distinct values first in ``on``; it is the one watched for hot keys. A table
+    that is known to have ``unique`` keys need not be watched.
     """
-    return _lookup(rows, rows, table, on, condition)
+    return lookup_all(rows, [(table, on)], condition, unique)
 
 
 def lookup_all(
-    rows: DataFrame, tables: Iterable[tuple[DataFrame, str | Sequence[str]]]
+    rows: DataFrame,
+    tables: Iterable[tuple[DataFrame, str | Sequence[str]]],
+    condition: Column | None = None,
+    unique: bool = False,
 ) -> DataFrame:
-    """Apply several lookups, each a table and its key, without computing any of them twice."""
-    enriched = rows
+    """Apply several lookups, each a table and its key, with one probe of the rows for all keys."""
+    steps = []
     for table, on in tables:
-        enriched = _lookup(enriched, rows, table, on, None)
+        table = table if unique else stored_if_derived(table)
+        steps.append((table, [on] if isinstance(on, str) else list(on), fits_broadcast(table)))
+    watched = [keys[0] for _, keys, small in steps if not small]
+    origin = stored_if_derived(rows) if watched else rows
+    many_rows = bool(watched) and not fits_broadcast(origin)
+    hot_by_column = dict(zip(watched, hot_keys_of_each(origin, watched))) if many_rows else {}
+
+    enriched = origin
+    for table, keys, small in steps:
+        if small:
+            enriched = _left_join(enriched, F.broadcast(table), keys, condition)
+            continue
+        if not many_rows:
+            table = table.join(F.broadcast(origin.select(*keys).distinct()), keys, "semi")
+        # A row copied to every salt is sure of a match only if the one key alone decides.
+        watch_table = not unique and len(keys) == 1 and condition is None
+        in_table = hot_keys(table, keys[0]) if watch_table else {}
+        in_rows = hot_by_column.get(keys[0], {})
+        enriched = _salted_join(enriched, table, keys, condition, in_rows, in_table)
     return enriched
 
 
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join of distinct rows, for keys that may have many rows on both sides.
+
+    Each side of such a key is cut into parts of about ``tile_rows``, and the pairs of parts are
+    dealt out to all tasks.
+    """
+    left, right = stored_if_derived(left), stored_if_derived(right)
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    parts = sides.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _left_parts"),
+        F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _right_parts"),
+    )
+    divided = materialize(parts.where("greatest(_left_parts, _right_parts) > 1"))
+    tile = [*keys, "_left_part", "_right_part"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        copies = lookup(side, divided, keys, unique=True).select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), F.expr(f"greatest({own}s, 1)")).alias(own),
+            F.expr(f"explode(sequence(0L, greatest({other}s, 1) - 1)) AS {other}"),
+        )
+        # With a given count, Spark does not gather these small inputs of a large output again.
+        return copies.repartition(shuffle_partitions(side.sparkSession), *tile)
+
+    ours = dealt(left, "_left_part", "_right_part")
+    theirs = dealt(right, "_right_part", "_left_part")
+    return ours.join(theirs, tile).drop("_left_part", "_right_part")
+
+
+def mark_matches(rows: DataFrame, key: Column, known: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether a row's ``key`` is in ``known``, a single column without repeats."""
+    marks = known.toDF("_known_key").withColumn(name, F.lit(True))
+    marked = lookup(rows.withColumn("_known_key", key), marks, "_known_key", unique=True)
+    return marked.withColumn(name, F.col(name).isNotNull()).drop("_known_key")
+
+
 def split_by_match(rows: DataFrame, key: Column, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` is in ``known``, a single column without repeats, and the others."""
-    marks = known.toDF("_known_key").withColumn("_known", F.lit(True))
-    marked = lookup(rows.withColumn("_known_key", key), marks, "_known_key").drop("_known_key")
-    return marked.where("_known").drop("_known"), marked.where("_known IS NULL").drop("_known")
+    """The rows that ``mark_matches`` finds, and the others."""
+    marked = mark_matches(rows, key, known, "_known")
+    return marked.where("_known").drop("_known"), marked.where("NOT _known").drop("_known")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,44 +114,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _lookup(
+def _salted_join(
     rows: DataFrame,
-    origin: DataFrame,
     table: DataFrame,
-    on: str | Sequence[str],
+    keys: list[str],
     condition: Column | None,
+    in_rows: Mapping,
+    in_table: Mapping,
 ) -> DataFrame:
-    """Choose the join. ``origin`` is ``rows`` before earlier lookups, and cheaper to measure."""
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return _left_join(rows, F.broadcast(table), keys, condition)
-    if fits_broadcast(origin):
-        wanted = table.join(F.broadcast(origin.select(*keys).distinct()), keys, "semi")
-        return _left_join(rows, wanted, keys, condition)
-
-    in_rows = hot_keys(origin, keys[0])
-    # A row copied to every salt is sure of a match only if the one key alone decides.
-    in_table = hot_keys(table, keys[0]) if len(keys) == 1 and condition is None else {}
+    """Scatter each hot key's larger side over many salts and copy its smaller side to all."""
     larger_in_table = {
         key for key, count in in_table.items() if key is not None and count > in_rows.get(key, 0)
     }
     larger_in_rows = in_rows.keys() - larger_in_table
     if not larger_in_rows and not larger_in_table:
         return _left_join(rows, table, keys, condition)
-    return _salted_join(rows, table, keys, condition, larger_in_rows, larger_in_table)
-
 
-def _salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: list[str],
-    condition: Column | None,
-    larger_in_rows: Collection,
-    larger_in_table: Collection,
-) -> DataFrame:
-    """Scatter each hot key's larger side over many salts and copy its smaller side to all."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(4 * partitions, _MAX_SALTS)
+    salts = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     key = F.col(keys[0])
     hot_in_rows, hot_in_table = _is_among(key, larger_in_rows), _is_among(key, larger_in_table)
 

@@ -1,44 +1,46 @@
 """Finding texts that are a few edits apart, without comparing every text with every other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import join_in_tiles, lookup
 from starloom.sources.scratch import materialize
 
 LONG_TEXT = 64
 
 
-def close_texts(entries: DataFrame, max_edits: int) -> DataFrame:
+def close_texts(entries: DataFrame, max_edits: int, equal_in: Column | str = "true") -> DataFrame:
     """Pairs of ids, ``id_a`` < ``id_b``, that have texts within ``max_edits`` in the same block.
 
     ``entries`` has the columns ``block`` and ``text``, both strings, and ``id``. ``edits`` is the
-    least Levenshtein distance between the two ids' texts.
+    least Levenshtein distance between the two ids' texts. Equal texts are only paired in the
+    blocks that pass ``equal_in``, which spares pairing them again where other blocks repeat them.
 
     Two texts within k edits become equal when at most k characters are deleted from each. So
     texts are joined on those shortened forms, and only the ones that meet there are compared.
-    The cost follows the number of near matches, not the square of a block's size.
+    The cost follows the number of near matches, not the square of a block's size, and the pairs
+    of a very common text are made by many tasks.
     """
     entries = materialize(entries.select("block", "text", "id").distinct())
     shared = entries.groupBy("block").count().where("count > 1")
-    crowded = materialize(lookup(entries, shared, "block").where("count > 1").drop("count"))
+    counted = lookup(entries, shared, "block", unique=True)
+    crowded = materialize(counted.where("count > 1").drop("count"))
     spellings = crowded.select("block", "text").distinct()
 
-    forms = _signatures(spellings, max_edits)
+    forms = materialize(_signatures(spellings, max_edits).toDF("block", "text_a", "form"))
     edits = F.levenshtein("text_a", "text_b", threshold=max_edits).alias("edits")
     near = (
-        forms.toDF("block", "text_a", "form")
-        .join(forms.toDF("block", "text_b", "form"), ["block", "form"])
+        join_in_tiles(forms, forms.toDF("block", "text_b", "form"), ["block", "form"])
         .where("text_a < text_b")
         .select("block", "text_a", "text_b", edits)
         .where("edits >= 0")
         .distinct()
     )
-    same = spellings.selectExpr("block", "text AS text_a", "text AS text_b", "0 AS edits")
+    near_ids = join_in_tiles(near, crowded.toDF("block", "text_a", "a"), ["block", "text_a"])
+    same = crowded.where(equal_in).selectExpr("block", "text AS text_b", "0 AS edits", "id AS a")
+    firsts = near_ids.drop("text_a").unionByName(same)
     return (
-        near.union(same)
-        .join(crowded.toDF("block", "text_a", "a"), ["block", "text_a"])
-        .join(crowded.toDF("block", "text_b", "b"), ["block", "text_b"])
+        join_in_tiles(firsts, crowded.toDF("block", "text_b", "b"), ["block", "text_b"])
         .where("a != b")
         .groupBy(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"))
         .agg(F.min("edits").alias("edits"))

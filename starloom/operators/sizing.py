@@ -1,10 +1,14 @@
 """Size checks that choose between plans. They never affect a result, only how it is reached."""
 
+import re
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.sources.scratch import materialize
+
 MAX_GROUP_ROWS = "spark.starloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
@@ -12,6 +16,7 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 _MAX_HOT_KEYS = 1000
 # How many rows of a group at the limit the probe expects to see.
 _PROBE_ROWS = 200
+_SHUFFLING_STEP = re.compile(r"^[ :+-]*(Aggregate|Join|Window)\b", re.MULTILINE)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -30,10 +35,30 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def stored_if_derived(rows: DataFrame) -> DataFrame:
+    """Large rows in a form that is cheap to read twice: stored, if making them takes a shuffle."""
+    if fits_broadcast(rows):
+        return rows
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return materialize(rows) if _SHUFFLING_STEP.search(plan) else rows
+
+
 def hot_keys(rows: DataFrame, key: Column | str) -> dict[Any, float]:
     """The largest values of ``key`` above ``max_group_rows``, with their estimated row counts."""
+    return hot_keys_of_each(rows, [key])[0]
+
+
+def hot_keys_of_each(rows: DataFrame, keys: Sequence[Column | str]) -> list[dict[Any, float]]:
+    """The ``hot_keys`` of several columns, from one pass over the rows."""
     limit = max_group_rows(rows.sparkSession)
     share = min(1.0, _PROBE_ROWS / limit)
-    seen = rows.select(key).toDF("key").sample(share, seed=0).groupBy("key").count()
+    names = [f"key_{place}" for place in range(len(keys))]
+    sample = rows.select(*keys).toDF(*names).sample(share, seed=0)
+    per_column = sample.withColumn("place", F.explode(F.lit(list(range(len(keys))))))
+    own_values = [F.when(F.col("place") == place, F.col(name)) for place, name in enumerate(names)]
+    seen = per_column.groupBy("place", *own_values).count()
     largest = seen.where(F.col("count") > limit * share).orderBy(F.desc("count"))
-    return {value: count / share for value, count in largest.take(_MAX_HOT_KEYS)}
+    found = [{} for _ in keys]
+    for place, *values, count in largest.take(_MAX_HOT_KEYS * len(keys)):
+        found[place][values[place]] = count / share
+    return found

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, union_all
 from starloom.operators.ordering import Columns, next_value
+from starloom.operators.sizing import stored_if_derived
 from starloom.sources.scratch import materialize
 
 
@@ -60,16 +61,24 @@ def as_of_lookup(
 
     ``preference`` picks among versions that start on the same day. No row is lost or multiplied.
     The join is on key and year, so however long a history is, a row meets at most 366 versions.
+    A version is only repeated for those later years in which its own key has rows.
     """
     # One version per key and day: the window below is bounded by the calendar.
     daily = first_per_key(versions.dropna(subset=[key, start]), [key, start], preference)
     next_start = F.lead(start).over(Window.partitionBy(key).orderBy(start))
     timeline = daily.withColumn("_until", next_start)
-    dated = rows.withColumn("_year", F.year(date))
-    years = sorted(year for (year,) in dated.select("_year").distinct().collect() if year)
-    in_force = F.expr(f"""
-        filter(CAST(array({", ".join(map(str, years))}) AS array<int>),
-               each -> each >= year(`{start}`) AND (_until IS NULL OR each <= year(_until)))""")
-    by_year = materialize(timeline.withColumn("_year", F.explode(in_force)))
+    dated = stored_if_derived(rows.withColumn("_year", F.year(date)))
+    wanted = dated.select(key, "_year").dropna().distinct()
+    by_year = materialize(_by_year(timeline, wanted, key, start))
     covers = F.expr(f"`{start}` <= `{date}` AND (_until IS NULL OR `{date}` < _until)")
     return lookup(dated, by_year, [key, "_year"], covers).drop("_year", "_until")
+
+
+def _by_year(timeline: DataFrame, wanted: DataFrame, key: str, start: str) -> DataFrame:
+    """Each version under the year of its start, and under each wanted year that it opens."""
+    version = F.struct(*(name for name in timeline.columns if name != key)).alias("_version")
+    starts = timeline.select(key, F.year(start).alias("_year"), version)
+    so_far = Window.partitionBy(key).orderBy("_year", F.col("_version")[start].asc_nulls_first())
+    latest = F.last("_version", ignorenulls=True).over(so_far)
+    carried = union_all([starts, wanted]).withColumn("_version", latest)
+    return carried.where("_version IS NOT NULL").select(key, "_year", "_version.*")

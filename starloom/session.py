@@ -10,7 +10,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,6 +40,24 @@ def build_session(
     return SparkSession.builder.appName("starloom").config(map=chosen).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session with other settings, which nothing else sees."""
+    spark, view = rows.sparkSession, f"handover_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> Iterator[list[Future]]:
     """Start independent Spark work at once. What still runs when the block ends is cancelled."""

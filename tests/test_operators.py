@@ -8,11 +8,11 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators import checks
+from starloom.operators import checks, similarity
 from starloom.operators.calendar import daily_levels
 from starloom.operators.cooccurrence import frequent_pairs
 from starloom.operators.graph import least_connected
-from starloom.operators.joins import lookup
+from starloom.operators.joins import join_in_tiles, lookup
 from starloom.operators.ordering import next_value, number_rows, running_totals
 from starloom.operators.quantiles import lower_medians, quantile_scores
 from starloom.operators.similarity import close_texts
@@ -114,6 +114,47 @@ def test_lookup_spreads_a_hot_key_of_either_side(spark, at_scale):
         assert largest_partition_share(lookup(even, skewed, "k")) < 0.15
 
 
+def test_a_few_rows_do_not_gather_a_hot_key_of_a_large_table(spark, at_scale):
+    few = spark.range(300).toDF("k")
+    skewed = spark.range(0, 30_000, 1, 32).selectExpr("if(id % 3 = 0, 0, id) AS k", "id AS many")
+    changed = {"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": "10k"}
+    with settings(spark, changed):
+        assert lookup(few, skewed, "k").count() == 10_299
+        assert largest_partition_share(lookup(few, skewed, "k")) < 0.15
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(spark):
+    left = spark.range(600).selectExpr("if(id % 3 = 0, 0, id) AS k", "id AS a")
+    right = spark.range(900).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS k", "id AS b")
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        tiled = join_in_tiles(left, right, ["k"], tile_rows=20)
+        assert bag(tiled) == bag(left.join(right, "k"))
+        assert largest_partition_share(tiled) < 0.1
+
+
+def test_the_pairs_of_a_placeholder_name_are_made_by_many_tasks(spark, monkeypatch):
+    joins = []
+    monkeypatch.setattr(
+        similarity, "join_in_tiles", lambda *given: joins.append(join_in_tiles(*given)) or joins[-1]
+    )
+    name = "if(id % 3 = 0, 'UNKNOWN', left(md5(string(id)), 9)) AS text"
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        pairs = close_texts(spark.range(4500).selectExpr("'one' AS block", name, "id"), 1)
+        assert pairs.where("edits = 0").count() == 1500 * 1499 // 2
+        assert largest_partition_share(joins[-1]) < 0.15
+
+
+def test_a_stray_year_repeats_only_the_version_that_was_sold_in_it(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        "starloom.operators.versions.materialize", lambda rows: stored.append(rows.count()) or rows
+    )
+    history = spark.range(100).selectExpr("id AS k", "DATE '2020-05-05' AS since", "id AS cost")
+    sales = spark.range(100).selectExpr("id AS k", "make_date(2020 + id, 6, 1) AS day")
+    found = as_of_lookup(sales, history, "k", "day", "since", ["cost"])
+    assert found.where("cost = k").count() == 100 and stored == [100 + 99]
+
+
 def test_lookup_broadcasts_only_within_the_threshold(spark):
     few, many = spark.range(10).toDF("k"), spark.range(50_000).selectExpr("id AS k", "-id AS v")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):

@@ -1,9 +1,11 @@
 """Whole queries on the paths for large tables, and the shape of their plans."""
 
+import math
 from functools import partial
 
 import pytest
 
+from starloom.operators import joins, sizing
 from starloom.plans.snapshot import Snapshot
 from starloom.registry import ready_made_queries
 from starloom.session import in_parallel
@@ -26,7 +28,9 @@ SIZE_AWARE = [
     "price_outliers",
     "products_bought_together",
     "sales_quarantine",
+    "similar_customer_pairs",
     "stream_extract_ingest",
+    "stream_fact_sales",
     "stream_match_new_customers",
 ]
 
@@ -38,6 +42,29 @@ def test_results_hold_without_broadcasts_and_with_split_groups(spark, at_scale,
     in_parallel(spark, *(partial(compare, name) for name in SIZE_AWARE))
 
 
+def test_probes_for_hot_keys_repeat_no_shuffle_and_scan_sales_once(
+    spark, at_scale, awkward, monkeypatch
+):
+    probed, probe = [], sizing.hot_keys_of_each
+
+    def noting(rows, keys):
+        probed.append(plan_of(rows))
+        return probe(rows, keys)
+
+    for module in (sizing, joins):
+        monkeypatch.setattr(module, "hot_keys_of_each", noting)
+    fact_plan = plan_of(awkward.star.fact)
+    assert probed and not any("Exchange" in plan for plan in probed)
+    assert sum(plan.count("FileScan parquet [sls_") for plan in [*probed, fact_plan]) == 2
+
+
+def test_sorted_lines_come_in_order_with_nulls_first(spark, at_scale, medium_dir):
+    rows = QUERIES["sorted_unrepaired_lines"](spark, medium_dir)
+    collected = rows.selectExpr("sls_sales", "sls_quantity", "sls_price", "spark_partition_id()")
+    keys = [[-math.inf if value is None else value for value in row] for row in collected.collect()]
+    assert keys == sorted(keys) and keys[0][0] == -math.inf and keys[-1][-1] > 0
+
+
 def test_cleaning_sales_is_one_native_pass(spark, small_dir):
     plan = plan_of(Snapshot(spark, small_dir).silver.sales)
     assert "Exchange" not in plan and "Python" not in plan

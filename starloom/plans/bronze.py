@@ -9,7 +9,16 @@ from pyspark.sql.types import StructType
 from starloom import schemas
 from starloom.plans.audit import BadFileError, Run, Switch
 from starloom.schemas import TEXT, schema_of
-from starloom.sources.extracts import ACCEPTED, HEADER, REJECTED, parse_lines, read_lines
+from starloom.session import once
+from starloom.sources.extracts import (
+    ACCEPTED,
+    HEADER,
+    REJECTED,
+    Delivery,
+    parse_lines,
+    read_lines,
+    unclaimed_files,
+)
 from starloom.sources.tables import Staged, Table
 from starloom.sources.warehouse import Warehouse
 
@@ -33,7 +42,7 @@ def headers_table(warehouse: Warehouse) -> Table:
 
 def load_bronze(
     warehouse: Warehouse,
-    source: str,
+    source: str | Delivery,
     max_rejects: int | None = DEFAULT_MAX_REJECTS,
     separator: str = ",",
     run: Run | None = None,
@@ -41,20 +50,24 @@ def load_bronze(
     """Fully refresh the six raw tables from the files under ``source``, CRM then ERP.
 
     The load stops with ``LoadError`` at the first table that has a file with more than
-    ``max_rejects`` bad lines; None allows any number. A table without files becomes empty.
+    ``max_rejects`` bad lines; None allows any number. A table without files becomes empty, so
+    the load stops before it changes anything if there are files that no table claims.
     """
+    strays = once(lambda: unclaimed_files(warehouse.spark, source))
+
+    def write(table: str) -> Switch:
+        if strays():
+            raise BadFileError(strays()[0], f"is one of {len(strays())} files that no table claims")
+        return prepare_table(warehouse, source, table, max_rejects, separator)
+
     run = run or Run(warehouse)
-    writes = {
-        table: partial(prepare_table, warehouse, source, table, max_rejects, separator)
-        for table in schemas.TABLES
-    }
-    run.load_layer("bronze", writes)
+    run.load_layer("bronze", {table: partial(write, table) for table in schemas.TABLES})
     return run
 
 
 def prepare_table(
     warehouse: Warehouse,
-    source: str,
+    source: str | Delivery,
     table: str,
     max_rejects: int | None = DEFAULT_MAX_REJECTS,
     separator: str = ",",

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -185,19 +185,20 @@ class PublishedStar(Star):
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+        versions = once(warehouse.star_versions)
 
-    @cached_property
-    def _tables(self) -> dict[str, DataFrame]:
-        return {name: self._warehouse.table("gold", name).read() for name in schemas.GOLD}
+        def read(name: str) -> DataFrame:
+            return warehouse.table("gold", name).read(version=versions()[name])
+
+        self._read = cache(read)
 
     @property
     def customers(self) -> DataFrame:
-        return self._tables["dim_customers"]
+        return self._read("dim_customers")
 
     @property
     def products(self) -> DataFrame:
-        return self._tables["dim_product"]
+        return self._read("dim_product")
 
     def sales(self, *columns: str) -> DataFrame:
         needed = []
@@ -205,7 +206,7 @@ class PublishedStar(Star):
             key, *attributes = dimension.columns
             if wanted := _among(attributes, columns):
                 needed.append((dimension.select(key, *wanted), key))
-        return lookup_all(self._tables["fact_sales"], needed).select(*columns)
+        return lookup_all(self._read("fact_sales"), needed).select(*columns)
 
 
 def _among(available: Sequence[str], wanted: Sequence[str]) -> list[str]:

@@ -17,11 +17,11 @@ from starloom.operators.profiling import cells_equal_to, null_cells, row_counts
 from starloom.plans import bronze, loads
 from starloom.plans.audit import LoadError, Run
 from starloom.plans.gold import FACT_COLUMNS, PublishedStar
-from starloom.plans.silver import stamped
+from starloom.plans.silver import clean_layer, stamped
 from starloom.plans.snapshot import Snapshot
 from starloom.session import in_parallel
 from starloom.sources.tables import literal_frame
-from starloom.sources.warehouse import LOADED_LAYERS, Warehouse
+from starloom.sources.warehouse import LAYERS, LOADED_LAYERS, Layer, Warehouse
 
 
 def files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,16 @@ def files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reset a warehouse that holds the raw tables, and describe its twelve tables afterwards."""
-    warehouse = Snapshot(spark, data_dir).as_warehouse()
-    warehouse.create(reset=True)
+    """Reset a warehouse to twelve empty tables shaped after the raw ones, and describe them."""
+    snapshot = Snapshot(spark, data_dir)
+    raw = Layer(snapshot.as_stored)
+    clean = clean_layer(raw, snapshot.as_of)
+    layers = {
+        "bronze": {table: raw[table].schema for table in schemas.TABLES},
+        "silver": {table: stamped(clean[table], snapshot.as_of).schema for table in schemas.TABLES},
+    }
+    warehouse = snapshot.as_warehouse()
+    warehouse.create(reset=True, layers=LAYERS | layers)
     return union_all(_describe_layer(warehouse, layer) for layer in LOADED_LAYERS)
 
 

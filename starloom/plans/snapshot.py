@@ -1,7 +1,7 @@
 """The input of the ready-made queries."""
 
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +10,7 @@ from starloom import schemas
 from starloom.plans.audit import now
 from starloom.plans.gold import DerivedStar, PublishedStar
 from starloom.plans.silver import clean_layer
+from starloom.session import in_parallel
 from starloom.sources.extracts import write_extracts
 from starloom.sources.scratch import scratch_path
 from starloom.sources.warehouse import Layer, Warehouse
@@ -41,6 +42,11 @@ class Snapshot:
             self.silver = clean_layer(self.bronze, self.as_of)
             self.star = DerivedStar(self.silver)
 
+    def as_stored(self, table: str) -> DataFrame:
+        """A raw table with the columns and types that its files have, not the declared ones."""
+        rows = self.spark.read.parquet(self._path(table))
+        return rows.toDF(*map(str.lower, rows.columns))
+
     def feed(self, name: str) -> DataFrame:
         return self._read(name, schemas.FEEDS[name])
 
@@ -58,8 +64,11 @@ class Snapshot:
     def as_warehouse(self) -> Warehouse:
         """A scratch warehouse whose bronze layer reads the raw tables where they lie."""
         warehouse = Warehouse.scratch(self.spark)
-        for table, schema in schemas.BRONZE.items():
-            warehouse.table("bronze", table).attach(self._path(table), schema)
+
+        def attach(table: str) -> None:
+            warehouse.table("bronze", table).attach(self._path(table), schemas.BRONZE[table])
+
+        in_parallel(self.spark, *(partial(attach, table) for table in schemas.TABLES))
         return warehouse
 
     def _path(self, name: str) -> str:

@@ -1,8 +1,8 @@
 """Delimited extract files: finding them, reading them against a schema, and writing them.
 
-A table's files are all those in the source folder's subfolder of its name or, without such a
-subfolder, those whose names start with the table's. A large extract may come as a folder
-``file_name=<name>`` of parts, each with its own header line.
+Unless a ``Delivery`` names them, a table's files are all those in the source folder's subfolder of
+its name or, without such a subfolder, those whose names start with the table's. A large extract
+may come as a folder ``file_name=<name>`` of parts, each with its own header line.
 
 The format is deliberately plain. The first line is a header and is not interpreted, blank lines
 are skipped, quotes are ordinary characters, fields bind by position, an empty field is null and
@@ -10,7 +10,9 @@ padding stays. Spark's CSV reader is more forgiving than that, and cannot tell w
 line, so files are read as text and the fields are converted by Column expressions.
 """
 
-from collections.abc import Iterator
+import posixpath
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +42,47 @@ _NOTATIONS = {
 }
 
 
-def read_extracts(spark: SparkSession, source: str, table: str, separator: str = ",") -> DataFrame:
+class Delivery(NamedTuple):
+    """A folder of extract files.
+
+    ``paths`` gives some tables a file, folder or pattern of their own, absolute or within the
+    folder, which must exist. Files that belong to no table are an error unless ``ignore_others``.
+    """
+
+    folder: str
+    paths: Mapping[str, str] = {}
+    ignore_others: bool = False
+
+    @classmethod
+    def of(cls, source: "str | Delivery") -> "Delivery":
+        return source if isinstance(source, cls) else cls(source)
+
+
+def unclaimed_files(spark: SparkSession, source: str | Delivery) -> list[str]:
+    """The visible files that no table would load. A misnamed extract is one of them."""
+    folder, paths, ignore_others = Delivery.of(source)
+    if unknown := paths.keys() - set(schemas.TABLES):
+        raise ValueError(f"There is no table {min(unknown)!r}")
+    entries = map(posixpath.basename, FileSystem(spark.sparkContext, folder).matches(f"{folder}/*"))
+    if not paths and all(name in schemas.TABLES or name[0] in "_." for name in entries):
+        return []
+    claims = [read_lines(spark, source, table).inputFiles() for table in schemas.TABLES]
+    if ignore_others:
+        return []
+    visible = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    return sorted(set(visible).difference(*claims))
+
+
+def read_extracts(
+    spark: SparkSession, source: str | Delivery, table: str, separator: str = ","
+) -> DataFrame:
     """The rows in a raw table's files. Lines that do not fit its schema are left out."""
     schema = schemas.BRONZE[table]
     parsed = parse_lines(read_lines(spark, source, table), schema, separator)
     return parsed.where(F.col("outcome") == ACCEPTED).select(*schema.names)
 
 
-def read_lines(spark: SparkSession, source: str, table: str) -> DataFrame:
+def read_lines(spark: SparkSession, source: str | Delivery, table: str) -> DataFrame:
     """Every ``line`` of a table's files, with its ``file_path`` and the offset of its ``split``."""
     return _read_text(spark.read, spark, source, table)
 
@@ -60,13 +95,20 @@ def stream_lines(
 
 
 def _read_text(
-    reader: DataFrameReader | DataStreamReader, spark: SparkSession, source: str, table: str
+    reader: DataFrameReader | DataStreamReader,
+    spark: SparkSession,
+    source: str | Delivery,
+    table: str,
 ) -> DataFrame:
-    own_folder = f"{source}/{table}"
-    if FileSystem(spark.sparkContext, source).exists(own_folder):
-        text = reader.text(own_folder, recursiveFileLookup=True)
+    folder, paths, _ = Delivery.of(source)
+    own = paths.get(table, table)
+    own = own if ":/" in own else posixpath.join(folder, own)
+    if FileSystem(spark.sparkContext, own).matches(own):
+        text = reader.text(own, recursiveFileLookup=True)
+    elif table in paths:
+        raise FileNotFoundError(f"Nothing matches {own}, the source of {table}")
     else:
-        text = reader.text(source, recursiveFileLookup=True, pathGlobFilter=f"{table}*")
+        text = reader.text(folder, recursiveFileLookup=True, pathGlobFilter=f"{table}*")
     return text.selectExpr(
         "_metadata.file_path", "_metadata.file_block_start AS split", "value AS line"
     )

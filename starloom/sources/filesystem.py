@@ -41,11 +41,6 @@ class FileSystem:
         found = self._fs.globStatus(self._path(pattern)) or []
         return [entry.getPath().toString() for entry in found]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name that sorts last among the matches of a glob, or None without a match."""
-        matches = self._fs.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -11,7 +11,7 @@ A table must be changed by one application at a time.
 import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -22,9 +22,12 @@ from pyspark.sql.types import StructType
 
 from starloom.sources.filesystem import FileSystem, write_parquet
 
+# The progress mark that names a table's key index, if it has one.
+KEY_INDEX = "key_index"
+
 _PARTITION = "part"
 _UNPARTITIONED = "all"
-_commit_lock = threading.Lock()
+_commit_locks: dict[str, threading.Lock] = {}
 
 
 @dataclass(frozen=True)
@@ -60,6 +63,7 @@ class Table:
     ``partition_by`` gives each row a short plain name, such as its month. Partitions can be
     read and replaced on their own. With ``gather``, rows are shuffled by partition before they
     are written, which keeps files few and evenly sized; a handful of partitions does without.
+    ``on_commit`` is told of every new version.
     """
 
     def __init__(
@@ -68,18 +72,19 @@ class Table:
         path: str,
         partition_by: Column | None = None,
         gather: bool = True,
+        on_commit: Callable[[Version], None] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.gather = gather
+        self._on_commit = on_commit
         self._files = FileSystem(spark.sparkContext, path)
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one by its number."""
         if number is None:
-            latest = self._files.last_match(f"{self.path}/_versions/*.json")
-            number = int(latest.removesuffix(".json")) if latest else 0
+            number = self._latest_number()
         if number == 0:
             return Version()
         record = json.loads(self._files.read_text(self._version_file(number)))
@@ -87,10 +92,13 @@ class Table:
         return Version(number, schema, record["folders"], record["progress"])
 
     def read(
-        self, partitions: Collection[str] | None = None, schema: StructType | None = None
+        self,
+        partitions: Collection[str] | None = None,
+        schema: StructType | None = None,
+        version: Version | None = None,
     ) -> DataFrame:
-        """The table's rows as they are now, in all partitions or in the named ones."""
-        version = self.version()
+        """The table's rows, now or in a given version, in all partitions or in the named ones."""
+        version = version or self.version()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         paths, schema = version.paths(partitions), schema or version.schema
@@ -188,7 +196,7 @@ class Table:
 
         Without ``replacing`` the table starts afresh: all earlier rows and progress go.
         """
-        with _commit_lock:
+        with _commit_locks.setdefault(self.path, threading.Lock()):
             current = self.version()
             kept = Version() if replacing is None else current
             folders = {name: held for name, held in kept.folders.items() if name not in replacing}
@@ -197,7 +205,22 @@ class Table:
             marks = {**kept.progress, **(progress or {})}
             record = {"schema": staged.schema.jsonValue(), "folders": folders, "progress": marks}
             self._files.write_text(self._version_file(current.number + 1), json.dumps(record))
-            return Version(current.number + 1, staged.schema, folders, marks)
+            version = Version(current.number + 1, staged.schema, folders, marks)
+            if self._on_commit:
+                self._on_commit(version)
+            return version
+
+    def index_folder(self, progress: Mapping[str, int]) -> str:
+        """Where the key index of the version with this progress lies."""
+        return f"{self.path}/data-keys-{progress.get(KEY_INDEX)}"
+
+    def _latest_number(self) -> int:
+        """Versions have no gaps, so a few probes find the last, however old the table is."""
+        number, step = 0, 1
+        while step:
+            found = self._files.exists(self._version_file(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        return number
 
     def _write_partitions(self, rows: DataFrame, folder: str) -> dict[str, str]:
         write_parquet(rows, folder, _PARTITION)

@@ -3,10 +3,12 @@
 import functools
 import posixpath
 import re
+import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starloom import schemas
 from starloom.session import in_parallel
@@ -16,6 +18,9 @@ from starloom.sources.tables import Staged, Table, Version, conform
 
 LAYERS = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GOLD}
 LOADED_LAYERS = ("bronze", "silver")
+FACT, DIMENSIONS = "fact_sales", ("dim_customers", "dim_product")
+
+_star_lock = threading.Lock()
 
 
 class Layer:
@@ -55,8 +60,8 @@ class Layer:
 class Warehouse:
     """The warehouse under ``root``. Each layer is the catalog database ``<prefix><layer>``.
 
-    The files are the record; the catalog only names them. A session whose catalog starts empty
-    gets the names back from ``register_all``.
+    The files are the record; the catalog only names them, and follows every change of a table. A
+    session whose catalog starts empty gets the names back from ``register_all``.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -79,7 +84,19 @@ class Warehouse:
     def table(
         self, layer: str, table: str, partition_by: Column | None = None, gather: bool = True
     ) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{table}", partition_by, gather)
+        follow = functools.partial(self.register, layer, table)
+        return Table(self.spark, f"{self.root}/{layer}/{table}", partition_by, gather, follow)
+
+    def star_versions(self) -> dict[str, Version]:
+        """The versions of the three gold tables that belong together.
+
+        The fact names those of the dimensions that it was built with. Its commit is thus the one
+        step that publishes a star, and dimensions that are stored before it are not shown yet.
+        """
+        fact = self.table("gold", FACT).version()
+        return {FACT: fact} | {
+            name: self.table("gold", name).version(fact.progress.get(name)) for name in DIMENSIONS
+        }
 
     def read(self, layer: str, table: str) -> DataFrame:
         """Read a table or view through its catalog name."""
@@ -94,29 +111,33 @@ class Warehouse:
         """The clean tables, without their load stamp."""
         return Layer(lambda table: self.table("silver", table).read().drop(schemas.LOAD_STAMP))
 
-    def create(self, reset: bool = False) -> None:
+    def create(
+        self, reset: bool = False, layers: Mapping[str, Mapping[str, StructType]] = LAYERS
+    ) -> None:
         """Set up the three layers and the twelve bronze and silver tables.
 
         Existing tables keep their rows unless ``reset`` is set, which drops them and creates
         them again, empty. A published star is emptied with them.
         """
         steps = []
-        for layer, tables in LAYERS.items():
+        for layer, tables in layers.items():
             self._create_database(layer)
-            for table in tables:
+            for table, schema in tables.items():
                 if layer in LOADED_LAYERS or self.table(layer, table).exists():
-                    steps.append(functools.partial(self.create_table, layer, table, reset))
+                    steps.append(functools.partial(self.create_table, layer, table, reset, schema))
         in_parallel(self.spark, *steps)
 
-    def create_table(self, layer: str, table: str, reset: bool = False) -> None:
-        """Set up one table in its declared schema; see ``create``."""
+    def create_table(
+        self, layer: str, table: str, reset: bool = False, schema: StructType | None = None
+    ) -> None:
+        """Set up one table, by default in its declared schema; see ``create``."""
         stored = self.table(layer, table)
-        version = stored.version()
         if reset:
             self.unregister(layer, table)
-        if reset or version.number == 0:
-            version = stored.commit(Staged(LAYERS[layer][table]))
-        self.register(layer, table, version)
+        if reset or not stored.exists():
+            stored.commit(Staged(schema or LAYERS[layer][table]))
+        else:
+            self.register(layer, table, stored.version())
 
     def prepare(
         self, layer: str, table: str, rows: DataFrame, progress: Mapping[str, int] | None = None
@@ -133,7 +154,7 @@ class Warehouse:
         self, layer: str, table: str, staged: Staged, progress: Mapping[str, int] | None = None
     ) -> int:
         """Make staged rows the whole content of a table, and return their number."""
-        self.register(layer, table, self.table(layer, table).commit(staged, progress=progress))
+        self.table(layer, table).commit(staged, progress=progress)
         return staged.row_count
 
     def replace(self, layer: str, table: str, rows: DataFrame) -> int:
@@ -152,26 +173,19 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {query}")
 
     def register(self, layer: str, table: str, version: Version) -> None:
-        """Point a table's catalog name at the given version.
-
-        A catalog table has one location. So a table in several folders, by partitions or by
-        appends, gets the temporary view ``<prefix><layer>_<table>`` of its present rows instead.
-        """
-        name, paths = self.name(layer, table), version.paths()
-        if len(paths) > 1:
-            self.unregister(layer, table)
-            self.table(layer, table).read().createOrReplaceTempView(name.replace(".", "_"))
-            return
-        if not paths:
-            paths = [f"{self.root}/{layer}/{table}/empty-{version.number}"]
-            self.files.make_folder(paths[0])
-        location = f"LOCATION {_quoted(paths[0])}"
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET {location}")
+        """Point a table's catalog name at its newest version; see also ``star_versions``."""
+        if layer == "gold" and table in schemas.GOLD:
+            self._register_star(schemas.GOLD if table == FACT else [table])
         else:
-            self._create_database(layer)
-            columns = version.schema.toNullable().toDDL()
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {location}")
+            self._point(layer, table, version)
+
+    def declare(self, layer: str, table: str, columns: str, clauses: str, location: str) -> None:
+        """Name Parquet files in the catalog. Dropping the name leaves them in place."""
+        self._create_database(layer)
+        self.spark.sql(
+            f"CREATE TABLE {self.name(layer, table)} ({columns}) USING parquet {clauses}"
+            f" LOCATION {_quoted(location)}"
+        )
 
     def unregister(self, layer: str, table: str) -> None:
         """Take a table's name out of the catalog. Its files stay."""
@@ -186,7 +200,6 @@ class Warehouse:
         """Gather the small files that streams and merges leave. Run it while they are stopped."""
         for layer, table, _ in self._stored_tables():
             self.table(layer, table).compact()
-        self.register_all()
 
     def unused_folders(self) -> list[str]:
         """Data folders that no table's current version lists: superseded rows and failed loads.
@@ -194,7 +207,9 @@ class Warehouse:
         The warehouse never deletes them. Whoever runs it can, while no job is reading or writing.
         """
         written = self.files.matches(f"{self.root}/*/*/data-*")
-        used = {path for _, _, version in self._stored_tables() for path in version.paths()}
+        used = {path for version in self.star_versions().values() for path in version.paths()}
+        for layer, table, version in self._stored_tables():
+            used |= {*version.paths(), self.table(layer, table).index_folder(version.progress)}
         shared = {posixpath.dirname(path) for path in used}
         pieces = [
             piece
@@ -203,6 +218,25 @@ class Warehouse:
         ]
         return [piece for piece in pieces if piece not in used]
 
+    def _register_star(self, tables: Collection[str]) -> None:
+        with _star_lock:
+            for table, version in self.star_versions().items():
+                if version.number and table in tables:
+                    self._point("gold", table, version)
+
+    def _point(self, layer: str, table: str, version: Version) -> None:
+        name, paths = self.name(layer, table), version.paths()
+        if not paths:
+            paths = [f"{self.root}/{layer}/{table}/empty"]
+            self.files.make_folder(paths[0])
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(_pattern_of(paths))}")
+        else:
+            # Without this option, Spark would take folder names for partition columns.
+            options = "OPTIONS (recursiveFileLookup true)"
+            columns = version.schema.toNullable().toDDL()
+            self.declare(layer, table, columns, options, _pattern_of(paths))
+
     def _stored_tables(self) -> Iterator[tuple[str, str, Version]]:
         for path in self.files.matches(f"{self.root}/*/*/_versions"):
             *_, layer, table, _ = path.split("/")
@@ -213,6 +247,14 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
 
 
+def _pattern_of(paths: Sequence[str]) -> str:
+    """A catalog table has one location, but that may be a pattern which lists several folders."""
+    if len(paths) == 1:
+        return paths[0]
+    parent = posixpath.commonprefix(paths).rpartition("/")[0]
+    return parent + "/{" + ",".join(path[len(parent) + 1 :] for path in paths) + "}"
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -21,8 +21,7 @@ def start_ingest(
 ) -> list[StreamingQuery]:
     """Append each file under ``source`` to its bronze table exactly once, in one job per table.
 
-    Bad lines go to the rejects table, and no number of them stops a job. A catalog name cannot
-    follow a growing table, so for SQL call ``register_all`` when the rows are needed.
+    Bad lines go to the rejects table, and no number of them stops a job.
     """
     rejects, headers = bronze.rejects_table(warehouse), bronze.headers_table(warehouse)
     rejects.create(bronze.REJECTS)
@@ -36,8 +35,7 @@ def start_ingest(
                 target.commit(staged[outcome], replacing=(), progress={job: batch_id})
 
     def start(table: str) -> StreamingQuery:
-        warehouse.table("bronze", table).create(schemas.BRONZE[table])
-        warehouse.unregister("bronze", table)
+        warehouse.create_table("bronze", table)
         lines = stream_lines(warehouse.spark, source, table, files_per_batch)
         return start_job(lines, warehouse, f"ingest_{table}", partial(append, table), every)
 

@@ -11,7 +11,7 @@ from starloom import schemas
 from starloom.session import in_parallel
 from starloom.sources import extracts
 from starloom.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
-from starloom.sources.tables import literal_frame
+from starloom.sources.tables import Staged, Table, literal_frame
 from starloom.sources.warehouse import Warehouse
 from tests.support import bag, plan_of, settings, write_files
 
@@ -51,8 +51,7 @@ def test_compacting_keeps_rows_partitions_and_progress(spark, warehouse):
     for batch in range(2):
         divided.append(spark.range(batch + 1), {"job": batch})
         whole.append(spark.range(2))
-    warehouse.register_all()
-    assert spark.table(f"{warehouse.prefix}ops_whole").count() == 4
+    assert warehouse.read("ops", "whole").count() == 4
 
     warehouse.compact()
     assert warehouse.read("ops", "whole").count() == 4
@@ -60,6 +59,29 @@ def test_compacting_keeps_rows_partitions_and_progress(spark, warehouse):
     assert len(divided.version().paths()) == 2 and divided.version().progress == {"job": 1}
 
 
+def test_a_catalog_name_follows_its_table_through_any_number_of_folders(spark, warehouse):
+    table = warehouse.table("live", "numbers", F.expr("id div 10"))
+    for change in (
+        lambda: table.replace(spark.range(5)),
+        lambda: table.append(spark.range(3, 35)),
+        lambda: table.replace(spark.range(41, 42), ["0", "2"]),
+        lambda: table.replace(spark.range(0)),
+        lambda: table.append(spark.range(15)),
+    ):
+        change()
+        assert bag(warehouse.read("live", "numbers")) == bag(table.read())
+    reopened = Warehouse(spark, warehouse.root, f"again_{warehouse.prefix}")
+    reopened.register_all()
+    assert bag(reopened.read("live", "numbers")) == bag(spark.range(15))
+
+
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for number in range(1, 40):
+        table.commit(Staged(schemas.RECEIPT))
+        assert table.version().number == number
+
+
 def test_reading_a_missing_table_says_so(warehouse):
     with pytest.raises(FileNotFoundError, match="No table"):
         warehouse.table("ops", "nothing").read()

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from starloom import schemas
 from starloom.incremental.customers import CurrentCustomers, CustomerHistory
 from starloom.incremental.keys import CustomerKeys, KeyedSales
 from starloom.incremental.orders import MonthlyRevenue, OrderLines
 from starloom.incremental.products import ProductHistory
+from starloom.plans.audit import Run
+from starloom.plans.loads import publish_gold
 from starloom.schemas import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Layer, Warehouse
 
 
 class LiveTables:
@@ -48,3 +51,15 @@ class LiveTables:
             self.monthly_revenue.refresh()
         else:
             raise ValueError(f"There is no feed {feed!r}")
+
+    def clean_layer(self) -> Layer:
+        """Silver with the merged customers, products and sales in place of the loaded ones."""
+        others = self.customers.overlay(self._warehouse.silver)
+        merged = {schemas.PRODUCTS: self.products, schemas.SALES: self.order_lines}
+        return Layer(
+            lambda name: merged[name].read().drop("update_id") if name in merged else others[name]
+        )
+
+    def publish(self) -> Run:
+        """Publish the star from the merged rows, so that reports see the updates."""
+        return publish_gold(self._warehouse, clean=self.clean_layer())

@@ -1,6 +1,7 @@
 """Merges give the same tables however the updates are batched, repeated or interrupted."""
 
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
@@ -14,8 +15,9 @@ from starloom.plans.loads import load_silver
 from starloom.plans.silver import clean_sales
 from starloom.schemas import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED
 from starloom.sources.tables import literal_frame
+from starloom.sources.warehouse import Warehouse
 from tests.awkward import ID_STEP
-from tests.support import assert_equals_sql, bag, in_batches, stop_at_commit
+from tests.support import assert_equals_sql, bag, in_batches, plan_of, stop_at_commit
 
 MERGES = {
     "upsert_customers": (CurrentCustomers, lambda data: data.silver.customers, CUSTOMER_FEED),
@@ -25,6 +27,10 @@ MERGES = {
 }
 
 
+def line(order, day):
+    return order, "P1", 1, day, day, day, 10, 1, 10
+
+
 @pytest.mark.parametrize("name", MERGES)
 def test_batches_in_any_order_with_a_stop_and_a_repeat(warehouse, awkward, name):
     kind, loaded, feed = MERGES[name]
@@ -32,24 +38,53 @@ def test_batches_in_any_order_with_a_stop_and_a_repeat(warehouse, awkward, name)
     stored.store(loaded(awkward))
     stored.merge(first)
 
-    before = bag(stored.read())
-    with stop_at_commit(stored.table.path.rpartition("/")[2]):
+    before, table_name = bag(stored.read()), stored.table.path.rpartition("/")[2]
+    with stop_at_commit(table_name):
         stored.merge(second)
     assert bag(stored.read()) == before
 
     for updates in (second, first):
+        merged = stored.table.version().number
         stored.merge(updates)
         assert_equals_sql(stored.read().toArrow(), name, awkward.folder)
+        assert bag(warehouse.read("live", table_name)) == bag(stored.table.read())
+    assert stored.table.changed_partitions(merged) == []
 
 
-def test_an_update_rewrites_only_its_range_of_customers(warehouse, awkward):
+def test_an_update_reads_and_rewrites_only_its_range_of_customers(warehouse, awkward):
     customers = CurrentCustomers(warehouse)
     customers.store(awkward.silver.customers)
-    customers.merge(awkward.feed(CUSTOMER_FEED).where(f"cst_id = {2**32 + ID_STEP}"))
-    assert len(customers.table.changed_partitions(1)) == 1 < len(customers.table.version().folders)
+    with mock.patch.object(customers.table, "read", wraps=customers.table.read) as read:
+        customers.merge(awkward.feed(CUSTOMER_FEED).where(f"cst_id = {2**32 + ID_STEP}"))
+    changed = customers.table.changed_partitions(1)
+    read.assert_called_once_with(changed)
+    assert len(changed) == 1 < len(customers.table.version().folders)
     assert customers.read().count() == awkward.silver.customers.count()
 
 
+def test_an_order_merge_costs_what_changed(spark, warehouse, at_scale):
+    def receive(number, order, day):
+        sent = [(number, datetime(2024, 10, number), *line(order, day))]
+        return literal_frame(spark, sent, schemas.FEEDS[SALES_FEED])
+
+    loaded = [line(f"SO{month}", 20240005 + 100 * month) for month in range(1, 7)]
+    raw = literal_frame(spark, loaded, schemas.BRONZE[schemas.SALES])
+    OrderLines(warehouse).store(clean_sales(raw))
+    lines = OrderLines(Warehouse(spark, warehouse.root, f"again_{warehouse.prefix}"))
+    lookup_plan = plan_of(lines.index.entries_of(receive(1, "SO2", 20240206)))
+    assert "Bucketed: true" in lookup_plan and lookup_plan.count("Exchange") == 1
+
+    files = set(lines.table.read().inputFiles())
+    with mock.patch.object(lines.table, "read", wraps=lines.table.read) as read:
+        lines.merge(receive(1, "SO7", 20240306))
+        assert files < set(warehouse.table("live", "order_lines").read().inputFiles())
+        lines.merge(receive(2, "so7", 20240506))
+    assert [call.args for call in read.call_args_list] == [([],), (["2024-03"],)]
+    months = lines.read().selectExpr("month(sls_order_dt)")
+    assert bag(months) == bag(zip([1, 2, 3, 4, 5, 5, 6]))
+    assert not any("keys" in folder for folder in warehouse.unused_folders())
+
+
 def test_keys_given_day_by_day_equal_keys_given_at_once(warehouse, awkward):
     keys, feed = CustomerKeys(warehouse), awkward.feed(CUSTOMER_FEED)
     keys.store(awkward.bronze.customers)
@@ -73,9 +108,6 @@ def test_late_keys_leave_settled_sales_untouched(warehouse, awkward):
 
 
 def test_a_moved_order_rewrites_only_its_two_months(spark, warehouse):
-    def line(order, day):
-        return order, "P1", 1, day, day, day, 10, 1, 10
-
     lines = OrderLines(warehouse)
     summary = MonthlyRevenue(warehouse, lines)
     loaded = [line("SO1", 20240105), line("SO2", 20240205), line("SO3", 20240305)]

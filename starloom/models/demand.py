@@ -2,46 +2,43 @@
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.text import match_key
-from starloom.models.linear import linear_score
 from starloom.plans.gold import Star
-from starloom.sources.scratch import materialize_measured
+from starloom.sources.scratch import materialize
 
 WEEKS_PER_YEAR = 365.25 / 7
 BASELINE_WEEKS = 13
 # The baseline's share in the forecast. Combining two forecasts hedges the errors of each.
-BASELINE_SHARE = 1 / 3
-# A week's say in the shape halves with every year of age, and in a level every half year.
-SHAPE_HALF_LIFE, LEVEL_HALF_LIFE = 52, 26
-# A week counts as at most this many times the category's 90th percentile, to tame freak lines.
-FREAK_FACTOR = 2
-# However steep the trend, a week is never expected below this share of a usual one.
-LEAST_SHAPE = 0.05
+BASELINE_SHARE = 0.5
+# A week's say halves with every year of age.
+HALF_LIFE_WEEKS = 52
+# Trend and season are drawn towards none, as if by this many more weeks without either.
+PRIOR_WEEKS = 4
+# Beyond this many Poisson deviations plus this share of the expected units, an error counts by
+# its size and no longer by its square.
+USUAL_DEVIATIONS, USUAL_SHARE = 6, 0.5
+STEPS = 4
 
 
 def forecast_demand(star: Star, cutoff: date, weeks: int = 13) -> DataFrame:
     """Forecast units per category for the ``weeks`` from ``cutoff``, from earlier sales only.
 
-    All categories share one regression on trend and time of year, so small ones borrow the
-    seasons from large ones. Each category then scales that shape by its own recent level. The
-    result also shows what was sold, and the mean of the last 13 weeks as a baseline.
+    One Poisson regression gives each category a level and all of them a common trend and season,
+    so small categories borrow those from large ones. A ridge penalty keeps it sound on a history
+    of any length, and Huber's loss limits the pull of freak weeks without altering any. The result
+    also shows what was sold, and the mean of the last 13 weeks as a baseline.
     """
-    series, history = materialize_measured(_weekly_units(star, cutoff, weeks), start=F.min("week"))
-    # Less than a year cannot tell trend from season.
-    has_seasons = (history["start"] or 0) <= -WEEKS_PER_YEAR
-    shaped = series.withColumn("shape", _fit_shape(series) if has_seasons else F.lit(1.0))
-
-    level = _recent_mean("tamed", LEVEL_HALF_LIFE) / _recent_mean("shape", LEVEL_HALF_LIFE)
+    series = materialize(_weekly_units(star, cutoff, weeks))
     last_quarter = F.when(F.col("week").between(-BASELINE_WEEKS, -1), F.col("units"))
-    baseline = F.sum(last_quarter).over(Window.partitionBy("category_name")) / BASELINE_WEEKS
-    forecast = (1 - BASELINE_SHARE) * level * F.col("shape") + BASELINE_SHARE * baseline
+    baseline = F.sum(last_quarter).over(_category()) / BASELINE_WEEKS
+    forecast = (1 - BASELINE_SHARE) * F.col("expected") + BASELINE_SHARE * baseline
     return (
-        shaped.withColumns({"baseline_units": baseline, "forecast_units": forecast})
+        _with_expected(series)
+        .withColumns({"baseline_units": baseline, "forecast_units": forecast})
         .where("week >= 0")
         .select(
             "category_name",
@@ -56,9 +53,10 @@ def forecast_demand(star: Star, cutoff: date, weeks: int = 13) -> DataFrame:
 def _weekly_units(star: Star, cutoff: date, weeks: int) -> DataFrame:
     """Units of every week from a category's first sale to the end of the forecast, gaps as 0.
 
-    Week 0 starts at the cutoff. The calendar bounds a category's rows.
+    Week 0 starts at the cutoff. The calendar bounds a category's rows. An earlier week's ``say``
+    falls with its age and grows with the number of categories that sold in it, so the empty
+    years between a misdated line and the real start of business have none.
     """
-    category = Window.partitionBy("category_name")
     week = F.floor(F.datediff("order_date", F.lit(cutoff)) / 7).cast("int")
     sold = (
         star.sales("category_name", "product_number", "order_date", "quantity")
@@ -67,39 +65,62 @@ def _weekly_units(star: Star, cutoff: date, weeks: int) -> DataFrame:
         .agg(F.sum("quantity").alias("units"))
         .where(F.col("sold_in") < weeks)
     )
-    busy_week = F.percentile(F.expr("if(sold_in < 0, units, NULL)"), 0.9).over(category)
-    next_sale = F.lead("sold_in", default=weeks).over(category.orderBy("sold_in"))
+    next_sale = F.lead("sold_in", default=weeks).over(_category().orderBy("sold_in"))
+    selling = F.count_if(F.col("units") > 0).over(Window.partitionBy("week"))
+    recency = F.expr(f"pow(2, greatest(week / {HALF_LIFE_WEEKS}, -100))")
     return (
-        sold.withColumns({"ceiling": busy_week * FREAK_FACTOR, "next_sale": next_sale})
-        .where("ceiling IS NOT NULL")
+        sold.withColumns({"first": F.min("sold_in").over(_category()), "next_sale": next_sale})
+        .where("first < 0")
         .withColumn("week", F.expr("explode(sequence(sold_in, next_sale - 1))"))
         .withColumn("units", F.expr("if(week = sold_in, units, 0)"))
-        .selectExpr("category_name", "week", "units", "least(units, ceiling) AS tamed")
+        .withColumn("selling", F.when(F.col("week") < 0, selling))
+        .withColumn("say", recency * F.col("selling") / F.max("selling").over(_category()))
+        .select("category_name", "week", "units", "say")
     )
 
 
-def _fit_shape(series: DataFrame) -> Column:
-    """Learn a week's demand relative to its category's usual, as an expression over ``week``."""
+def _with_expected(series: DataFrame) -> DataFrame:
+    """Add each week's ``expected`` units, by reweighted Newton steps from its category's median."""
     years = F.col("week") / WEEKS_PER_YEAR
-    features = [years, F.sin(2 * F.pi() * years), F.cos(2 * F.pi() * years)]
-    examples = (
-        series.where("week < 0")
-        .withColumn("usual", _recent_mean("tamed", SHAPE_HALF_LIFE))
-        .select(
-            array_to_vector(F.array(*features)).alias("features"),
-            F.expr("tamed / usual AS label"),
-            (_recency(SHAPE_HALF_LIFE) * F.col("usual")).alias("weight"),
-        )
-    )
-    model = LinearRegression(solver="normal", weightCol="weight", regParam=1e-4).fit(examples)
-    return F.greatest(linear_score(model, features), F.lit(LEAST_SHAPE))
-
-
-def _recency(half_life: int) -> Column:
-    """A past week's weight, kept above zero even for dates that are centuries off."""
-    return F.expr(f"if(week < 0, pow(2, greatest(week / {half_life}, -100)), NULL)")
-
-
-def _recent_mean(column: str, half_life: int) -> Column:
-    weight, category = _recency(half_life), Window.partitionBy("category_name")
-    return F.sum(weight * F.col(column)).over(category) / F.sum(weight).over(category)
+    # The trend fades out over the years, so that no date can take it to an extreme.
+    features = [10 * F.tanh(years / 10), F.sin(2 * F.pi() * years), F.cos(2 * F.pi() * years)]
+    usual_error = USUAL_DEVIATIONS * F.sqrt(F.col("expected") + 1) + USUAL_SHARE * F.col("expected")
+    weight = F.col("say") * usual_error / F.greatest(F.expr("abs(units - expected)"), usual_error)
+
+    def refitted(rows: DataFrame, coefficients: np.ndarray) -> DataFrame:
+        shape = F.exp(sum(float(each) * feature for each, feature in zip(coefficients, features)))
+        level = _weighted_sum(F.col("units")) / _weighted_sum(shape)
+        rows = rows.withColumn("weight", weight).withColumn("level", level)
+        return rows.withColumn("expected", F.col("level") * shape)
+
+    median = F.median(F.expr("if(say > 0, units, NULL)")).over(_category())
+    fitted, coefficients = series.withColumn("expected", median), np.zeros(len(features))
+    for _ in range(STEPS):
+        fitted = refitted(fitted, coefficients)
+        coefficients = coefficients + _newton_step(fitted, features, coefficients)
+    return refitted(fitted, coefficients)
+
+
+def _newton_step(fitted: DataFrame, features: list[Column], coefficients: np.ndarray) -> np.ndarray:
+    """How the shared coefficients should move, given that each level will follow them."""
+    expected, weight, places = F.col("expected"), F.col("weight"), range(len(features))
+    centred = [x - _weighted_sum(expected * x) / _weighted_sum(expected) for x in features]
+    rows = fitted.where("week < 0").withColumn("x", F.array(*centred))
+    x = [F.col("x")[place] for place in places]
+    weekly_total, slope, curvature = rows.agg(
+        F.expr("sum(level) FILTER (WHERE week = -1)"),
+        F.array(*[F.sum(weight * (F.col("units") - expected) * one) for one in x]),
+        F.array(*[F.array(*[F.sum(weight * expected * one * other) for other in x]) for one in x]),
+    ).first()
+    if not weekly_total:
+        return np.zeros(len(features))
+    penalty = PRIOR_WEEKS * weekly_total
+    return np.linalg.solve(curvature + penalty * np.eye(len(x)), slope - penalty * coefficients)
+
+
+def _weighted_sum(value: Column) -> Column:
+    return F.sum(F.col("weight") * value).over(_category())
+
+
+def _category() -> WindowSpec:
+    return Window.partitionBy("category_name")

@@ -3,14 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def linear_score(
-    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
-) -> Column:
+def linear_score(model: LogisticRegressionModel, features: Sequence[Column]) -> Column:
     """The model's weighted sum as a native expression, so that tasks need no copy of the model."""
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))

@@ -12,7 +12,7 @@ from starloom.models.segments import segment_customers
 from starloom.plans.snapshot import Snapshot
 from starloom.reports.customers import recency_frequency_spend
 
-# Predictions learn from sales before this Monday, which leaves a quarter to test them on.
+# By default, predictions learn from sales before this Monday, which leaves a quarter to test on.
 CUTOFF = date(2024, 7, 1)
 
 
@@ -22,19 +22,19 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_customers(recency_frequency_spend(snapshot.silver, snapshot.as_of.date()))
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each customer's chance of buying in the quarter after the cutoff, and whether they did."""
-    return repeat_purchases(Snapshot(spark, data_dir).silver, CUTOFF)
+    return repeat_purchases(Snapshot(spark, data_dir).silver, cutoff)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Forecast and actual weekly units per category for the quarter after the cutoff."""
-    return forecast_demand(Snapshot(spark, data_dir).star, CUTOFF)
+    return forecast_demand(Snapshot(spark, data_dir).star, cutoff)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Ten current products for each customer that they had not bought before the cutoff."""
-    return recommend_products(Snapshot(spark, data_dir).silver, CUTOFF)
+    return recommend_products(Snapshot(spark, data_dir).silver, cutoff)
 
 
 def suggest_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:

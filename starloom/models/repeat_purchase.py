@@ -1,5 +1,7 @@
 """How likely is each customer to order again soon?"""
 
+import math
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.models.linear import linear_score
 from starloom.reports.customers import purchase_days
-from starloom.sources.scratch import materialize_measured
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Layer
 
 # What the model sees of a history, as logarithms.
@@ -27,29 +29,32 @@ MEASURES = (
 def repeat_purchases(silver: Layer, cutoff: date, horizon_days: int = 92) -> DataFrame:
     """Each earlier buyer's ``probability`` of ordering within ``horizon_days`` from ``cutoff``.
 
-    A logistic regression learns from the last period of that length before the cutoff: from what
-    was known when it began, who went on to order in it? It then scores what is known at the
-    cutoff. Later sales only fill ``bought``, against which the estimate can be tested.
+    A logistic regression learns from a rehearsal period that ends at the cutoff: from what was
+    known when it began, who went on to order in it? It then scores what is known at the cutoff.
+    The rehearsal is as long as the horizon, but never takes more than the later half of the
+    purchases, and the odds are scaled from its length to the horizon's. So a history of any length
+    is learned from. Later sales only fill ``bought``, against which the estimate can be tested.
     """
-    rehearsal = cutoff - timedelta(days=horizon_days)
+    days = materialize(purchase_days(silver))
+    rehearsal_days = min(horizon_days, _median_age(days, cutoff))
+    rehearsal = cutoff - timedelta(days=rehearsal_days)
     is_training = F.col("as_of") == rehearsal
-    customers, training = materialize_measured(
-        _histories(purchase_days(silver), [rehearsal, cutoff], horizon_days),
-        examples=F.count_if(is_training),
-        buyers=F.count_if(is_training & F.col("bought")),
-    )
-    if 0 < training["buyers"] < training["examples"]:
-        probability = _fit_probability(customers.where(is_training))
-    else:
-        # With one outcome or none to learn from, all that is known is a smoothed share.
-        probability = F.lit((training["buyers"] + 1) / (training["examples"] + 2))
-    scored = customers.where(~is_training).withColumn("probability", probability)
+    customers = materialize(_histories(days, {rehearsal: rehearsal_days, cutoff: horizon_days}))
+    log_odds = _fit_log_odds(customers.where(is_training)) + math.log(horizon_days / rehearsal_days)
+    scored = customers.where(~is_training).withColumn("probability", 1 / (1 + F.exp(-log_odds)))
     return scored.select("customer_id", "recency_days", "bought", "probability")
 
 
-def _histories(days: DataFrame, moments: list[date], horizon_days: int) -> DataFrame:
-    """Each customer as seen from each moment, and whether an order followed within the horizon."""
-    seen = days.withColumn("as_of", F.explode(F.lit(moments)))
+def _median_age(days: DataFrame, cutoff: date) -> int:
+    """How many days before the cutoff the middle purchase lies. The calendar bounds the state."""
+    ages = days.select(F.datediff(F.lit(cutoff), "day").alias("age")).where("age > 0")
+    return int(ages.agg(F.median("age")).first()[0] or 1)
+
+
+def _histories(days: DataFrame, horizons: Mapping[date, int]) -> DataFrame:
+    """Each customer as seen from each moment, and whether an order followed within its horizon."""
+    moments = F.map_from_arrays(F.lit(list(horizons)), F.lit(list(horizons.values())))
+    seen = days.select("*", F.explode(moments).alias("as_of", "horizon"))
     return (
         seen.withColumn("ago", F.datediff("as_of", "day"))
         .groupBy("customer_id", "as_of")
@@ -59,15 +64,19 @@ def _histories(days: DataFrame, moments: list[date], horizon_days: int) -> DataF
             F.expr("count_if(ago > 0) AS order_days"),
             F.expr("count_if(ago > 0 AND ago <= 365) AS order_days_in_year"),
             F.expr("count_if(ago > 0 AND ago <= 92) AS order_days_in_quarter"),
-            F.expr(f"bool_or(ago <= 0 AND ago > -{horizon_days}) AS bought"),
+            F.expr("bool_or(ago <= 0 AND ago > -horizon) AS bought"),
         )
         .where("order_days > 0")
     )
 
 
-def _fit_probability(examples: DataFrame) -> Column:
-    """Fit the regression and return it as a native expression over a customer's history."""
+def _fit_log_odds(examples: DataFrame) -> Column:
+    """Fit the regression and return it as a native expression over a customer's history.
+
+    Two imagined customers without a history, one of each outcome, keep any sample learnable.
+    """
     features = [F.log1p(F.expr(measure)) for measure in MEASURES]
-    training = examples.select(array_to_vector(F.array(*features)), F.expr("double(bought)"))
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training.toDF("features", "label"))
-    return 1 / (1 + F.exp(-linear_score(model, features)))
+    imagined = examples.sparkSession.range(2).select(F.lit([0.0] * len(features)), "id")
+    rows = examples.select(F.array(*features), F.expr("double(bought)")).union(imagined)
+    training = rows.toDF("features", "label").withColumn("features", array_to_vector("features"))
+    return linear_score(LogisticRegression(regParam=0.01, tol=1e-4).fit(training), features)

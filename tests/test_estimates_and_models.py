@@ -1,5 +1,6 @@
 """Estimates against exact figures, and models against sales that they have not seen."""
 
+import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import islice
@@ -12,11 +13,13 @@ from starloom import schemas
 from starloom.models import queries as models
 from starloom.models.categories import predict_categories
 from starloom.models.demand import forecast_demand
-from starloom.models.recommendations import recommend_products
+from starloom.models.recommendations import PRIOR_PURCHASES, best_new_products, recommend_products
 from starloom.models.repeat_purchase import repeat_purchases
+from starloom.operators.graph import communities
 from starloom.plans.gold import DerivedStar
 from starloom.plans.snapshot import Snapshot
 from starloom.reports import queries as reports
+from starloom.sources.tables import literal_frame
 from starloom.sources.warehouse import Layer
 from starloom.sql_equivalents import sql_for
 from tests.support import bag, duck_with, write_snapshot
@@ -89,6 +92,73 @@ def test_segments_are_tight_and_customers_are_in_the_nearest(spark, medium_dir):
     assert means[:, 2].argmax() == 0
 
 
+def area_under_curve(score, bought):
+    others = np.sort(score[bought == 0])
+    beaten = [np.searchsorted(others, score[bought == 1], side) for side in ("left", "right")]
+    return np.mean(beaten) / len(others)
+
+
+def three_months(silver, stray_day=None):
+    """Only the sales from three months before the cutoff on, and perhaps one misdated order."""
+    sales = silver.sales.where("sls_order_dt >= '2024-04-01'")
+    if stray_day:
+        order = sales.where("sls_order_dt = '2024-04-01'").orderBy(sales.columns).limit(2)
+        sales = sales.union(order.withColumn("sls_order_dt", F.lit(stray_day)))
+    return Layer(lambda table: sales if table == schemas.SALES else silver[table])
+
+
+@pytest.mark.parametrize("stray_day", [None, date(2022, 1, 1)])
+def test_repeat_purchases_are_learned_from_three_months(spark, medium_dir, stray_day):
+    silver = three_months(Snapshot(spark, medium_dir).silver, stray_day)
+    _, recency, bought, probability = np.array(repeat_purchases(silver, models.CUTOFF).collect()).T
+    assert area_under_curve(probability, bought) > area_under_curve(-recency, bought) - 0.02
+    assert abs(probability.mean() - bought.mean()) < 0.15
+
+
+def test_demand_from_three_months_is_sound_and_ignores_a_misdated_line(spark, medium_dir):
+    def totals(stray_day):
+        star = DerivedStar(three_months(Snapshot(spark, medium_dir).silver, stray_day))
+        errors = [f"sum(abs({kind}_units - actual_units))" for kind in ("forecast", "baseline")]
+        forecast = forecast_demand(star, models.CUTOFF)
+        return forecast.selectExpr("sum(forecast_units)", *errors).first()
+
+    total, error, baseline_error = totals(None)
+    assert error <= 1.1 * baseline_error
+    assert totals(date(2022, 1, 1))[0] == pytest.approx(total, rel=0.005)
+
+
+def test_recommendations_equal_scoring_the_whole_catalogue(spark, request):
+    draw = random.Random(0)
+    histories = [draw.sample(range(5003), 5000)]
+    for customer in range(1, 121):
+        taste = range(customer % 3 * 20, customer % 3 * 20 + 20)
+        histories.append([*draw.sample(taste, 9), draw.randrange(4990, 5003)])
+    purchases = [(customer, p) for customer, owned in enumerate(histories) for p in owned]
+    bought = literal_frame(spark, purchases, "customer_id int, product_number int")
+    members = communities(bought, sweeps=2)
+    community_of = dict(members.collect())
+    tastes = {(community, customer % 3) for customer, community in community_of.items() if customer}
+    assert len(tastes) == len(dict(tastes)) < 30
+
+    buyers = Counter(product for _, product in purchases)
+    nearby = Counter((community_of[customer], product) for customer, product in purchases)
+    sizes = Counter(community_of[customer] for customer, _ in purchases)
+
+    def score(community, product):
+        prior = PRIOR_PURCHASES * (buyers[product] / len(purchases))
+        return (nearby[community, product] + prior) / (sizes[community] + PRIOR_PURCHASES)
+
+    expected = []
+    for customer, owned in enumerate(histories):
+        ranked = sorted((-score(community_of[customer], p), p) for p in buyers.keys() - set(owned))
+        expected += [(customer, place, p, -s) for place, (s, p) in enumerate(ranked[:10], 1)]
+    assert bag(best_new_products(bought, members, 10)) == bag(expected)
+
+    request.getfixturevalue("at_scale")
+    scattered = bought.repartition(7)
+    assert bag(best_new_products(scattered, communities(scattered, 2), 10)) == bag(expected)
+
+
 def test_repeat_purchases_rank_better_than_recency_alone(spark, medium_dir):
     ask = asker(medium_dir, models.repeat_purchase_model(spark, medium_dir), "known_buyer_sales")
     assert ask("SELECT * EXCLUDE (probability) FROM result ORDER BY 1") == ask("""
@@ -96,14 +166,8 @@ def test_repeat_purchases_rank_better_than_recency_alone(spark, medium_dir):
         FROM (SELECT *, DATE '2024-07-01' - sls_order_dt AS ago FROM known_buyer_sales)
         GROUP BY 1 HAVING max(ago) > 0 ORDER BY 1""")
     recency, bought, probability = np.array(ask("SELECT * EXCLUDE (customer_id) FROM result")).T
-
-    def area_under_curve(score):
-        others = np.sort(score[bought == 0])
-        beaten = [np.searchsorted(others, score[bought == 1], side) for side in ("left", "right")]
-        return np.mean(beaten) / len(others)
-
     assert 0 <= probability.min() and probability.max() <= 1
-    assert area_under_curve(probability) > area_under_curve(-recency)
+    assert area_under_curve(probability, bought) > area_under_curve(-recency, bought)
     assert abs(probability.mean() - bought.mean()) < 0.05
 
 

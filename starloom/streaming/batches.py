@@ -70,12 +70,21 @@ def is_applied(table: Table, job: str, batch_id: int) -> bool:
 def unseen(batch: DataFrame, table: Table) -> DataFrame:
     """The rows of a batch whose ``update_id`` is not in ``table`` yet, each once.
 
-    Only stored ids within the batch's own range are compared. Ids rise with time, so Parquet
-    statistics skip most of the table, yet a copy is recognised however late it comes.
+    Only stored ids within the ranges that the batch holds are compared. Ids rise with time, so
+    Parquet statistics skip most of the table, yet a copy is recognised however late it comes.
     """
     rows = batch.distinct()
     if not table.version().folders:
         return rows
-    lowest, highest = batch.selectExpr("min(update_id)", "max(update_id)").first()
-    nearby = table.read().where(F.col("update_id").between(lowest, highest))
-    return rows.join(nearby, "update_id", "anti").select(*batch.columns)
+    nearby = F.lit(False)
+    for lowest, highest in id_ranges(batch):
+        nearby |= F.col("update_id").between(lowest, highest)
+    return rows.join(table.read().where(nearby), "update_id", "anti").select(*batch.columns)
+
+
+def id_ranges(batch: DataFrame) -> list[tuple[int, int]]:
+    """Ranges that cover a batch's ids: one for each doubling of the distance from the newest."""
+    (newest,) = batch.selectExpr("double(max(update_id))").first()
+    age = F.floor(F.log2(F.lit(newest) - F.col("update_id") + 1))
+    ranges = batch.groupBy(age).agg(F.min("update_id"), F.max("update_id")).collect()
+    return sorted((lowest, highest) for _, lowest, highest in ranges)

@@ -1,9 +1,6 @@
 """Jobs over the stream of sales lines."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,8 +8,9 @@ from pyspark.sql.types import StructType
 from starloom import schemas
 from starloom.incremental.orders import DailyRevenue, OrderLines
 from starloom.operators.profiling import null_cells
-from starloom.plans.gold import attach_dimensions
+from starloom.plans.gold import PublishedStar, attach_dimensions
 from starloom.plans.silver import SALES_DATES, clean_sales
+from starloom.session import in_own_session
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import LAYER, start_job, unseen
 
@@ -21,7 +19,7 @@ STREAMED_FACT = StructType([schemas.RECEIPT["update_id"], *schemas.GOLD["fact_sa
 QUALITY_WINDOW, QUALITY_SLIDE = "24 hours", "6 hours"
 LATE_AFTER_DAYS = 7
 # The window counts are a few rows a day, summed up before the shuffle, so few state stores do.
-_WINDOW_STATE_STORES = 4
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
 
 
 def start_clean_sales(
@@ -47,10 +45,9 @@ def start_fact_sales(
     """
     table = warehouse.table(LAYER, "fact_sales")
     table.create(STREAMED_FACT)
-    customers, products = (
-        warehouse.table("gold", "dim_customers").read().select("customer_key", "customer_id"),
-        warehouse.table("gold", "dim_product").read().select("product_key", "product_number"),
-    )
+    star = PublishedStar(warehouse)
+    customers = star.customers.select("customer_key", "customer_id")
+    products = star.products.select("product_key", "product_number")
 
     def append(batch: DataFrame, _batch_id: int) -> None:
         facts = attach_dimensions(unseen(batch, table), customers, products)
@@ -104,17 +101,5 @@ def start_quality_windows(
     def store(windows: DataFrame, _batch_id: int) -> None:
         table.replace(windows)
 
-    with _shuffle_partitions(updates.sparkSession, _WINDOW_STATE_STORES):
-        return start_job(counts, warehouse, "quality_windows", store, every, "complete")
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A streaming job takes its number of state stores from this setting when it first starts."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    counts = in_own_session(counts, _FEW_STATE_STORES)
+    return start_job(counts, warehouse, "quality_windows", store, every, "complete")

@@ -1,15 +1,17 @@
 """Streaming jobs lose and double nothing when they are stopped in the middle of a batch."""
 
 import os
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom import cli, schemas
-from starloom.schemas import CUSTOMER_FEED, SALES_FEED
+from starloom.incremental.products import ProductHistory
+from starloom.schemas import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED
 from starloom.sources.extracts import deliver_extracts, stage_extracts
 from starloom.streaming import ingest, sales
-from starloom.streaming.batches import LAYER, read_feed, run_to_end
+from starloom.streaming.batches import LAYER, id_ranges, read_feed, run_to_end
 from tests.support import assert_equals_sql, bag, in_batches, stop_at_commit
 
 # The job and its feeds, the table that it is stopped right after changing, and the expected rows.
@@ -20,6 +22,7 @@ STOPS = [
     ("quality_windows", [SALES_FEED], "quality_windows", "stream_quality_windows"),
     ("latest_customers", [CUSTOMER_FEED], "latest_customers", "stream_latest_customers"),
     ("latest_customers", [CUSTOMER_FEED], "latest_customers_counted", "stream_latest_customers"),
+    ("product_versions", [PRODUCT_FEED], "products", "stream_product_versions"),
     (
         "new_customer_matches",
         [SALES_FEED, CUSTOMER_FEED],
@@ -38,6 +41,8 @@ def test_a_batch_that_is_replayed_counts_once(
         warehouse.replace("gold", "dim_product", awkward.star.products)
     if job == "new_customer_matches":
         warehouse.table("silver", schemas.CUSTOMERS).replace(awkward.silver.customers)
+    if job == "product_versions":
+        warehouse.replace("bronze", schemas.PRODUCTS, awkward.bronze.products)
     deliveries = {feed: in_batches(awkward.feed(feed), 2) for feed in feeds}
 
     def deliver(number):
@@ -45,7 +50,7 @@ def test_a_batch_that_is_replayed_counts_once(
             batches[number].coalesce(1).write.parquet(f"{tmp_path}/inbox/{feed}/{number}")
 
     def catch_up():
-        cli.main(["stream", warehouse.root, job, f"{tmp_path}/inbox"])
+        cli.main(["stream", warehouse.root, job, f"{tmp_path}/inbox", "--prefix", warehouse.prefix])
 
     deliver(0)
     catch_up()
@@ -54,7 +59,8 @@ def test_a_batch_that_is_replayed_counts_once(
         catch_up()
     catch_up()
 
-    stored = warehouse.table(LAYER, job).read()
+    kept = ProductHistory(warehouse) if job == "product_versions" else warehouse.table(LAYER, job)
+    stored = kept.read()
     shown = stored.drop("received_at") if job == "new_customer_matches" else stored
     assert_equals_sql(shown.toArrow(), expected, awkward.folder)
 
@@ -65,6 +71,7 @@ def test_ingest_resumes_between_its_rejects_and_its_rows(spark, warehouse, awkwa
 
     def catch_up():
         run_to_end(ingest.start_ingest(warehouse, source, files_per_batch=2))
+        assert bag(warehouse.read("bronze", schemas.SALES)) == bag(warehouse.bronze.sales)
 
     deliver_extracts(spark, source, 0)
     catch_up()
@@ -74,10 +81,7 @@ def test_ingest_resumes_between_its_rejects_and_its_rows(spark, warehouse, awkwa
     catch_up()
     counts = ingest.counts_per_file(warehouse).toArrow()
     assert_equals_sql(counts, "stream_extract_ingest", awkward.folder)
-
-    warehouse.create()
-    by_name = spark.table(f"{warehouse.prefix}bronze_{schemas.SALES}")
-    assert bag(by_name) == bag(warehouse.bronze.sales)
+    assert len(warehouse.table("bronze", schemas.SALES).version().paths()) > 1
 
 
 def test_a_job_with_an_interval_keeps_running(spark, warehouse, awkward, tmp_path):
@@ -103,3 +107,17 @@ def test_a_file_with_an_old_date_is_still_read(spark, warehouse, awkward, tmp_pa
         run_to_end([sales.start_clean_sales(stream, warehouse)])
     stored = warehouse.table(LAYER, "clean_sales").read()
     assert_equals_sql(stored.toArrow(), "stream_silver_sales", awkward.folder)
+
+
+def test_the_window_job_changes_no_setting_of_the_session(spark, warehouse, awkward, tmp_path):
+    awkward.feed(SALES_FEED).write.parquet(f"{tmp_path}/inbox")
+    stream = read_feed(spark, f"{tmp_path}/inbox", SALES_FEED)
+    with mock.patch.object(spark.conf, "set", side_effect=AssertionError):
+        job = sales.start_quality_windows(stream, warehouse)
+    run_to_end([job])
+    assert job.lastProgress.stateOperators[0].numShufflePartitions == 4
+
+
+def test_one_very_late_copy_does_not_widen_the_compared_ids(spark):
+    batch = spark.range(10**9, 10**9 + 500).union(spark.range(7, 8)).toDF("update_id")
+    assert sum(highest - lowest + 1 for lowest, highest in id_ranges(batch)) == 501

@@ -1,12 +1,13 @@
 """Load, check and query a layered sales warehouse."""
 
 import argparse
+import functools
 import inspect
 import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from starloom.plans.audit import LoadError, read_audit
 from starloom.quality.suite import run_checks
 from starloom.registry import ready_made_queries
 from starloom.session import build_session
+from starloom.sources.extracts import Delivery
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import customers, ingest, products, sales
 from starloom.streaming.batches import read_feed, run_to_end
@@ -52,13 +54,13 @@ def _init(options: Namespace) -> None:
 def _load(options: Namespace) -> None:
     """Take extract files through bronze and silver to the published star."""
     loads.load_warehouse(
-        _warehouse(options), options.source, options.as_of, options.max_rejects, options.strict
+        _warehouse(options), _source(options), options.as_of, options.max_rejects, options.strict
     )
 
 
 def _bronze(options: Namespace) -> None:
     """Refresh the raw tables from extract files."""
-    bronze.load_bronze(_warehouse(options), options.source, options.max_rejects)
+    bronze.load_bronze(_warehouse(options), _source(options), options.max_rejects)
 
 
 def _silver(options: Namespace) -> None:
@@ -67,8 +69,11 @@ def _silver(options: Namespace) -> None:
 
 
 def _gold(options: Namespace) -> None:
-    """Publish the star from silver."""
-    loads.publish_gold(_warehouse(options))
+    """Publish the star from silver or from the live tables."""
+    if options.live:
+        LiveTables(_warehouse(options)).publish()
+    else:
+        loads.publish_gold(_warehouse(options))
 
 
 def _check(options: Namespace) -> int:
@@ -113,10 +118,13 @@ def _go_live(options: Namespace) -> None:
 
 
 def _merge(options: Namespace) -> None:
-    """Merge Parquet records of an update feed into the live tables."""
+    """Merge Parquet records of an update feed into the live tables, and publish the star."""
     warehouse = _warehouse(options)
     updates = warehouse.spark.read.schema(schemas.FEEDS[options.feed]).parquet(options.updates)
-    LiveTables(warehouse).apply(options.feed, updates)
+    live = LiveTables(warehouse)
+    live.apply(options.feed, updates)
+    if options.publish:
+        live.publish()
 
 
 def _stream(options: Namespace) -> None:
@@ -139,7 +147,12 @@ def _stream(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a ready-made query over a loaded warehouse or a folder of raw Parquet tables."""
-    _deliver(ready_made_queries()[options.name](_session(options), options.folder), options)
+    query = ready_made_queries()[options.name]
+    if options.cutoff:
+        if "cutoff" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} has no cutoff")
+        query = functools.partial(query, cutoff=options.cutoff)
+    _deliver(query(_session(options), options.folder), options)
 
 
 def _queries(_options: Namespace) -> None:
@@ -156,6 +169,10 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(_session(options), options.warehouse, options.prefix)
 
 
+def _source(options: Namespace) -> Delivery:
+    return Delivery(options.source, dict(options.file), options.ignore_other_files)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -176,6 +193,17 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("warehouse", help="root folder of the warehouse")
     stored.add_argument("--prefix", default="", help="put before the layers' database names")
     files.add_argument("source", help="folder of extract files")
+    files.add_argument(
+        "--file",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "PATH"),
+        help="a table's own file, folder or pattern, absolute or within the source folder",
+    )
+    files.add_argument(
+        "--ignore-other-files", action="store_true", help="allow files that no table claims"
+    )
     files.add_argument(
         "--max-rejects",
         type=_limit,
@@ -198,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     add("bronze", _bronze, stored, files)
     argument = add("silver", _silver, stored, cleaning)
     argument("--resume", action="store_true", help="keep the tables that are already up to date")
-    add("gold", _gold, stored)
+    add("gold", _gold, stored)("--live", action="store_true", help="include the merged updates")
     add("check", _check, stored)
     add("audit", _audit, stored, result)
     add("rejects", _rejects, stored, result)
@@ -209,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     argument = add("merge", _merge, stored)
     argument("feed", choices=schemas.FEEDS)
     argument("updates", help="Parquet file or folder of feed records")
+    argument("--no-publish", dest="publish", action="store_false", help="leave that to gold --live")
     argument = add("stream", _stream, stored)
     argument("job", choices=["ingest", *FEED_JOBS, "new_customer_matches"])
     argument("inbox")
@@ -217,5 +246,6 @@ def _parser() -> argparse.ArgumentParser:
     argument = add("query", _query, result)
     argument("name", choices=ready_made_queries(), metavar="NAME")
     argument("folder")
+    argument("--cutoff", type=date.fromisoformat, help="models learn from sales before this day")
     add("queries", _queries)
     return parser

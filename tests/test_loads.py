@@ -3,7 +3,10 @@
 from datetime import date, datetime
 from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from starloom import cli, schemas
 from starloom.inspection import storage
@@ -13,9 +16,11 @@ from starloom.plans.bronze import load_bronze, rejects_table
 from starloom.plans.gold import PublishedStar
 from starloom.plans.loads import load_silver, load_warehouse, publish_gold
 from starloom.quality import quarantine
+from starloom.reports.queries import revenue_by_country_category_year
 from starloom.sources.tables import literal_frame
+from starloom.sources.warehouse import Warehouse
 from starloom.sql_equivalents import sql_for
-from tests.support import bag, duck, write_files
+from tests.support import bag, duck, stop_at_commit, write_files, write_snapshot
 
 AS_OF = datetime(2025, 1, 1)
 
@@ -73,6 +78,29 @@ def test_a_mistyped_source_folder_empties_nothing(spark, warehouse, awkward, tmp
     assert warehouse.bronze.customers.count() == stored
 
 
+def test_files_that_no_table_claims_stop_the_load(warehouse, source, tmp_path, capsys):
+    def counts():
+        return [warehouse.read("bronze", table).count() for table in schemas.TABLES]
+
+    def load(*options):
+        return cli.main(["bronze", warehouse.root, renamed, "--prefix", warehouse.prefix, *options])
+
+    load_bronze(warehouse, source)
+    files = {"crm/items.csv": DELIVERY["crm_prd_info.csv"], "PLACES_1.csv": "header\nK,DE\nL,US"}
+    renamed = write_files(tmp_path / "re named", files | {"_SUCCESS": "", "crm/.hidden": "x"})
+    products = ("--file", schemas.PRODUCTS, "crm/items.csv")
+    assert load() == load(*products) == 1
+    assert "PLACES_1.csv is one of 1 files that no table claims" in capsys.readouterr().err
+    assert load("--file", schemas.SALES, "orders*.csv", "--ignore-other-files") == 1
+    assert "Nothing matches" in capsys.readouterr().err
+    assert counts() == [2, 2, 2, 1, 1, 1]
+
+    assert load(*products, "--file", schemas.LOCATIONS, f"{renamed}/PLACES_*.csv") == 0
+    assert counts() == [0, 2, 0, 0, 2, 0]
+    assert load(*products, "--ignore-other-files") == 0
+    assert counts() == [0, 2, 0, 0, 0, 0]
+
+
 def test_a_restart_loads_only_what_is_missing_or_stale(warehouse, source):
     def versions():
         return [warehouse.table("silver", table).version().number for table in schemas.TABLES]
@@ -117,6 +145,40 @@ def test_a_failed_fact_leaves_both_dimensions_unpublished(awkward, monkeypatch):
     assert not any(warehouse.table("gold", name).exists() for name in schemas.GOLD)
 
 
+def test_a_stop_between_the_gold_tables_leaves_one_consistent_star(spark, warehouse, source):
+    def buyers(catalog):
+        joined = catalog.read("gold", "fact_sales").join(
+            catalog.read("gold", "dim_customers"), "customer_key"
+        )
+        assert bag(PublishedStar(catalog).sales(*STAR_COLUMNS)) == bag(STAR_ROWS)
+        return bag(joined.select("customer_key", "last_name"))
+
+    load_warehouse(warehouse, source, AS_OF)
+    customers = warehouse.table("silver", schemas.CUSTOMERS)
+    customers.append(customers.read().replace(1, 0, "cst_id").replace("Lind", "Earlier"))
+    with stop_at_commit("fact_sales"):
+        publish_gold(warehouse)
+    reopened = Warehouse(spark, warehouse.root, f"again_{warehouse.prefix}")
+    reopened.register_all()
+    assert buyers(warehouse) == buyers(reopened) == bag([(1, "Lind")])
+    (still_shown,) = warehouse.star_versions()["dim_customers"].paths()
+    assert still_shown not in warehouse.unused_folders()
+
+    publish_gold(warehouse)
+    assert buyers(warehouse) == bag([(2, "Lind")])
+
+
+def test_a_restated_order_reaches_the_main_report(spark, warehouse, source, tmp_path):
+    load_warehouse(warehouse, source, AS_OF)
+    restated = [(1, AS_OF, "SO1", "P1", 1, 20230105, 20230106, 20230107, 30, 3, 10)]
+    updates = str(tmp_path / "updates")
+    literal_frame(spark, restated, schemas.FEEDS[schemas.SALES_FEED]).write.parquet(updates)
+    cli.main(["go-live", warehouse.root, "--prefix", warehouse.prefix])
+    cli.main(["merge", warehouse.root, schemas.SALES_FEED, updates, "--prefix", warehouse.prefix])
+    expected = [("GERMANY", "SHELTER", 2023, 1, 1, 3, 30), (None, None, 2024, 1, 1, 1, 7)]
+    assert bag(revenue_by_country_category_year(spark, warehouse.root)) == bag(expected)
+
+
 def test_an_error_cancels_the_work_on_later_tables(spark, warehouse):
     endless = spark.range(0, 10**15, 1, 2).where("xxhash64(id) = 0")
     writes = {
@@ -141,6 +203,19 @@ def test_reset_tables_have_the_declared_columns_and_no_rows(spark, small_dir):
     )
 
 
+def test_created_tables_follow_the_inputs(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        queries.create_layer_tables(spark, str(tmp_path))
+    folder = write_snapshot(tmp_path)
+    wider = pa.table({"CID": ["K1"], "cntry": ["DE"], "region": [7]})
+    pq.write_table(wider, f"{folder}/{schemas.LOCATIONS}.parquet")
+    described = queries.create_layer_tables(spark, folder).where(
+        f"layer = 'bronze' AND table_name = '{schemas.LOCATIONS}'"
+    )
+    columns = [("cid", "string", 0), ("cntry", "string", 0), ("region", "bigint", 0)]
+    assert bag(described.select("column_name", "data_type", "row_count")) == bag(columns)
+
+
 def test_the_audit_times_and_counts_every_table(spark, small_dir):
     rows = queries.load_audit(spark, small_dir).collect()
     audit = {(row.layer, row.table_name): row for row in rows}
@@ -192,3 +267,6 @@ def test_the_command_line_loads_checks_and_reports(spark, warehouse, source, tmp
     cli.main(["query", "revenue_by_country_category_year", warehouse.root, "--output", report])
     expected = [("GERMANY", "SHELTER", 2024, 1, 1, 2, 20), (None, None, 2024, 1, 1, 1, 7)]
     assert bag(spark.read.parquet(report)) == bag(expected)
+
+    cli.main(["query", "demand_forecast", warehouse.root, "--cutoff", "2024-01-08", "--rows", "1"])
+    assert "|2024-01-08|" in capsys.readouterr().out

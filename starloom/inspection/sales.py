@@ -61,7 +61,8 @@ def shipping_states(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(shipped.isNull(), "not shipped")
         .when(shipped < ordered, "shipped before order")
         .when(shipped > due, "late")
-        .otherwise("in time")
+        .when(shipped <= due, "in time")
+        .otherwise("unknown")
     )
     return Snapshot(spark, data_dir).silver.sales.select(*LINE, state.alias("shipping_state"))
 

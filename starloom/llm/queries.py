@@ -20,9 +20,8 @@ SOURCE_WEIGHTS = (1, 2, 3)
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its label was held out."""
-    documents = read_table(spark, data_dir, "documents")
-    model = toxicity.train_toxicity(documents, training_labels(spark, data_dir))
-    return model.score(documents).select(
+    scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return scored.select(
         "doc_id",
         _held_out().alias("held_out"),
         "score",
@@ -38,12 +37,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     coded = bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_path(TOKENIZER))
-    return coded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return coded.select("doc_id", *round_trip_summary())
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +114,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def round_trip_summary() -> list[Column]:
+    """The number of a row's ``ids``, and digests of them and of its ``decoded`` text."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    documents = read_table(spark, data_dir, "documents")
+    return toxicity.train_toxicity(documents, training_labels(spark, data_dir))
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that models may learn from. The other quarter is kept for measuring them."""
     return read_table(spark, data_dir, "labels").where(~_held_out())

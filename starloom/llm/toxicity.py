@@ -10,6 +10,7 @@ Training works on a bounded sample of labelled documents, divided into folds by
 Scoring is one pass over whole texts without a shuffle, and looks at nothing but the text.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from starloom.llm.rows import hash_sample, text_or_empty, unused_name
 from starloom.llm.tasks import batch_function
 from starloom.llm.toxicity_features import FEATURES, Featurizer, TermLister
 from starloom.operators.joins import union_all
+from starloom.sources.filesystem import FileSystem
 from starloom.sources.scratch import materialize, materialize_measured, scratch_scope
 
 THRESHOLD = 0.3
@@ -58,6 +60,21 @@ class ToxicityModel:
         score = F.col(calibrated) + _TIE_BREAK * (F.col(raw) - F.col(calibrated))
         return scored.withColumn(name, score).drop(features, raw, calibrated)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, so that later jobs can score without training."""
+        self.trees.save(f"{folder}/trees")
+        self.calibration.save(f"{folder}/calibration")
+        files = FileSystem(spark.sparkContext, folder)
+        files.write_text(f"{folder}/lexicon.json", json.dumps(self.lexicon, sort_keys=True))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        return cls(
+            json.loads(FileSystem(spark.sparkContext, folder).read_text(f"{folder}/lexicon.json")),
+            GBTClassificationModel.load(f"{folder}/trees"),
+            IsotonicRegressionModel.load(f"{folder}/calibration"),
+        )
+
     def drop_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below ``threshold``, unchanged."""
         score = unused_name()

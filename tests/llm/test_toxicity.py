@@ -91,6 +91,13 @@ def test_every_odd_row_gets_a_score(spark, model):
     assert wordless < toxicity.THRESHOLD
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    rows = documents(spark, [(1, prose(1, 80)), (2, prose(2, 80) + " zorp")]).coalesce(1)
+    model.save(spark, str(tmp_path))
+    restored = toxicity.ToxicityModel.load(spark, str(tmp_path))
+    assert bag(restored.score(rows)) == bag(model.score(rows))
+
+
 def test_without_labels_the_seed_lexicons_decide(spark):
     prior = toxicity.train_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
     assert prior.score(documents(spark, [])).isEmpty()

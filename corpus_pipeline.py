@@ -5,18 +5,21 @@ All but the last return the columns that they were given. Null texts count as em
 are copies of each other, and an empty input gives an empty output.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.llm import bpe, exact_dedup, mixing, simhash, toxicity
-from starloom.llm.queries import SOURCE_WEIGHTS, TOKENIZER, read_table, training_labels
+from starloom.llm import bpe, exact_dedup, mixing, queries, simhash
 from starloom.llm.vocabulary import tokenizer_path
-from starloom.sources.scratch import materialize
+from starloom.session import build_session
+from starloom.sources.filesystem import FileSystem
+from starloom.sources.scratch import scratch_path, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model, fitted to the folder's training labels, takes for toxic."""
-    return toxicity.train_toxicity(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
+    """Drop what a model, fitted to the folder's labelled documents, takes for toxic."""
+    return queries.toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,13 +34,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources by weight. A document appears once for each time that it is taken."""
-    return mixing.mix_sources(docs, SOURCE_WEIGHTS).in_order()
+    return mixing.mix_sources(docs, queries.SOURCE_WEIGHTS).in_order()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id``, ``source``, ``n_tokens`` and token ``ids``."""
-    encoded = bpe.encode(docs, tokenizer_path(TOKENIZER))
-    return encoded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Give each row's token ``ids``, with their number and digests of them and of their text."""
+    coded = bpe.round_trip(docs, tokenizer_path(queries.TOKENIZER))
+    return coded.select("doc_id", *queries.round_trip_summary(), "source", "ids")
 
 
 STAGES = [
@@ -45,13 +48,38 @@ STAGES = [
     ("exact_dedup", drop_exact_copies),
     ("simhash_near_dedup", drop_near_copies),
     ("source_mixing", mix),
-    ("bpe_encoding", tokenize),
+    ("bpe", tokenize),
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each to the stored output of the one before."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, each to the stored output of the one before.
+
+    Outputs go to a scratch folder unless ``output`` names another. A run that stopped can be
+    started again with the same ``output``, and goes on after the last stage that it finished.
+    """
+    output = output or scratch_path(spark, "pipeline")
+    files = FileSystem(spark.sparkContext, output)
+    docs = queries.read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        finished = f"{output}/{name}"
+        if not files.exists(finished):
+            draft = f"{output}/_{name}-{uuid.uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(draft)
+            files.rename(draft, finished)
+        docs = spark.read.parquet(finished)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder, which gets each stage's rows under its name")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
+    options = parser.parse_args()
+    run(build_session(options.local), options.corpus, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,9 @@
 """All abusive texts in this file are made up for the tests."""
 
 from collections import Counter
+from unittest import mock
+
+import pytest
 
 import corpus_pipeline
 from starloom.sources.scratch import materialize
@@ -19,6 +22,7 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tokenizer, tmp_p
     spark.createDataFrame(labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
 
     outputs = [with_clashes(spark.createDataFrame(rows, DOCUMENTS))]
+    outputs[0].write.parquet(f"{tmp_path}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES:
         outputs.append(materialize(stage(spark, outputs[-1], str(tmp_path))))
     assert all(output.dtypes == outputs[0].dtypes for output in outputs[:-1])
@@ -33,7 +37,12 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tokenizer, tmp_p
     assert ids == tokenizer.encode(clean[0][1], add_special_tokens=False).ids
 
 
-def test_an_empty_corpus(spark, tmp_path):
+def test_an_empty_corpus_with_a_stop_and_a_restart(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    folders = str(tmp_path), f"{tmp_path}/output"
+    with mock.patch("starloom.llm.mixing.mix_sources", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            corpus_pipeline.run(spark, *folders)
+    with mock.patch("starloom.llm.queries.toxicity_model", side_effect=AssertionError):
+        assert corpus_pipeline.run(spark, *folders).isEmpty()

@@ -137,6 +137,8 @@ class Table:
             if len(folders) > 1:
                 staged = plain.stage(self.read([name]).hint("rebalance"))
                 self.commit(Staged(staged.schema, {name: staged.folders[_UNPARTITIONED]}), [name])
+        if self.version().progress.get(KEY_INDEX):
+            self.commit(Staged(self.version().schema), (), {KEY_INDEX: 0})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""

@@ -20,6 +20,7 @@ LAYERS = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GO
 LOADED_LAYERS = ("bronze", "silver")
 FACT, DIMENSIONS = "fact_sales", ("dim_customers", "dim_product")
 
+# The names of the three gold tables change together, by one thread at a time.
 _star_lock = threading.Lock()
 
 
@@ -189,7 +190,8 @@ class Warehouse:
 
     def unregister(self, layer: str, table: str) -> None:
         """Take a table's name out of the catalog. Its files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
+        with _star_lock:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
 
     def register_all(self) -> None:
         """Give every stored table a name for SQL."""

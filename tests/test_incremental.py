@@ -73,6 +73,7 @@ def test_an_order_merge_costs_what_changed(spark, warehouse, at_scale):
     lines = OrderLines(Warehouse(spark, warehouse.root, f"again_{warehouse.prefix}"))
     lookup_plan = plan_of(lines.index.entries_of(receive(1, "SO2", 20240206)))
     assert "Bucketed: true" in lookup_plan and lookup_plan.count("Exchange") == 1
+    assert "SelectedBucketsCount: 1 out of 8" in lookup_plan
 
     files = set(lines.table.read().inputFiles())
     with mock.patch.object(lines.table, "read", wraps=lines.table.read) as read:
@@ -84,6 +85,10 @@ def test_an_order_merge_costs_what_changed(spark, warehouse, at_scale):
     assert bag(months) == bag(zip([1, 2, 3, 4, 5, 5, 6]))
     assert not any("keys" in folder for folder in warehouse.unused_folders())
 
+    assert sorted(lines.index.partitions_with(receive(3, "SO7", 0))) == ["2024-03", "2024-05"]
+    warehouse.compact()
+    assert lines.index.partitions_with(receive(3, "SO7", 0)) == ["2024-05"]
+
 
 def test_keys_given_day_by_day_equal_keys_given_at_once(warehouse, awkward):
     keys, feed = CustomerKeys(warehouse), awkward.feed(CUSTOMER_FEED)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.merges import MergeTable
 from starloom.llm.rows import text_or_empty, with_fields
-from starloom.llm.tasks import WordMemo, batch_function, filter_lists, flat_map, split_words
-from starloom.llm.vocabulary import drops_white_space, load_tokenizer, read_definition
+from starloom.llm.tasks import WordMemo, batch_function, filter_lists, flat_map
+from starloom.llm.vocabulary import encodes_by_word, load_tokenizer, read_definition, units
 
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 # Starts a piece that stands for an added token. Every other piece starts with a space.
@@ -77,11 +77,11 @@ class _Codec:
 
         self._table = MergeTable(settings["model"])
         self._piece_ids = WordMemo(self._encode_pieces)
-        self._word_ids = WordMemo(self._encode_texts) if drops_white_space(tokenizer) else None
+        self._word_ids = WordMemo(self._encode_texts) if encodes_by_word(tokenizer) else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._word_ids is not None:
-            return flat_map(split_words(texts), self._word_ids)
+            return flat_map(units(texts), self._word_ids)
         return self._encode_texts(texts.to_pylist())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

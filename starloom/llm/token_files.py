@@ -25,16 +25,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm import varbyte
 from starloom.llm.rows import text_or_empty
-from starloom.llm.tasks import (
-    BatchWork,
-    WordMemo,
-    batch_function,
-    flat_map,
-    ship_library,
-    slices,
-    split_words,
-)
-from starloom.llm.vocabulary import drops_white_space, load_tokenizer, read_definition
+from starloom.llm.tasks import BatchWork, WordMemo, batch_function, flat_map, ship_library, slices
+from starloom.llm.vocabulary import encodes_by_word, load_tokenizer, read_definition, units
 from starloom.sources.scratch import scratch_path, scratch_scope
 
 _CODED = "doc_id long, n_tokens long, control binary, data binary"
@@ -98,10 +90,10 @@ def _encoder(definition: str) -> BatchWork:
         ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    if not drops_white_space(tokenizer):
+    if not encodes_by_word(tokenizer):
         return lambda texts: encode(texts.to_pylist())
     memo = WordMemo(encode)
-    return lambda texts: flat_map(split_words(texts), memo)
+    return lambda texts: flat_map(units(texts), memo)
 
 
 def _id_bytes(encode: Callable, end_id: int, width: np.dtype, texts: pa.Array) -> pa.Array:

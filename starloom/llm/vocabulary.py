@@ -4,9 +4,16 @@ import itertools
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starloom.llm.rows import WHITE_SPACE
+from starloom.llm.tasks import split_words
+
+_CLOSING_MARKS = '.,;:!?)"'
+# Only Latin letters, on which all versions of Unicode agree.
+_WORD_THEN_MARK = f"([A-Za-zÀ-ÖØ-öø-ſ])([{_CLOSING_MARKS}])"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -27,20 +34,25 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates, so that a text can be encoded word by word.
+def encodes_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether a text's ids are just those of its ``units``, one after the other.
 
-    This is tried with each kind of white space between each two kinds of word.
+    This is tried with each kind of white space and of punctuation between several kinds of word.
     """
 
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    added = tokenizer.get_added_tokens_decoder().values()
-    if any(set(token.content) & set(WHITE_SPACE) for token in added):
-        return False
     words = ("the", "É", "12", "?!", "'s")
+    trials = itertools.product(words, WHITE_SPACE + _CLOSING_MARKS, words)
+    texts = [f"{gap}{one}{gap}{other}{gap}{gap}" for one, gap, other in trials]
+    texts += [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     return all(
-        ids(f"{space}{one}{space}{other}{space}{space}") == ids(one) + ids(other)
-        for one, space, other in itertools.product(words, WHITE_SPACE, words)
+        ids(text) == [token for unit in cut for token in ids(unit)]
+        for text, cut in zip(texts, units(pa.array(texts)).to_pylist())
     )
+
+
+def units(texts: pa.Array) -> pa.ListArray:
+    """The words of texts, apart from the punctuation after them, so that far fewer are distinct."""
+    return split_words(pc.replace_substring_regex(texts, _WORD_THEN_MARK, r"\1 \2"))

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, models
 
 from starloom.llm import bpe, queries
 from starloom.llm.merges import MergeTable
-from starloom.llm.vocabulary import drops_white_space, tokenizer_path
+from starloom.llm.vocabulary import encodes_by_word, tokenizer_path
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashes
 from tests.support import bag, plan_of
 
@@ -67,7 +67,7 @@ def test_the_query_equals_the_library(spark, corpus, corpus_dir, tokenizer):
 
 def test_texts_of_any_script_equal_the_library(spark, tokenizer, tokenizer_file):
     draw = random.Random(0)
-    pool = [*map(chr, range(0x3100)), *map(chr, range(0x1F600, 0x1F650)), *" \n'sé" * 800]
+    pool = [*map(chr, range(0x3100)), *map(chr, range(0x1F600, 0x1F650)), *" \n'sé.,?" * 800]
     texts = ["".join(draw.choices(pool, k=60)) for _ in range(1500)]
     encoded = bpe.encode(documents(spark, list(enumerate(texts))).coalesce(2), tokenizer_file)
     for row in encoded.collect():
@@ -77,7 +77,7 @@ def test_texts_of_any_script_equal_the_library(spark, tokenizer, tokenizer_file)
 def test_a_byte_level_tokenizer_restores_every_text(spark, tokenizer):
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    assert drops_white_space(tokenizer) and not drops_white_space(library)
+    assert encodes_by_word(tokenizer) and not encodes_by_word(library)
     rows = with_clashes(documents(spark, ODD_DOCUMENTS)).coalesce(1)
     restored = bpe.decode(bpe.encode(rows, path), path)
     assert restored.columns == rows.columns

@@ -33,6 +33,7 @@ MAX_EXAMPLES = 40_000
 _FOLDS = 4
 _CALIBRATION_FOLD = 0
 _TERMS_PER_EXAMPLE = 3
+_LEAF_EXAMPLES = 10
 # With no labels to say otherwise, a text is toxic if this share of its words is abusive.
 _PRIOR_TOXIC_DENSITY = 0.02
 # Calibration maps whole ranges to one value. This much of the raw output keeps their order.
@@ -133,16 +134,12 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 def _lexicons(examples: DataFrame) -> list[dict[str, float]]:
     """The lexicon without each fold in turn, and last that of all folds.
 
-    A term qualifies if several examples have it and most of them are toxic. Its weight is their
-    share, shrunk towards 0 while they are few. Each toxic example then admits only its strongest
-    terms, so the harmless words of a much-copied toxic text stay out, and the size of a lexicon
-    is bounded by that of the sample.
+    A term qualifies if most of its uses lie in toxic examples, and not all in the same one. Its
+    weight grows with that share and with their number. Each toxic example then admits only its
+    strongest terms, so the harmless words of a much-copied toxic text stay out, and the size of a
+    lexicon is bounded by that of the sample.
     """
-    list_terms = batch_function(examples.sparkSession, TermLister, "array<string>")
-
-    def uses(rows: DataFrame) -> DataFrame:
-        term = F.explode(F.array_distinct(list_terms(F.col("text")))).alias("term")
-        return rows.select("example", "fold", "label", term)
+    terms = batch_function(examples.sparkSession, TermLister, "array<string>")(F.col("text"))
 
     def per_fold(condition: Column) -> Column:
         return F.array(*[F.count_if(condition & (F.col("fold") == f)) for f in range(_FOLDS)])
@@ -151,7 +148,7 @@ def _lexicons(examples: DataFrame) -> list[dict[str, float]]:
         return sum(F.col(counts)[f] for f in range(_FOLDS) if f != fold).alias(counts)
 
     toxic = F.col("label") == 1
-    counts = uses(examples).groupBy("term")
+    counts = examples.select("fold", "label", F.explode(terms).alias("term")).groupBy("term")
     counts = counts.agg(per_fold(toxic).alias("toxic"), per_fold(~toxic).alias("clean"))
     views = [
         F.struct(F.lit(fold).alias("left_out"), without("toxic", fold), without("clean", fold))
@@ -165,9 +162,12 @@ def _lexicons(examples: DataFrame) -> list[dict[str, float]]:
     )
     strongest = Window.partitionBy("example", "left_out").orderBy(F.desc("weight"), "term")
     admitted = (
-        uses(examples.where(toxic))
+        examples.where(toxic)
+        .select("example", "fold", F.explode(F.array_distinct(terms)).alias("term"))
         .join(qualified, "term")
         .where("fold != left_out")
+        .withColumn("examples", F.count("*").over(Window.partitionBy("term", "left_out")))
+        .where("examples > 1")
         .withColumn("place", F.row_number().over(strongest))
         .where(F.col("place") <= _TERMS_PER_EXAMPLE)
         .select("left_out", "term", "weight")
@@ -183,15 +183,17 @@ def _features(spark: SparkSession, lexicon: Mapping[str, float]) -> Column:
 
 
 def _fit_trees(described: DataFrame) -> GBTClassificationModel:
-    """Boost on the sample and one prior example of each class, in an order that reruns repeat."""
-    density = F.col("id") * _PRIOR_TOXIC_DENSITY
+    """Boost on the sample and a leaf's worth of prior examples per class, in a steady order."""
+    label = (F.col("id") % 2).cast("double")
+    density = label * _PRIOR_TOXIC_DENSITY
     prior_features = [density if name == "abuse_density" else F.lit(0.0) for name in FEATURES]
-    prior = described.sparkSession.range(2).select(
-        "id", F.col("id").cast("double"), F.array(*prior_features)
-    )
+    imagined = described.sparkSession.range(2 * _LEAF_EXAMPLES)
+    prior = imagined.select("id", label, F.array(*prior_features))
     rows = described.select("example", "label", "features").union(prior)
     rows = rows.coalesce(1).sortWithinPartitions("example")
-    booster = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, maxBins=256, seed=0)
+    booster = GBTClassifier(
+        maxIter=20, maxDepth=3, maxBins=256, minInstancesPerNode=_LEAF_EXAMPLES, seed=0
+    )
     return booster.fit(rows.withColumn("features", array_to_vector("features")))
 
 

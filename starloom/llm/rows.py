@@ -40,8 +40,9 @@ def pick_documents(documents: DataFrame, key: Column, picks: DataFrame) -> DataF
     name, place = unused_name(), unused_name()
     others = [documents[f"`{column}`"] for column in documents.columns if column != "text"]
     steady_order = Window.partitionBy(name).orderBy(F.struct(*others).cast("string"))
+    # With keys of the very same type, the join can use the partitioning of the window.
     single = (
-        documents.withColumn(name, key)
+        documents.withColumn(name, key.cast(picks.schema["key"].dataType))
         .withColumn(place, F.row_number().over(steady_order))
         .where(F.col(place) == 1)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.llm import exact_dedup, queries
 from starloom.sql_equivalents import sql_for
 from tests.llm.samples import WORD, documents, with_clashes
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def brute_force(rows):
@@ -46,11 +46,11 @@ def test_colliding_digests_do_not_merge_different_texts(spark, corpus):
 
 
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, colliding])
-def test_exactly_the_winners_stay_with_all_their_columns(spark, corpus, digest):
+def test_exactly_the_winners_stay_with_all_their_columns(spark, at_scale, corpus, digest):
     rows = with_clashes(documents(spark, corpus))
     kept = exact_dedup.drop_copies(rows, digest)
     winners = [group[0] for group in brute_force(corpus).values()]
-    assert kept.columns == rows.columns
+    assert kept.columns == rows.columns and plan_of(kept).count("Exchange") == 2
     assert bag(kept) == bag(with_clashes(documents(spark, winners)))
 
 

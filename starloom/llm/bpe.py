@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.llm.merges import MergeTable
 from starloom.llm.rows import text_or_empty, with_fields
 from starloom.llm.tasks import WordMemo, batch_function, filter_lists, flat_map
-from starloom.llm.vocabulary import encodes_by_word, load_tokenizer, read_definition, units
+from starloom.llm.vocabulary import Cutter, encodes_by_word, load_tokenizer, read_definition, units
 
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 # Starts a piece that stands for an added token. Every other piece starts with a space.
@@ -67,10 +67,7 @@ class _Codec:
         self._split_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
 
         tokenizer = load_tokenizer(definition)
-        normalizer, cutter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._normalize = str if normalizer is None else normalizer.normalize_str
-        self._pre_tokenize = _uncut if cutter is None else cutter.pre_tokenize_str
-        self._decoder = tokenizer.decoder
+        self._cutter, self._decoder = Cutter(tokenizer), tokenizer.decoder
         id_count = max(tokenizer.get_vocab().values()) + 1
         self._spellings = pa.array(map(tokenizer.id_to_token, range(id_count)), pa.string())
         self._known_ids = pc.indices_nonzero(self._spellings.is_valid()).cast(pa.int64())
@@ -102,12 +99,14 @@ class _Codec:
         return flat_map(pieces, self._piece_ids)
 
     def _pieces(self, text: str) -> list[str]:
+        if piece := self._cutter.whole(text):
+            return [" " + piece]
         pieces = []
         for place, part in enumerate(self._split_added(text)):
             if place % 2:
                 pieces.append(_ADDED + part)
             elif part:
-                pieces += [" " + piece for piece, _ in self._pre_tokenize(self._normalize(part))]
+                pieces += [" " + piece for piece in self._cutter.pieces(part)]
         return pieces
 
     def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
@@ -116,10 +115,6 @@ class _Codec:
         return pa.array(ids, pa.list_(pa.int32()))
 
 
-def _uncut(text: str) -> list[tuple[str, tuple[int, int]]]:
-    return [(text, (0, len(text)))]
-
-
 @functools.lru_cache(maxsize=1)
 def _codec(definition: str) -> _Codec:
     return _Codec(definition)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starloom.llm import varbyte
 from starloom.llm.rows import text_or_empty
 from starloom.llm.tasks import BatchWork, WordMemo, batch_function, flat_map, ship_library, slices
-from starloom.llm.vocabulary import encodes_by_word, load_tokenizer, read_definition, units
+from starloom.llm.vocabulary import Cutter, encodes_by_word, load_tokenizer, read_definition, units
 from starloom.sources.scratch import scratch_path, scratch_scope
 
 _CODED = "doc_id long, n_tokens long, control binary, data binary"
@@ -85,10 +85,15 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def _encoder(definition: str) -> BatchWork:
     """The tokenizers library, asked only about new words where the tokenizer allows that."""
     tokenizer = load_tokenizer(definition)
+    cutter, model = Cutter(tokenizer), tokenizer.model
+
+    def ids_of(text: str) -> list[int]:
+        if piece := cutter.whole(text):
+            return [token.id for token in model.tokenize(piece)]
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(texts: list[str]) -> pa.ListArray:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return pa.array(ids, pa.list_(pa.int32()))
+        return pa.array([ids_of(text) for text in texts], pa.list_(pa.int32()))
 
     if not encodes_by_word(tokenizer):
         return lambda texts: encode(texts.to_pylist())

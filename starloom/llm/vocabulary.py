@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +14,8 @@ from starloom.llm.tasks import split_words
 
 _CLOSING_MARKS = '.,;:!?)"'
 # Only Latin letters, on which all versions of Unicode agree.
-_WORD_THEN_MARK = f"([A-Za-zÀ-ÖØ-öø-ſ])([{_CLOSING_MARKS}])"
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ſ]"
+_WORD_THEN_MARK = f"({_LETTER})([{_CLOSING_MARKS}])"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -56,3 +58,31 @@ def encodes_by_word(tokenizer: Tokenizer) -> bool:
 def units(texts: pa.Array) -> pa.ListArray:
     """The words of texts, apart from the punctuation after them, so that far fewer are distinct."""
     return split_words(pc.replace_substring_regex(texts, _WORD_THEN_MARK, r"\1 \2"))
+
+
+class Cutter:
+    """A tokenizer's normalizer and pre-tokenizer, which cut text into the pieces its model sees."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        letters = re.findall(_LETTER, "".join(map(chr, range(0x180))))
+        spelled = {letter: cut[0] for letter in letters if len(cut := self.pieces(letter)) == 1}
+        self._letters, self._spelling = frozenset(spelled), str.maketrans(spelled)
+        trial = "".join([*spelled, *reversed(spelled)])
+        added = tokenizer.get_added_tokens_decoder().values()
+        if self.pieces(trial) != [self.whole(trial)] or any(self.whole(t.content) for t in added):
+            self._letters = frozenset()
+
+    def pieces(self, text: str) -> list[str]:
+        if self._normalizer is not None:
+            text = self._normalizer.normalize_str(text)
+        if self._pre_tokenizer is None:
+            return [text]
+        return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(text)]
+
+    def whole(self, word: str) -> str | None:
+        """The one piece of a word of Latin letters, found far faster; None for other text.
+
+        It is always None for a tokenizer that does not treat such words letter by letter.
+        """
+        return word.translate(self._spelling) if self._letters.issuperset(word) else None

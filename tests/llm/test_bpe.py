@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from starloom.llm import bpe, queries
 from starloom.llm.merges import MergeTable
-from starloom.llm.vocabulary import encodes_by_word, tokenizer_path
+from starloom.llm.vocabulary import Cutter, encodes_by_word, tokenizer_path
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashes
 from tests.support import bag, plan_of
 
@@ -74,6 +74,17 @@ def test_texts_of_any_script_equal_the_library(spark, tokenizer, tokenizer_file)
         assert row.ids == tokenizer.encode(row.text, add_special_tokens=False).ids
 
 
+def test_whole_words_are_cut_as_the_library_cuts_them(tokenizer):
+    draw, cutter = random.Random(0), Cutter(tokenizer)
+    words = ["".join(map(chr, draw.choices(range(0x41, 0x180), k=4))) for _ in range(20_000)]
+    plain = [word for word in words if cutter.whole(word)]
+    assert len(plain) > 5000 and all([cutter.whole(word)] == cutter.pieces(word) for word in plain)
+
+    by_capitals = Tokenizer(models.BPE())
+    by_capitals.pre_tokenizer = pre_tokenizers.Split(Regex("[A-Z]"), "merged_with_next")
+    assert Cutter(by_capitals).whole("camelCase") is None
+
+
 def test_a_byte_level_tokenizer_restores_every_text(spark, tokenizer):
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

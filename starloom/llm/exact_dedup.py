@@ -47,7 +47,7 @@ def group_copies(documents: DataFrame, digest: Digest = sha256) -> DataFrame:
     first_of_repeats = members.groupBy("group", "standing").agg(F.min("row").alias("row"))
     members = members.join(first_of_repeats.selectExpr("row", "true AS first"), "row", "left")
     winners = groups.select(_group_name("content").alias("group"), "digest", "winner", "size")
-    return lookup(members, winners, "group").select(
+    return lookup(members, winners, "group", unique=True).select(
         F.col("standing.key.doc_id").alias("doc_id"),
         F.col("winner.key.doc_id").alias("keep_id"),
         F.col("size").alias("group_size"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.llm.rows import document_key, pick_documents, text_or_empty, unused_name
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import number_rows, running_totals
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import materialize, materialize_measured
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -35,7 +36,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """Per input row: its ``size``, its source's size and target, and the words ``taken``."""
         uses = self.schedule.groupBy("row").count()
-        members = lookup(self.members, self.targets, "queue").join(uses, "row", "left")
+        members = lookup(self.members, self.targets, "queue", unique=True).join(uses, "row", "left")
         return members.select(
             "key.doc_id",
             "size",
@@ -54,7 +55,7 @@ class Mix:
         picks = self.schedule.select("key", F.col("position").alias(position))
         mixed = pick_documents(self.documents, document_key("source"), picks)
         # Positions have no gaps, so equal ranges are known without sampling the texts.
-        parts = int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = shuffle_partitions(mixed.sparkSession)
         part = F.expr(f"int(({position} - 1) * {parts} div {max(self.length, 1)})")
         return mixed.repartitionById(parts, part).sortWithinPartitions(position).drop(position)
 
@@ -141,7 +142,7 @@ def _finish_times(members: DataFrame, targets: DataFrame, max_passes: int, seed:
     queues = running_totals(queues, ["queue"], through=queued)
     queues = queues.select("queue", "target", "passes", (F.col("through") - queued).alias("before"))
 
-    entries = lookup(members.where("size > 0"), materialize(queues), "queue")
+    entries = lookup(members.where("size > 0"), materialize(queues), "queue", unique=True)
     entries = entries.withColumn("pass", F.explode(F.sequence(F.lit(1), "passes")))
     entries = entries.withColumn("draw", F.xxhash64(F.lit(seed), "pass", "key"))
     sent = running_totals(entries, ["before", "pass", "draw", "row"], sent=F.col("size"))

@@ -40,7 +40,8 @@ def group_near_copies(
     rows stay repeated, and an empty input gives an empty result.
     """
     signed = _fingerprinted(documents, shingle_words)
-    return lookup(signed, _leaders(signed, max_distance, block_rows), "fingerprint").select(
+    leaders = _leaders(signed, max_distance, block_rows)
+    return lookup(signed, leaders, "fingerprint", unique=True).select(
         "key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
     )
 
@@ -101,7 +102,7 @@ def _leaders(signed: DataFrame, max_distance: int, block_rows: int) -> DataFrame
     )
     best = grouped.groupBy("root").agg(F.min("own").alias("best"))
     return materialize(
-        lookup(grouped, best, "root").selectExpr(
+        lookup(grouped, best, "root", unique=True).selectExpr(
             "fingerprint", "best.key AS leader", "own = best AS leads"
         )
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starloom.llm.rows import hash_sample
 from starloom.llm.tasks import batch_function
 from starloom.llm.voronoi import SLACK, Cells, Space, bundle_cells, distances, needed_from
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import materialize
 
 PIVOTS = 256
@@ -89,7 +90,7 @@ def replicate(
     query_cells, data_cells = _summary(queries, space), _summary(data, space)
     floors = needed_from(space, query_cells, *_nearest_to_pivots(data, k + 1), k)
     bundles = bundle_cells(space, query_cells, tile_queries)
-    spare_tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // max(len(bundles), 1)
+    spare_tasks = shuffle_partitions(spark) // max(len(bundles), 1)
 
     homes, routes = [], []
     for bundle, cells in enumerate(bundles):

@@ -159,6 +159,8 @@ GOLD = {
 RECEIPT = schema_of(update_id=BIGINT, received_at=TIMESTAMP)
 # The same columns for rows that came by a full load, as SQL.
 NO_RECEIPT = tuple(f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in RECEIPT)
+# What merges keep beside the columns of a clean table. Readers of silver do not see it.
+MERGE_STATE = (*RECEIPT.names, "action", "source")
 
 FEEDS = {
     CUSTOMER_FEED: StructType([*RECEIPT, *BRONZE[CUSTOMERS]]),

@@ -11,7 +11,7 @@ line, so files are read as text and the fields are converted by Column expressio
 """
 
 import posixpath
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -67,18 +67,33 @@ def unclaimed_files(spark: SparkSession, source: str | Delivery) -> list[str]:
     if not paths and all(name in schemas.TABLES or name[0] in "_." for name in entries):
         return []
     claims = [read_lines(spark, source, table).inputFiles() for table in schemas.TABLES]
-    if ignore_others:
+    return [] if ignore_others else other_files(spark, folder, claims)
+
+
+def table_files(spark: SparkSession, source: str | Delivery, table: str) -> list[str]:
+    """The files that a table would load; none if its path matches nothing."""
+    try:
+        return read_lines(spark, source, table).inputFiles()
+    except FileNotFoundError:
         return []
+
+
+def other_files(spark: SparkSession, folder: str, claims: Iterable[list[str]]) -> list[str]:
+    """The visible files under ``folder`` that are in none of the lists."""
     visible = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
     return sorted(set(visible).difference(*claims))
 
 
 def read_extracts(
-    spark: SparkSession, source: str | Delivery, table: str, separator: str = ","
+    spark: SparkSession,
+    source: str | Delivery,
+    table: str,
+    separator: str = ",",
+    text_limit: int | None = schemas.MAX_TEXT_LENGTH,
 ) -> DataFrame:
     """The rows in a raw table's files. Lines that do not fit its schema are left out."""
     schema = schemas.BRONZE[table]
-    parsed = parse_lines(read_lines(spark, source, table), schema, separator)
+    parsed = parse_lines(read_lines(spark, source, table), schema, separator, text_limit)
     return parsed.where(F.col("outcome") == ACCEPTED).select(*schema.names)
 
 
@@ -140,19 +155,24 @@ def _differs_from_row_before(number: Column) -> Column:
     return differs.asNondeterministic()(number)
 
 
-def parse_lines(lines: DataFrame, schema: StructType, separator: str = ",") -> DataFrame:
+def parse_lines(
+    lines: DataFrame,
+    schema: StructType,
+    separator: str = ",",
+    text_limit: int | None = schemas.MAX_TEXT_LENGTH,
+) -> DataFrame:
     """Convert lines, as they were read, to ``schema`` and classify each one.
 
     Beside the schema's columns and ``file_path``, ``outcome`` tells whether a line is accepted,
     rejected or a header. Lines that are not accepted carry their ``file_name`` and ``line_text``.
     For rejected ones, ``reason`` is 'field_count' or else, going by the leftmost offending
-    ``column_name``, 'too_long' or 'bad_value'.
+    ``column_name``, 'too_long' or 'bad_value'. Without a ``text_limit``, no text is too long.
     """
     delimiter = separator if separator.isalnum() else f"\\{separator}"
     filled = _mark_headers(lines).where("is_header OR trim(line) != ''")
     split = filled.withColumn("fields", F.split("line", delimiter))
     typed = split.selectExpr("*", *[_converted(i, field) for i, field in enumerate(schema)])
-    offenders = " ".join(_offender(i, field) for i, field in enumerate(schema))
+    offenders = " ".join(_offender(i, field, text_limit) for i, field in enumerate(schema))
     fault = f"""
         CASE WHEN size(fields) != {len(schema)} THEN ('field_count' AS reason, NULL AS column_name)
              {offenders}
@@ -177,9 +197,11 @@ def _converted(position: int, field: StructField) -> str:
     return f"if({well_written}, try_cast({text} AS {type_name}), NULL) AS `{field.name}`"
 
 
-def _offender(position: int, field: StructField) -> str:
+def _offender(position: int, field: StructField, text_limit: int | None) -> str:
     if field.dataType == schemas.TEXT:
-        offends, reason = f"length(`{field.name}`) > {schemas.MAX_TEXT_LENGTH}", "too_long"
+        if text_limit is None:
+            return ""
+        offends, reason = f"length(`{field.name}`) > {text_limit}", "too_long"
     else:
         offends, reason = f"`{field.name}` IS NULL AND get(fields, {position}) != ''", "bad_value"
     return f"WHEN {offends} THEN ('{reason}' AS reason, '{field.name}' AS column_name)"

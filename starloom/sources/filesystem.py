@@ -2,13 +2,22 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# The data folders that this application has made, by their table's folder.
+_own_folders: dict[str, set[str]] = {}
+
+
+class Usage(NamedTuple):
+    files: int
+    size: int
+
 
 def write_parquet(rows: DataFrame, new_folder: str, *partition_by: str) -> None:
     """Write a folder that nobody reads before this returns, so that it needs no success marker."""
@@ -41,6 +50,28 @@ class FileSystem:
         found = self._fs.globStatus(self._path(pattern)) or []
         return [entry.getPath().toString() for entry in found]
 
+    def usage(self, folders: Iterable[str]) -> Usage:
+        """The number of files in some folders, and their size in bytes."""
+        found = [self._fs.getContentSummary(self._path(folder)) for folder in folders]
+        return Usage(sum(f.getFileCount() for f in found), sum(f.getLength() for f in found))
+
+    def new_data_folder(self, parent: str, suffix: str = "") -> str:
+        """An unused path under ``parent``, which is remembered as this application's own."""
+        folder = f"{parent}/data-{uuid.uuid4().hex[:16]}{suffix}"
+        _own_folders.setdefault(parent, set()).add(folder)
+        return folder
+
+    def remove_own_folders(self, parent: str, unused: Collection[str]) -> None:
+        """Remove this application's data folders, or partitions of them, that are ``unused``.
+
+        Nothing that another application or a user put there is ever removed.
+        """
+        for folder in list(_own_folders.get(parent, ())):
+            pieces = [folder] if folder in unused else self.matches(f"{folder}/*=*")
+            for piece in pieces:
+                if piece in unused:
+                    self._fs.delete(self._path(piece), True)
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

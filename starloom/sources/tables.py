@@ -2,34 +2,52 @@
 
 Spark's own overwrite deletes the old files before it writes the new ones, so a failed job loses
 the table, and a job cannot read the table that it replaces. Here new rows always go to a new
-folder, and one small version file then lists the folders that make up the table. Nothing is
-overwritten or deleted, so readers of an earlier version are never disturbed.
+folder, and one small version file then lists the folders that make up the table. No write
+overwrites or deletes stored rows, so readers of an earlier version are not disturbed.
 
 A table must be changed by one application at a time.
 """
 
+import itertools
 import json
+import math
 import threading
-import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from starloom.sources.filesystem import FileSystem, write_parquet
+from starloom.session import in_parallel
+from starloom.sources.filesystem import FileSystem, Usage, write_parquet
 
 # The progress mark that names a table's key index, if it has one.
 KEY_INDEX = "key_index"
+TARGET_FILE_BYTES = 128 << 20
 
+_COMPACTED_AT_ONCE = 16
 _PARTITION = "part"
 _UNPARTITIONED = "all"
 _commit_locks: dict[str, threading.Lock] = {}
 
 
+class TextTooLongError(ValueError):
+    """A write was refused whole. ``column`` is the leftmost that was offered too long a text."""
+
+    def __init__(self, table: str, column: str, limit: int, long_rows: int, rows_offered: int):
+        super().__init__(
+            f"Column {column} of {table} takes at most {limit} characters;"
+            f" {long_rows} of {rows_offered} rows hold longer text"
+        )
+        self.column = column
+        self.long_rows = long_rows
+        self.rows_offered = rows_offered
+
+
 @dataclass(frozen=True)
 class Staged:
     """Rows that are written but not yet part of any table."""
@@ -45,12 +63,14 @@ class Version:
 
     ``progress`` holds, by name, how far each writer had come, such as a stream's batch number.
     It changes together with the rows, which lets a writer skip work that it has already done.
+    ``text_limit``, if the table declares one, is the most characters that a text column takes.
     """
 
     number: int = 0
     schema: StructType | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    text_limit: int | None = None
 
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
         names = self.folders if partitions is None else partitions
@@ -89,7 +109,8 @@ class Table:
             return Version()
         record = json.loads(self._files.read_text(self._version_file(number)))
         schema = StructType.fromJson(record["schema"])
-        return Version(number, schema, record["folders"], record["progress"])
+        limit = record.get("text_limit")
+        return Version(number, schema, record["folders"], record["progress"], limit)
 
     def read(
         self,
@@ -130,15 +151,36 @@ class Table:
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         self.commit(self.stage(rows), (), progress)
 
-    def compact(self) -> None:
-        """Rewrite each partition that appends have spread over folders, in evenly sized files."""
-        plain = Table(self.spark, self.path)
-        for name, folders in self.version().folders.items():
-            if len(folders) > 1:
-                staged = plain.stage(self.read([name]).hint("rebalance"))
-                self.commit(Staged(staged.schema, {name: staged.folders[_UNPARTITIONED]}), [name])
-        if self.version().progress.get(KEY_INDEX):
-            self.commit(Staged(self.version().schema), (), {KEY_INDEX: 0})
+    def usage(self) -> dict[str, Usage]:
+        """The data files that hold each partition."""
+        return {name: self._files.usage(held) for name, held in self.version().folders.items()}
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite each partition that has more files than it needs at ``target_bytes`` a file.
+
+        A few partitions change at a time, so a stopped compaction keeps what it has finished.
+        """
+        version, suffix = self.version(), f"-packed-{target_bytes}"
+        # Rewriting shrinks a partition, which must not make it due again: its folder tells.
+        crowded = {
+            name: needed
+            for name, (files, size) in self.usage().items()
+            if files > (needed := math.ceil(size / target_bytes))
+            and not all(path.endswith(suffix) for path in version.paths([name]))
+        }
+
+        def rewrite(name: str) -> str:
+            folder = self._files.new_data_folder(self.path, suffix)
+            # The files' own schema includes what is stored beside the table's columns.
+            rows = self.spark.read.parquet(*version.paths([name]), mergeSchema=True)
+            write_parquet(rows.repartition(crowded[name]), folder)
+            return folder
+
+        for names in itertools.batched(crowded, _COMPACTED_AT_ONCE):
+            folders = in_parallel(self.spark, *(partial(rewrite, name) for name in names))
+            self.commit(Staged(version.schema, dict(zip(names, folders))), names)
+        if version.progress.get(KEY_INDEX):
+            self.commit(Staged(version.schema), (), {KEY_INDEX: 0})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
@@ -150,18 +192,30 @@ class Table:
         return sorted(name for name in before | now if before.get(name) != now.get(name))
 
     def stage(self, rows: DataFrame) -> Staged:
-        """Write ``rows`` to a new folder without changing the table."""
-        folder, counted = self._new_folder(), Observation()
-        row_count = F.expr("count(*) AS row_count")
+        """Write ``rows`` to a new folder without changing the table.
+
+        The text limit is checked in the same pass; see ``TextTooLongError``.
+        """
+        folder, counted = self._files.new_data_folder(self.path), Observation()
+        version, measures = self.version(), [F.expr("count(*) AS row_count")]
+        limited = text_columns(version.schema) if version.text_limit else []
+        if limited := [name for name in limited if name in rows.columns]:
+            place = first_too_long(limited, version.text_limit)
+            measures += [F.count(place).alias("long_rows"), F.min(place).alias("place")]
         if self.partition_by is None:
-            write_parquet(rows.observe(counted, row_count), folder)
+            write_parquet(rows.observe(counted, *measures), folder)
             folders = {_UNPARTITIONED: folder}
         else:
             placed = rows.withColumn(_PARTITION, self.partition_by)
             if self.gather:
                 placed = placed.hint("rebalance", _PARTITION)
-            folders = self._write_partitions(placed.observe(counted, row_count), folder)
-        written = counted.get["row_count"]
+            folders = self._write_partitions(placed.observe(counted, *measures), folder)
+        seen = counted.get
+        written = seen["row_count"]
+        if long_rows := seen.get("long_rows"):
+            self._files.remove_own_folders(self.path, [folder])
+            column = limited[seen["place"]]
+            raise TextTooLongError(self.path, column, version.text_limit, long_rows, written)
         return Staged(rows.schema, folders if written else {}, written)
 
     def stage_split(
@@ -179,7 +233,7 @@ class Table:
         counted = Observation()
         counts = [F.expr(f"count_if({_PARTITION} = '{name}') AS `{name}`") for name in schemas]
         routed = rows.withColumn(_PARTITION, route).observe(counted, *counts)
-        written = self._write_partitions(routed, self._new_folder())
+        written = self._write_partitions(routed, self._files.new_data_folder(self.path))
         row_counts = counted.get
         return {
             name: Staged(
@@ -193,10 +247,12 @@ class Table:
         staged: Staged,
         replacing: Collection[str] | None = None,
         progress: Mapping[str, int] | None = None,
+        text_limit: int | None = None,
     ) -> Version:
         """Add staged rows and, in the same step, drop the partitions named in ``replacing``.
 
-        Without ``replacing`` the table starts afresh: all earlier rows and progress go.
+        Without ``replacing`` the table starts afresh: all earlier rows and progress go. A
+        ``text_limit`` that has been declared once holds for all later writes.
         """
         with _commit_locks.setdefault(self.path, threading.Lock()):
             current = self.version()
@@ -206,8 +262,9 @@ class Table:
                 folders[name] = [*folders.get(name, []), folder]
             marks = {**kept.progress, **(progress or {})}
             record = {"schema": staged.schema.jsonValue(), "folders": folders, "progress": marks}
+            record["text_limit"] = limit = text_limit or current.text_limit
             self._files.write_text(self._version_file(current.number + 1), json.dumps(record))
-            version = Version(current.number + 1, staged.schema, folders, marks)
+            version = Version(current.number + 1, staged.schema, folders, marks, limit)
             if self._on_commit:
                 self._on_commit(version)
             return version
@@ -229,13 +286,20 @@ class Table:
         written = self._files.matches(f"{folder}/{_PARTITION}=*")
         return {path.rpartition("=")[2]: path for path in written}
 
-    def _new_folder(self) -> str:
-        return f"{self.path}/data-{uuid.uuid4().hex[:16]}"
-
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
 
+def text_columns(schema: StructType) -> list[str]:
+    return [each.name for each in schema if each.dataType == StringType()]
+
+
+def first_too_long(columns: Sequence[str], limit: int) -> Column:
+    """The place in ``columns`` of a row's first text of over ``limit`` code points, else null."""
+    tests = [f"WHEN length(`{name}`) > {limit} THEN {place}" for place, name in enumerate(columns)]
+    return F.expr(f"CASE {' '.join(tests)} END")
+
+
 def literal_frame(
     spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
 ) -> DataFrame:

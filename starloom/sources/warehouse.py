@@ -8,13 +8,13 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, VarcharType
 
 from starloom import schemas
 from starloom.session import in_parallel
 from starloom.sources.filesystem import FileSystem
 from starloom.sources.scratch import scratch_path
-from starloom.sources.tables import Staged, Table, Version, conform
+from starloom.sources.tables import TARGET_FILE_BYTES, Staged, Table, Version, conform
 
 LAYERS = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GOLD}
 LOADED_LAYERS = ("bronze", "silver")
@@ -110,7 +110,8 @@ class Warehouse:
     @property
     def silver(self) -> Layer:
         """The clean tables, without their load stamp."""
-        return Layer(lambda table: self.table("silver", table).read().drop(schemas.LOAD_STAMP))
+        hidden = (schemas.LOAD_STAMP, *schemas.MERGE_STATE)
+        return Layer(lambda table: self.table("silver", table).read().drop(*hidden))
 
     def create(
         self, reset: bool = False, layers: Mapping[str, Mapping[str, StructType]] = LAYERS
@@ -118,7 +119,8 @@ class Warehouse:
         """Set up the three layers and the twelve bronze and silver tables.
 
         Existing tables keep their rows unless ``reset`` is set, which drops them and creates
-        them again, empty. A published star is emptied with them.
+        them again, empty. A published star is emptied with them. The twelve tables declare the
+        text limit, and refuse any later write that exceeds it.
         """
         steps = []
         for layer, tables in layers.items():
@@ -136,7 +138,8 @@ class Warehouse:
         if reset:
             self.unregister(layer, table)
         if reset or not stored.exists():
-            stored.commit(Staged(schema or LAYERS[layer][table]))
+            limit = schemas.MAX_TEXT_LENGTH if layer in LOADED_LAYERS else None
+            stored.commit(Staged(schema or LAYERS[layer][table]), text_limit=limit)
         else:
             self.register(layer, table, stored.version())
 
@@ -198,15 +201,38 @@ class Warehouse:
         for layer, table, version in self._stored_tables():
             self.register(layer, table, version)
 
-    def compact(self) -> None:
-        """Gather the small files that streams and merges leave. Run it while they are stopped."""
-        for layer, table, _ in self._stored_tables():
-            self.table(layer, table).compact()
+    def compact(
+        self, tables: Sequence[Table] | None = None, target_bytes: int = TARGET_FILE_BYTES
+    ) -> list[str]:
+        """Gather the small files that appends and merges leave. Run it while those are stopped.
+
+        By default this covers every table but those of the star, which are always written whole.
+        The replaced files are then dealt with by ``remove_unused``, whose result is returned.
+        """
+        if tables is None:
+            stored = [(layer, table) for layer, table, _ in self._stored_tables()]
+            star = {("gold", table) for table in schemas.GOLD}
+            tables = [self.table(*place) for place in stored if place not in star]
+        for table in tables:
+            table.compact(target_bytes)
+        return self.remove_unused(tables)
+
+    def remove_unused(self, tables: Sequence[Table]) -> list[str]:
+        """Remove the unused folders that this application wrote for ``tables``.
+
+        Returns their other unused folders, which are left to whoever runs the warehouse. No job
+        may be writing to these tables, or reading earlier versions of them.
+        """
+        unused, paths = set(self.unused_folders()), [table.path for table in tables]
+        for path in paths:
+            self.files.remove_own_folders(path, unused)
+        within = tuple(f"{path}/" for path in paths)
+        return sorted(p for p in unused if p.startswith(within) and self.files.exists(p))
 
     def unused_folders(self) -> list[str]:
         """Data folders that no table's current version lists: superseded rows and failed loads.
 
-        The warehouse never deletes them. Whoever runs it can, while no job is reading or writing.
+        Whoever runs the warehouse can delete them while no job is reading or writing.
         """
         written = self.files.matches(f"{self.root}/*/*/data-*")
         used = {path for version in self.star_versions().values() for path in version.paths()}
@@ -236,8 +262,7 @@ class Warehouse:
         else:
             # Without this option, Spark would take folder names for partition columns.
             options = "OPTIONS (recursiveFileLookup true)"
-            columns = version.schema.toNullable().toDDL()
-            self.declare(layer, table, columns, options, _pattern_of(paths))
+            self.declare(layer, table, _shown_columns(layer, version), options, _pattern_of(paths))
 
     def _stored_tables(self) -> Iterator[tuple[str, str, Version]]:
         for path in self.files.matches(f"{self.root}/*/*/_versions"):
@@ -249,6 +274,18 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
 
 
+def _shown_columns(layer: str, version: Version) -> str:
+    """A table's columns as the catalog declares them."""
+    hidden = schemas.MERGE_STATE if layer == "silver" else ()
+    text = VarcharType(version.text_limit) if version.text_limit else schemas.TEXT
+    shown = [
+        StructField(each.name, text) if each.dataType == schemas.TEXT else each
+        for each in version.schema.toNullable()
+        if each.name not in hidden
+    ]
+    return StructType(shown).toDDL()
+
+
 def _pattern_of(paths: Sequence[str]) -> str:
     """A catalog table has one location, but that may be a pattern which lists several folders."""
     if len(paths) == 1:

@@ -3,10 +3,11 @@
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from typing import NoReturn
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from starloom.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 LOADED, KEPT, FAILED, SKIPPED = "loaded", "kept", "failed", "skipped"
+MISSING, REFUSED = "missing", "refused"
 WHOLE_LAYER = "all"
 
 AUDIT = schema_of(
@@ -58,6 +60,10 @@ class BadFileError(ValueError):
         self.file_name = file_name
 
 
+class MissingFileError(BadFileError):
+    """The path that a table is loaded from holds no file."""
+
+
 def now() -> datetime:
     """The current time in UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
@@ -85,7 +91,7 @@ class _Entry:
             self.ended_at = now()
 
     def fail(self, error: Exception) -> None:
-        self.status = FAILED
+        self.status = MISSING if isinstance(error, MissingFileError) else FAILED
         self.error = str(error).strip().partition("\n")[0] or type(error).__name__
         self.failed_file = error.file_name if isinstance(error, BadFileError) else None
 
@@ -121,10 +127,18 @@ class Run:
             except Exception as error:
                 entry.fail(error)
                 whole.fail(error)
-                self._record(*(each for each in entries if each.status in (FAILED, SKIPPED)), whole)
+                unfinished = [each for each in entries if each.status not in (LOADED, KEPT)]
+                self._record(*unfinished, whole)
                 raise LoadError(layer, entry.table_name, entry.error) from error
         self._record(whole)
 
+    def refuse(self, layer: str, tables: Sequence[str], error: BadFileError) -> NoReturn:
+        """Record that none of the tables is loaded because of a file, and raise ``LoadError``."""
+        steps = [*enumerate(tables, start=1), (None, WHOLE_LAYER)]
+        cause = {"error": str(error), "failed_file": error.file_name}
+        self._record(*(_Entry(layer, step, table, REFUSED, **cause) for step, table in steps))
+        raise LoadError(layer, WHOLE_LAYER, str(error)) from error
+
     def audit(self) -> DataFrame:
         """This run's rows of the audit table."""
         return read_audit(self.warehouse).where(F.col("run_id") == self.id)

@@ -1,5 +1,6 @@
 """Loading extract files into the raw tables. Nothing is cleaned; what does not fit is set aside."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom import schemas
-from starloom.plans.audit import BadFileError, Run, Switch
+from starloom.plans.audit import BadFileError, MissingFileError, Run, Switch
 from starloom.schemas import TEXT, schema_of
 from starloom.session import once
 from starloom.sources.extracts import (
@@ -15,8 +16,10 @@ from starloom.sources.extracts import (
     HEADER,
     REJECTED,
     Delivery,
+    other_files,
     parse_lines,
     read_lines,
+    table_files,
     unclaimed_files,
 )
 from starloom.sources.tables import Staged, Table
@@ -57,7 +60,7 @@ def load_bronze(
 
     def write(table: str) -> Switch:
         if strays():
-            raise BadFileError(strays()[0], f"is one of {len(strays())} files that no table claims")
+            raise _unclaimed(strays())
         return prepare_table(warehouse, source, table, max_rejects, separator)
 
     run = run or Run(warehouse)
@@ -65,6 +68,36 @@ def load_bronze(
     return run
 
 
+def load_delivery(
+    warehouse: Warehouse,
+    folder: str,
+    paths: Mapping[str, str],
+    max_rejects: int | None = DEFAULT_MAX_REJECTS,
+    run: Run | None = None,
+) -> Run:
+    """Fully refresh the raw tables in ``paths``, each from its own file, folder or pattern.
+
+    Unlike ``load_bronze``, this never empties a table for want of files. It raises ``LoadError``
+    before anything changes if ``folder`` holds a file that no path claims, and otherwise at the
+    first table whose path holds no file. That table and the later ones keep their rows.
+    """
+    if not paths or not paths.keys() <= set(schemas.TABLES):
+        raise ValueError(f"Give paths for tables among {schemas.TABLES}, not for {list(paths)}")
+    run, delivery = run or Run(warehouse), Delivery(folder, paths)
+    tables = [table for table in schemas.TABLES if table in paths]
+    claims = {table: table_files(warehouse.spark, delivery, table) for table in tables}
+    if strays := other_files(warehouse.spark, folder, claims.values()):
+        run.refuse("bronze", tables, _unclaimed(strays))
+
+    def write(table: str) -> Switch:
+        if not claims[table]:
+            raise MissingFileError(paths[table], f"matches no file in {folder}")
+        return prepare_table(warehouse, delivery, table, max_rejects)
+
+    run.load_layer("bronze", {table: partial(write, table) for table in tables})
+    return run
+
+
 def prepare_table(
     warehouse: Warehouse,
     source: str | Delivery,
@@ -105,6 +138,10 @@ def read_with_origin(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.table("bronze", table).read(schema=schema)
 
 
+def _unclaimed(strays: list[str]) -> BadFileError:
+    return BadFileError(strays[0], f"is one of {len(strays)} files that no table claims")
+
+
 def _enforce_reject_limit(rejects: DataFrame, limit: int) -> None:
     over = rejects.groupBy("file_name").count().where(F.col("count") > limit)
     for file_name, count in over.orderBy("file_name").take(1):

@@ -71,6 +71,13 @@ class Snapshot:
         in_parallel(self.spark, *(partial(attach, table) for table in schemas.TABLES))
         return warehouse
 
+    def copy_to_warehouse(self) -> Warehouse:
+        """A scratch warehouse whose bronze layer holds its own copy of the raw tables."""
+        warehouse = Warehouse.scratch(self.spark)
+        store = partial(warehouse.replace, "bronze")
+        in_parallel(self.spark, *(partial(store, t, self.bronze[t]) for t in schemas.TABLES))
+        return warehouse
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

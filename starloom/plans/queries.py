@@ -4,6 +4,7 @@ Each one runs a job into a scratch warehouse and returns what that warehouse the
 """
 
 from contextlib import suppress
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,19 @@ from starloom.functions.measures import total
 from starloom.functions.text import UNKNOWN
 from starloom.operators.joins import union_all
 from starloom.operators.profiling import cells_equal_to, null_cells, row_counts
-from starloom.plans import bronze, loads
+from starloom.plans import bronze, erasure, loads
 from starloom.plans.audit import LoadError, Run
 from starloom.plans.gold import FACT_COLUMNS, PublishedStar
 from starloom.plans.silver import clean_layer, stamped
 from starloom.plans.snapshot import Snapshot
 from starloom.session import in_parallel
-from starloom.sources.tables import literal_frame
+from starloom.sources.extracts import read_extracts
+from starloom.sources.scratch import materialize
+from starloom.sources.tables import TextTooLongError, first_too_long, literal_frame, text_columns
 from starloom.sources.warehouse import LAYERS, LOADED_LAYERS, Layer, Warehouse
 
+RETENTION_CUTOFF = date(2022, 1, 1)
+
 
 def files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole warehouse from extract files; return the published sales with attributes."""
@@ -108,12 +113,8 @@ def _bronze_from_files(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def load_bronze_error_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload a filled bronze layer under the usual limit on bad lines; show each table's fate."""
-    snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
-    earlier_load = [
-        partial(warehouse.replace, "bronze", table, snapshot.bronze[table])
-        for table in schemas.TABLES
-    ]
-    source, *_ = in_parallel(spark, snapshot.restore_extracts, *earlier_load)
+    snapshot = Snapshot(spark, data_dir)
+    source, warehouse = in_parallel(spark, snapshot.restore_extracts, snapshot.copy_to_warehouse)
     run = Run(warehouse)
     with suppress(LoadError):
         bronze.load_bronze(warehouse, source, run=run)
@@ -196,6 +197,65 @@ def _summarize_gold(warehouse: Warehouse, name: str) -> DataFrame:
     )
 
 
+def enforce_text_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer extract rows with text of any length to bronze and silver; show each write's fate."""
+    snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
+    source, _ = in_parallel(spark, snapshot.restore_extracts, warehouse.create)
+    delivered = Layer(lambda table: read_extracts(spark, source, table, text_limit=None))
+
+    def rows_for(layer: str, table: str, raw: Layer) -> DataFrame:
+        if layer == "bronze":
+            return raw[table]
+        return stamped(clean_layer(raw, snapshot.as_of)[table], snapshot.as_of)
+
+    def attempt(layer: str, table: str) -> tuple:
+        earlier = rows_for(layer, table, snapshot.bronze)
+        fits = first_too_long(text_columns(earlier.schema), schemas.MAX_TEXT_LENGTH).isNull()
+        warehouse.replace(layer, table, earlier.where(fits))
+        try:
+            written = warehouse.replace(layer, table, rows_for(layer, table, delivered))
+        except TextTooLongError as error:
+            return layer, table, error.rows_offered, error.long_rows, error.column, "refused"
+        return layer, table, written, 0, None, "stored"
+
+    writes = [partial(attempt, layer, table) for layer in LOADED_LAYERS for table in schemas.TABLES]
+    outcomes = literal_frame(
+        spark,
+        in_parallel(spark, *writes),
+        "layer string, table_name string, rows_offered bigint, long_rows bigint,"
+        " column_name string, status string",
+    )
+    counted = outcomes.join(_contents(warehouse, *LOADED_LAYERS), ["layer", "table_name"])
+    return counted.selectExpr(*outcomes.columns, "row_count AS rows_stored")
+
+
+def erase_lapsed_customers(
+    spark: SparkSession, data_dir: str, cutoff: date = RETENTION_CUTOFF
+) -> DataFrame:
+    """Load all layers, erase the customers last active before the cutoff and count what is left."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.copy_to_warehouse()
+    loads.publish_gold(warehouse, loads.load_silver(warehouse, snapshot.as_of))
+    place = ["layer", "table_name"]
+    before = materialize(_contents(warehouse, *LAYERS).selectExpr(*place, "row_count AS earlier"))
+    erasure.erase_lapsed(warehouse, cutoff, snapshot.as_of)
+    return before.join(_contents(warehouse, *LAYERS), place).selectExpr(
+        *place, "earlier AS rows_before", "row_count AS rows_after", "null_cells"
+    )
+
+
+def _contents(warehouse: Warehouse, *layers: str) -> DataFrame:
+    """The ``row_count`` and ``null_cells`` of each table of some layers, read by its name."""
+
+    def count(layer: str, table: str) -> DataFrame:
+        rows = warehouse.read(layer, table)
+        nulls = total(null_cells(*rows.columns))
+        counts = rows.select(F.lit(layer), F.lit(table), F.count("*"), nulls)
+        return counts.toDF("layer", "table_name", "row_count", "null_cells")
+
+    return union_all(count(layer, table) for layer in layers for table in LAYERS[layer])
+
+
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean customers: the latest record per id, trimmed and decoded."""
     return _store_silver(spark, data_dir, schemas.CUSTOMERS)

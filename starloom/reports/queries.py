@@ -19,6 +19,11 @@ def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_trend(Snapshot(spark, data_dir).star)
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue: dropped products, volume, mix, prices, new ones."""
+    return revenue.bridge(Snapshot(spark, data_dir).star)
+
+
 def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue down the product hierarchy, with each node's share of its parent."""
     return revenue.category_rollup(Snapshot(spark, data_dir).star)

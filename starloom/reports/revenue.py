@@ -55,6 +55,47 @@ def monthly_trend(star: Star) -> DataFrame:
     ).withColumn("growth", growth)
 
 
+def bridge(star: Star) -> DataFrame:
+    """Lead each category's revenue from one year to the next, one cause at a time.
+
+    ``revenue_before`` less the dropped products is ``kept_before``. The later year's total units
+    turn that into ``after_volume``, its mix of products into ``after_mix`` and its prices into
+    ``kept_revenue``. New products make up the rest of ``revenue``. Only dated sales of known
+    products with a positive quantity and amount count.
+    """
+    product = ("category_name", "product_key")
+    yearly = (
+        star.sales(*product, "order_date", "quantity", "sale_amt")
+        .dropna(subset=["product_key", "order_date"])
+        .where("quantity > 0 AND sale_amt > 0")
+        .withColumn("category_name", match_key("category_name"))
+        .groupBy(*product, F.year("order_date").alias("order_year"))
+        .agg(F.sum("quantity").alias("units"), F.sum("sale_amt").alias("amount"))
+    )
+
+    def year_before(measure: str, key: str) -> Column:
+        # One row per year: the calendar bounds the window.
+        by_year = Window.partitionBy(key).orderBy("order_year")
+        return F.max(measure).over(by_year.rangeBetween(-1, -1))
+
+    paired = yearly.withColumns(
+        {f"{name}_before": year_before(name, "product_key") for name in ("units", "amount")}
+    )
+    kept = F.isnotnull("units_before")
+    kept_units = F.sum(F.when(kept, F.col("units"))).cast("double")
+    after_volume = kept_units * F.sum("amount_before") / F.sum("units_before")
+    categories = paired.groupBy("category_name", "order_year").agg(
+        total("amount_before").alias("kept_before"),
+        F.zeroifnull(after_volume).alias("after_volume"),
+        total(F.expr("double(units) * amount_before / units_before")).alias("after_mix"),
+        total(F.when(kept, F.col("amount"))).alias("kept_revenue"),
+        F.sum("amount").alias("revenue"),
+    )
+    category, year, *stages = categories.columns
+    opening = year_before("revenue", category).alias("revenue_before")
+    return categories.select(category, year, opening, *stages).where("revenue_before IS NOT NULL")
+
+
 def category_rollup(star: Star) -> DataFrame:
     """Revenue of the total, each category, subcategory and product, and its share of its parent."""
     per_product = (

@@ -20,6 +20,9 @@ from starloom.sources.tables import Table
 from starloom.sql_equivalents import sql_for
 
 SNAPSHOT_SCHEMAS = {**schemas.BRONZE, **schemas.FEEDS, "extract_lines": schemas.EXTRACT_LINES}
+# Sums of fractions, whose last digits depend on the order of the terms. They are compared in
+# single precision.
+SUMS_OF_FRACTIONS = {"revenue_bridge": "after_mix"}
 
 
 def write_snapshot(folder: Path, **tables: list[tuple]) -> str:
@@ -92,6 +95,9 @@ def assert_equals_sql(result: pa.Table, name: str, folder: str | Path) -> None:
         return connection.sql(f"FROM {one} EXCEPT ALL FROM {other} ORDER BY ALL LIMIT 3").fetchall()
 
     assert layout("result") == layout("expected"), (layout("result"), layout("expected"))
+    if column := SUMS_OF_FRACTIONS.get(name):
+        for table in ("result", "expected"):
+            connection.execute(f"UPDATE {table} SET {column} = {column}::FLOAT")
     surplus, missing = only_in("result", "expected"), only_in("expected", "result")
     assert not surplus and not missing, f"{name}: surplus {surplus}, missing {missing}"
 

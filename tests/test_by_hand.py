@@ -259,3 +259,14 @@ def test_a_line_without_a_due_date_is_not_called_in_time(spark, tmp_path):
     states = QUERIES["shipping_states"](spark, write_snapshot(tmp_path, **SHOP))
     expected = ["in time", "late", "late", "shipped before order", "in time", "unknown"]
     assert bag(states.select("shipping_state")) == bag(zip(expected))
+
+
+def test_the_revenue_bridge_separates_volume_mix_and_price(spark, tmp_path):
+    products = [(n, f"AA-BB-P{n}", "Tent", 1, "R", datetime(2020, 1, 1), None) for n in range(1, 5)]
+    # Year, product, units and price. Nothing sold in 2021 is kept; P3 is dropped and P4 is new.
+    sold = [(2021, 4, 1, 7), (2022, 1, 2, 10), (2022, 2, 2, 20), (2022, 3, 1, 5)]
+    sold += [(2023, 1, 1, 11), (2023, 2, 5, 20), (2023, 4, 1, 9), (2023, 3, -1, 5)]
+    lines = [("SO1", f"P{n}", 1, year * 10000 + 105, 0, 0, None, q, p) for year, n, q, p in sold]
+    folder = write_snapshot(tmp_path, **{schemas.PRODUCTS: products, schemas.SALES: lines})
+    expected = [(None, 2022, 7, 0, 0.0, 0.0, 0, 65), (None, 2023, 65, 60, 90.0, 110.0, 111, 120)]
+    assert bag(QUERIES["revenue_bridge"](spark, folder)) == bag(expected)

@@ -1,16 +1,28 @@
 """The merges as ready-made queries: store a snapshot's tables, apply its feeds, read the result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.dates import month_label, month_start
+from starloom.functions.measures import total
 from starloom.incremental.customers import CurrentCustomers, CustomerHistory, dimension_changes
+from starloom.incremental.duplicates import MasterCustomers
 from starloom.incremental.keys import CustomerKeys, KeyedSales
+from starloom.incremental.ledger import SalesLedger
 from starloom.incremental.orders import MonthlyRevenue, OrderLines
 from starloom.incremental.products import ProductHistory
-from starloom.plans.gold import customer_dimension
+from starloom.incremental.silver import apply_updates
+from starloom.mining.identity import identity_groups
+from starloom.operators.joins import lookup_all
+from starloom.plans import loads
+from starloom.plans.gold import FACT_COLUMNS, customer_dimension, integrate_customers
+from starloom.plans.silver import clean_sales
 from starloom.plans.snapshot import Snapshot
-from starloom.schemas import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED
+from starloom.schemas import CUSTOMER_FEED, FEEDS, PRODUCT_FEED, SALES_FEED
 from starloom.session import in_parallel
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.scratch import materialize
+from starloom.sources.tables import literal_frame
+from starloom.sources.warehouse import FACT, Warehouse
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +101,68 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     lines.merge(snapshot.feed(SALES_FEED))
     summary.refresh()
     return summary.read()
+
+
+def updates_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published sales with some attributes, after all three feeds are merged into silver."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.as_warehouse()
+    loads.publish_gold(warehouse, loads.load_silver(warehouse, snapshot.as_of))
+    apply_updates(warehouse, {feed: snapshot.feed(feed) for feed in FEEDS}, snapshot.as_of)
+    customer = ("customer_id", "last_name", "marital_status", "country")
+    product = ("product_id", "product_number", "category_name", "cost")
+    dimensions = [
+        (warehouse.read("gold", "dim_customers").select("customer_key", *customer), "customer_key"),
+        (warehouse.read("gold", "dim_product").select("product_key", *product), "product_key"),
+    ]
+    sales = lookup_all(warehouse.read("gold", FACT), dimensions, unique=True)
+    return sales.select(*FACT_COLUMNS, *customer, *product)
+
+
+def sales_change_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sending in the feed added to, changed in or removed from its order."""
+    snapshot, ledger = Snapshot(spark, data_dir), SalesLedger(Warehouse.scratch(spark))
+    ledger.store(snapshot.silver.sales)
+    ledger.merge(snapshot.feed(SALES_FEED))
+    return ledger.read()
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One customer per person, with the best known details and the sales of all their ids."""
+    snapshot, master = Snapshot(spark, data_dir), MasterCustomers(Warehouse.scratch(spark))
+    silver = snapshot.silver
+    groups, _ = in_parallel(
+        spark,
+        lambda: identity_groups(snapshot.bronze.customers, integrate_customers(silver)),
+        lambda: master.store(silver.customers, silver.sales),
+    )
+    master.merge(groups)
+    return master.read()
+
+
+def compact_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the sales feed week by week and compact it; show each month's rows and files."""
+    warehouse, place = Warehouse.scratch(spark), ("live", "received_sales")
+    table = warehouse.table(*place, month_label("sls_order_dt"))
+    lines = clean_sales(Snapshot(spark, data_dir).feed(SALES_FEED).distinct())
+    table.create(lines.schema)
+    week = F.trunc(F.col("received_at").cast("date"), "week")
+    weekly = materialize(lines.withColumn("week", week).sortWithinPartitions("week"))
+    for (monday,) in sorted(weekly.select("week").distinct().collect()):
+        table.append(weekly.where(F.col("week") == monday).drop("week"))
+
+    before = table.usage()
+    warehouse.compact([table])
+    files = literal_frame(
+        spark,
+        [(month, *before[month], after.files) for month, after in table.usage().items()],
+        "month string, files_before bigint, bytes_before bigint, files_after bigint",
+    )
+    by_month = warehouse.read(*place).groupBy(month_start("sls_order_dt").alias("order_month"))
+    months = by_month.agg(
+        F.count_distinct(week).alias("appends"),
+        F.count("*").alias("line_count"),
+        total("sls_sales").alias("revenue"),
+        F.max("update_id").alias("last_update_id"),
+    )
+    return months.join(files, month_label("order_month") == F.col("month")).drop("month")

@@ -22,11 +22,13 @@ SIZE_AWARE = [
     "export_wide_sales",
     "inspect_repeated_customers",
     "margin_at_historic_cost",
+    "merge_duplicate_customers",
     "merge_product_versions",
     "merge_restated_orders",
     "preview_validity",
     "price_outliers",
     "products_bought_together",
+    "sales_change_ledger",
     "sales_quarantine",
     "similar_customer_pairs",
     "stream_extract_ingest",

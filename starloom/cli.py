@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
 from starloom.incremental.live import LiveTables
-from starloom.plans import bronze, loads
+from starloom.incremental.silver import apply_updates
+from starloom.plans import bronze, erasure, loads
 from starloom.plans.audit import LoadError, read_audit
 from starloom.quality.suite import run_checks
 from starloom.registry import ready_made_queries
 from starloom.session import build_session
 from starloom.sources.extracts import Delivery
+from starloom.sources.tables import TARGET_FILE_BYTES, TextTooLongError
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import customers, ingest, products, sales
 from starloom.streaming.batches import read_feed, run_to_end
@@ -35,13 +37,13 @@ FEED_JOBS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if a load stopped or a check found rows."""
+    """Run one command and return the exit status: 1 if work is left or a check found rows."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except (LoadError, FileNotFoundError) as error:
+    except (LoadError, FileNotFoundError, TextTooLongError) as error:
         print(error, file=sys.stderr)
         return 1
 
@@ -63,6 +65,12 @@ def _bronze(options: Namespace) -> None:
     bronze.load_bronze(_warehouse(options), _source(options), options.max_rejects)
 
 
+def _delivery(options: Namespace) -> None:
+    """Refresh just the named raw tables, each from its own path. None is emptied by mistake."""
+    paths = dict(options.file)
+    bronze.load_delivery(_warehouse(options), options.source, paths, options.max_rejects)
+
+
 def _silver(options: Namespace) -> None:
     """Refresh the clean tables from bronze."""
     loads.load_silver(_warehouse(options), options.as_of, options.strict, options.resume)
@@ -96,7 +104,16 @@ def _rejects(options: Namespace) -> None:
 
 def _compact(options: Namespace) -> None:
     """Gather the small files that streams and merges leave. Run it while they are stopped."""
-    _warehouse(options).compact()
+    _warehouse(options).compact(target_bytes=options.file_bytes)
+
+
+def _erase(options: Namespace) -> int:
+    """Erase the customers last active before a day, and list the old folders to delete."""
+    left = erasure.erase_lapsed(_warehouse(options), options.cutoff)
+    if left:
+        print("These unused folders may still hold erased rows; delete them:", file=sys.stderr)
+        print(*left, sep="\n")
+    return 1 if left else 0
 
 
 def _unused(options: Namespace) -> None:
@@ -127,6 +144,18 @@ def _merge(options: Namespace) -> None:
         live.publish()
 
 
+def _update(options: Namespace) -> None:
+    """Merge the feeds under an inbox, a folder for each, into silver and publish the star."""
+    warehouse = _warehouse(options)
+    feeds = {
+        feed: warehouse.spark.read.schema(schemas.FEEDS[feed]).parquet(
+            f"{options.inbox}/{feed}", recursiveFileLookup=True
+        )
+        for feed in options.feeds
+    }
+    apply_updates(warehouse, feeds)
+
+
 def _stream(options: Namespace) -> None:
     """Run a streaming job over the files under an inbox, which has a folder per feed or table."""
     warehouse = _warehouse(options)
@@ -204,7 +233,8 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument(
         "--ignore-other-files", action="store_true", help="allow files that no table claims"
     )
-    files.add_argument(
+    rejects = argparse.ArgumentParser(add_help=False)
+    rejects.add_argument(
         "--max-rejects",
         type=_limit,
         default=bronze.DEFAULT_MAX_REJECTS,
@@ -222,15 +252,23 @@ def _parser() -> argparse.ArgumentParser:
         return own.add_argument
 
     add("init", _init, stored)("--reset", action="store_true", help="empty existing tables")
-    add("load", _load, stored, files, cleaning)
-    add("bronze", _bronze, stored, files)
+    add("load", _load, stored, files, rejects, cleaning)
+    add("bronze", _bronze, stored, files, rejects)
+    argument = add("delivery", _delivery, stored, rejects)
+    argument("source", help="folder of extract files")
+    argument("--file", nargs=2, action="append", required=True, metavar=("TABLE", "PATH"))
     argument = add("silver", _silver, stored, cleaning)
     argument("--resume", action="store_true", help="keep the tables that are already up to date")
     add("gold", _gold, stored)("--live", action="store_true", help="include the merged updates")
     add("check", _check, stored)
     add("audit", _audit, stored, result)
     add("rejects", _rejects, stored, result)
-    add("compact", _compact, stored)
+    argument = add("compact", _compact, stored)
+    argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="size to aim for")
+    add("erase", _erase, stored)("cutoff", type=date.fromisoformat)
+    argument = add("update", _update, stored)
+    argument("inbox")
+    argument("--feeds", nargs="+", choices=schemas.FEEDS, default=list(schemas.FEEDS))
     add("unused", _unused, stored)
     add("sql", _sql, stored, result)("statement")
     add("go-live", _go_live, stored)
@@ -246,6 +284,6 @@ def _parser() -> argparse.ArgumentParser:
     argument = add("query", _query, result)
     argument("name", choices=ready_made_queries(), metavar="NAME")
     argument("folder")
-    argument("--cutoff", type=date.fromisoformat, help="models learn from sales before this day")
+    argument("--cutoff", type=date.fromisoformat, help="the day before which a query looks")
     add("queries", _queries)
     return parser

@@ -8,15 +8,16 @@ import pyarrow as pa
 
 from starloom.llm.tasks import WordMemo, flat_map, split_words
 
-# English seed lexicons. What is toxic in other languages or settings is learned from labels.
+# English seed lexicons. What is toxic in other languages or settings is learned from labels. They
+# apply to texts of any language, so they omit what is an everyday word elsewhere, like German "die".
 INSULTS = frozenset(
     "clown creep cretin degenerate disgusting dumb fool freak idiot idiots imbecile jerk loser "
     "losers moron morons pathetic scum stupid trash ugly vermin worthless".split()
 )
 PROFANITY = frozenset(
-    "ass asshole bastard bitch bullshit crap damn dick fuck fucked fucker fucking piss shit".split()
+    "asshole bastard bitch bullshit crap damn fuck fucked fucker fucking piss shit".split()
 )
-HOSTILITY = frozenset("choke despise destroy die hate hurt kill murder punch stab strangle".split())
+HOSTILITY = frozenset("choke despise destroy hate hurt kill murder punch strangle".split())
 # Second-person words of English, German, French and Spanish.
 SECOND_PERSON = frozenset(
     "u ur you your youre yours yourself dein deine dich dir du euch tes toi ton tu vos votre vous "

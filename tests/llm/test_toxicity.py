@@ -101,8 +101,13 @@ def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
 def test_without_labels_the_seed_lexicons_decide(spark):
     prior = toxicity.train_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
     assert prior.score(documents(spark, [])).isEmpty()
-    kept = prior.drop_toxic(documents(spark, [(1, "what a fine day"), (2, "what a m0ron")]))
-    assert [row.doc_id for row in kept.collect()] == [1]
+    harmless = [
+        (1, "what a fine day"),
+        (2, "Die Kinder lesen die Zeitung."),
+        (3, "Der Stab ist dick, und das Ass liegt oben."),
+    ]
+    kept = prior.drop_toxic(documents(spark, [*harmless, (4, "what a m0ron")]))
+    assert bag(kept) == bag(harmless)
 
 
 def test_held_out_labels_are_never_read(spark, medium_dir):

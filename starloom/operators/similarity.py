@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import join_in_tiles, lookup
+from starloom.operators.sizing import max_group_rows
 from starloom.sources.scratch import materialize
 
 LONG_TEXT = 64
+# Up to this many entries, comparing all of a block costs less than shuffling its shortened forms.
+SMALL_BLOCK = 256
 
 
 def close_texts(entries: DataFrame, max_edits: int, equal_in: Column | str = "true") -> DataFrame:
@@ -16,15 +19,43 @@ def close_texts(entries: DataFrame, max_edits: int, equal_in: Column | str = "tr
     least Levenshtein distance between the two ids' texts. Equal texts are only paired in the
     blocks that pass ``equal_in``, which spares pairing them again where other blocks repeat them.
 
+    An entry of a small block is compared with the few others in it. In a large block, the cost
+    follows the number of near matches, not the square of the block's size.
+    """
+    entries = materialize(entries.select("block", "text", "id").distinct())
+    limit = min(SMALL_BLOCK, max_group_rows(entries.sparkSession))
+    large = materialize(entries.groupBy("block").count().where(f"count > {limit}"))
+    counted = lookup(entries, large, "block", unique=True)
+    sparse = counted.where("count IS NULL").drop("count")
+    crowded = materialize(counted.where("count IS NOT NULL").drop("count"))
+    return (
+        _compare_all(sparse, max_edits, equal_in)
+        .unionByName(_compare_by_forms(crowded, max_edits, equal_in))
+        .where("a != b")
+        .groupBy(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"))
+        .agg(F.min("edits").alias("edits"))
+    )
+
+
+def _compare_all(sparse: DataFrame, max_edits: int, equal_in: Column | str) -> DataFrame:
+    """The ids ``a`` and ``b`` of close texts, with their ``edits``, from every pair in a block."""
+    equal_counts = F.expr(equal_in) if isinstance(equal_in, str) else equal_in
+    edits = F.levenshtein("text", "text_b", threshold=max_edits).alias("edits")
+    return (
+        sparse.join(sparse.toDF("block", "text_b", "b"), "block")
+        .where(F.expr("text < text_b") | (F.expr("text = text_b AND id != b") & equal_counts))
+        .select(F.col("id").alias("a"), "b", edits)
+        .where("edits >= 0")
+    )
+
+
+def _compare_by_forms(crowded: DataFrame, max_edits: int, equal_in: Column | str) -> DataFrame:
+    """What ``_compare_all`` finds, for blocks of any size.
+
     Two texts within k edits become equal when at most k characters are deleted from each. So
     texts are joined on those shortened forms, and only the ones that meet there are compared.
-    The cost follows the number of near matches, not the square of a block's size, and the pairs
-    of a very common text are made by many tasks.
+    The pairs of a very common text are made by many tasks.
     """
-    entries = materialize(entries.select("block", "text", "id").distinct())
-    shared = entries.groupBy("block").count().where("count > 1")
-    counted = lookup(entries, shared, "block", unique=True)
-    crowded = materialize(counted.where("count > 1").drop("count"))
     spellings = crowded.select("block", "text").distinct()
 
     forms = materialize(_signatures(spellings, max_edits).toDF("block", "text_a", "form"))
@@ -39,12 +70,8 @@ def close_texts(entries: DataFrame, max_edits: int, equal_in: Column | str = "tr
     near_ids = join_in_tiles(near, crowded.toDF("block", "text_a", "a"), ["block", "text_a"])
     same = crowded.where(equal_in).selectExpr("block", "text AS text_b", "0 AS edits", "id AS a")
     firsts = near_ids.drop("text_a").unionByName(same)
-    return (
-        join_in_tiles(firsts, crowded.toDF("block", "text_b", "b"), ["block", "text_b"])
-        .where("a != b")
-        .groupBy(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"))
-        .agg(F.min("edits").alias("edits"))
-    )
+    pairs = join_in_tiles(firsts, crowded.toDF("block", "text_b", "b"), ["block", "text_b"])
+    return pairs.select("a", "b", "edits")
 
 
 def _signatures(spellings: DataFrame, deletions: int) -> DataFrame:

@@ -38,3 +38,19 @@ def test_scores_join_one_row_per_buyer(spark, awkward_dir):
     with mock.patch("starloom.reports.customers.quantile_scores") as score:
         QUERIES["customer_rfm_scores"](spark, awkward_dir)
     assert sales_are_summed_before_any_join(score.call_args.args[0])
+
+
+def test_only_large_blocks_are_expanded_into_shortened_forms(spark):
+    chance, blocks = random.Random(1), ["large"] * 270 + ["small"] * 25 + ["unequal"] * 25
+    texts = ["".join(chance.choices("abé", k=chance.randrange(1, 7))) for _ in blocks]
+    entries = list(zip(blocks, texts, itertools.count()))
+    rows = literal_frame(spark, entries, "block string, text string, id int")
+    with mock.patch.object(similarity, "_signatures", wraps=similarity._signatures) as expand:
+        found = similarity.close_texts(rows, 2, equal_in="block != 'unequal'")
+    assert bag(expand.call_args.args[0].select("block").distinct()) == bag([("large",)])
+    assert bag(found) == bag(
+        (a, b, edits)
+        for (block, one, a), (other_block, other, b) in itertools.combinations(entries, 2)
+        if block == other_block and (edits := edit_distance(one, other)) <= 2
+        if edits or block != "unequal"
+    )

@@ -54,3 +54,15 @@ def test_only_large_blocks_are_expanded_into_shortened_forms(spark):
         if block == other_block and (edits := edit_distance(one, other)) <= 2
         if edits or block != "unequal"
     )
+
+
+def test_only_large_buyers_get_a_row_for_each_candidate_product(spark):
+    purchases = [(0, product) for product in range(300)] + [(1, 0), (1, 300), (2, 1), (2, 300)]
+    bought = literal_frame(spark, purchases, "customer_id int, product_number int")
+    members = literal_frame(spark, [(0, 7), (1, 7), (2, 7)], "customer_id int, community bigint")
+    top = mock.Mock(wraps=recommendations.top_per_key)
+    with mock.patch.object(recommendations, "top_per_key", top):
+        offers = recommendations.best_new_products(bought, members, 2)
+    assert bag(top.call_args.args[0].select("customer_id")) == bag([(0,)])
+    expected = [(0, 1, 300), (1, 1, 1), (1, 2, 2), (2, 1, 0), (2, 2, 2)]
+    assert bag(offers.drop("score")) == bag(expected)

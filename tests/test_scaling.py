@@ -66,3 +66,33 @@ def test_only_large_buyers_get_a_row_for_each_candidate_product(spark):
     assert bag(top.call_args.args[0].select("customer_id")) == bag([(0,)])
     expected = [(0, 1, 300), (1, 1, 1), (1, 2, 2), (2, 1, 0), (2, 2, 2)]
     assert bag(offers.drop("score")) == bag(expected)
+
+
+def lines_joined_by_a_merge(spark, folder, name):
+    """Restate 20 of 2,000 orders without broadcasts; count the stored lines that meet the keys."""
+    feed = [(number, datetime(2024, 10, 1), *line(number, 20240206)) for number in range(20)]
+    tables = write_snapshot(
+        folder, crm_sales_details=list(map(line, range(2000))), crm_sales_updates=feed
+    )
+    counts = []
+
+    def counting(rows, *arguments):
+        if "sls_ord_num" in rows.columns:
+            counts.append(rows.count())
+        return joins.mark_matches(rows, *arguments)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "0"}):
+        with mock.patch.object(merge, "mark_matches", counting):
+            assert_equals_sql(QUERIES[name](spark, tables).toArrow(), name, tables)
+    return sum(counts)
+
+
+def test_updates_to_the_star_shuffle_only_likely_matches(spark, tmp_path):
+    assert 20 <= lines_joined_by_a_merge(spark, tmp_path, "updates_to_gold") < 100
+
+
+def test_sifting_misses_no_match_and_loses_no_row(spark):
+    rows = spark.range(3000).selectExpr("int(nullif(id div 2, 7)) AS k")
+    likely, others = joins.sift(rows, F.col("k"), spark.range(0, 1500, 10))
+    assert bag(likely) + bag(others) == bag(rows)
+    assert others.where("k % 10 = 0").isEmpty() and likely.count() < 400

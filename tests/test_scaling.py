@@ -96,3 +96,7 @@ def test_sifting_misses_no_match_and_loses_no_row(spark):
     likely, others = joins.sift(rows, F.col("k"), spark.range(0, 1500, 10))
     assert bag(likely) + bag(others) == bag(rows)
     assert others.where("k % 10 = 0").isEmpty() and likely.count() < 400
+
+
+def test_cohorts_join_one_row_per_buyer_and_month(spark, awkward_dir):
+    assert sales_are_summed_before_any_join(QUERIES["cohort_retention"](spark, awkward_dir))

@@ -10,6 +10,7 @@ from starloom import schemas
 from starloom.functions.text import first_known, match_key
 from starloom.operators.joins import lookup, lookup_all
 from starloom.operators.ordering import number_rows
+from starloom.operators.sizing import fits_broadcast
 from starloom.operators.versions import current_versions
 from starloom.session import in_parallel, once
 from starloom.sources.scratch import materialize
@@ -114,7 +115,12 @@ def attach_dimensions(sales: DataFrame, customers: DataFrame, products: DataFram
         (products.withColumn("sls_prd_key", match_key("product_number")), "sls_prd_key"),
         (customers.selectExpr("*", "customer_id AS sls_cust_id"), "sls_cust_id"),
     ]
-    attached = lookup_all(lines, dimensions).drop("sls_prd_key", "sls_cust_id")
+    # A product's key alone is narrower than its number, but its attributes would swell a shuffle.
+    attributes = set(products.columns) - {"product_key", "product_number"}
+    if attributes and fits_broadcast(products) and not fits_broadcast(customers):
+        dimensions.reverse()
+    columns = [*lines.columns, *products.columns, *customers.columns]
+    attached = lookup_all(lines, dimensions).select(*columns).drop("sls_prd_key", "sls_cust_id")
     return attached.withColumnsRenamed(SALES_NAMES)
 
 

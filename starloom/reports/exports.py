@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.sizing import for_unsorted_write
 from starloom.plans.gold import FACT_COLUMNS, Star
+from starloom.sources.filesystem import COMPRESSION
 
 CUSTOMER_ATTRIBUTES = ("customer_id", "country", "marital_status", "gender", "birthdate")
 PRODUCT_ATTRIBUTES = (
@@ -27,8 +29,9 @@ def export_wide_sales(star: Star, folder: str) -> DataFrame:
     """Write the flat table to the new ``folder`` as Parquet, and return it as read from there.
 
     Each order year gets a subfolder, and so do the undated rows. Years are few, so every task
-    writes its own file for each and the wide rows need no shuffle.
+    writes its own file for each and the wide rows need neither a shuffle nor a sort.
     """
     wide = wide_sales(star)
-    wide.write.partitionBy("order_year").parquet(folder)
+    writer = for_unsorted_write(wide).write.partitionBy("order_year")
+    writer.parquet(folder, compression=COMPRESSION)
     return wide.sparkSession.read.schema(wide.schema).parquet(folder).select(*wide.columns)

@@ -10,6 +10,9 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# For rows that are kept. Working files use the session's codec, as their size decides broadcasts.
+COMPRESSION = "zstd"
+
 # The data folders that this application has made, by their table's folder.
 _own_folders: dict[str, set[str]] = {}
 

@@ -100,3 +100,13 @@ def test_sifting_misses_no_match_and_loses_no_row(spark):
 
 def test_cohorts_join_one_row_per_buyer_and_month(spark, awkward_dir):
     assert sales_are_summed_before_any_join(QUERIES["cohort_retention"](spark, awkward_dir))
+
+
+def test_product_attributes_are_added_after_the_shuffle_by_customer(spark):
+    sales = spark.range(5000).selectExpr("'P1' AS sls_prd_key", "id AS sls_cust_id")
+    customers = spark.range(5000).selectExpr("id AS customer_id", "-id AS customer_key")
+    products = literal_frame(spark, [("P1", "Tent")], "product_number string, product_name string")
+    with settings(spark, FEW_BROADCASTS):
+        wide = gold.attach_dimensions(sales, customers, products)
+        assert plan_of(wide).index("Broadcast") < plan_of(wide).index("Exchange hashpartitioning")
+        assert bag(wide) == bag(("P1", "Tent", number, -number) for number in range(5000))

@@ -22,10 +22,12 @@ class Usage(NamedTuple):
     size: int
 
 
-def write_parquet(rows: DataFrame, new_folder: str, *partition_by: str) -> None:
+def write_parquet(
+    rows: DataFrame, new_folder: str, *partition_by: str, compression: str | None = COMPRESSION
+) -> None:
     """Write a folder that nobody reads before this returns, so that it needs no success marker."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(new_folder, partitionBy=list(partition_by) or None)
+    writer.parquet(new_folder, partitionBy=list(partition_by) or None, compression=compression)
 
 
 def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

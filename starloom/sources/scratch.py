@@ -67,7 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    write_parquet(rows, path)
+    write_parquet(rows, path, compression=None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -110,3 +110,9 @@ def test_product_attributes_are_added_after_the_shuffle_by_customer(spark):
         wide = gold.attach_dimensions(sales, customers, products)
         assert plan_of(wide).index("Broadcast") < plan_of(wide).index("Exchange hashpartitioning")
         assert bag(wide) == bag(("P1", "Tent", number, -number) for number in range(5000))
+
+
+def test_stored_tables_are_packed_tightly(spark, warehouse):
+    files = warehouse.store("live", "numbers", spark.range(100)).inputFiles()
+    footers = [pq.read_metadata(unquote(urlparse(file).path)) for file in files]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}

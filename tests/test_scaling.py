@@ -116,3 +116,7 @@ def test_stored_tables_are_packed_tightly(spark, warehouse):
     files = warehouse.store("live", "numbers", spark.range(100)).inputFiles()
     footers = [pq.read_metadata(unquote(urlparse(file).path)) for file in files]
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_a_summary_refresh_shuffles_only_likely_matches(spark, tmp_path):
+    assert 20 <= lines_joined_by_a_merge(spark, tmp_path, "refresh_monthly_revenue") < 100

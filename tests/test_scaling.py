@@ -120,3 +120,7 @@ def test_stored_tables_are_packed_tightly(spark, warehouse):
 
 def test_a_summary_refresh_shuffles_only_likely_matches(spark, tmp_path):
     assert 20 <= lines_joined_by_a_merge(spark, tmp_path, "refresh_monthly_revenue") < 100
+
+
+def test_restated_orders_shuffle_only_likely_matches(spark, tmp_path):
+    assert 20 <= lines_joined_by_a_merge(spark, tmp_path, "merge_restated_orders") < 100

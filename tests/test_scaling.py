@@ -102,6 +102,10 @@ def test_cohorts_join_one_row_per_buyer_and_month(spark, awkward_dir):
     assert sales_are_summed_before_any_join(QUERIES["cohort_retention"](spark, awkward_dir))
 
 
+def test_active_customers_join_one_row_per_buyer_and_day(spark, awkward_dir):
+    assert sales_are_summed_before_any_join(QUERIES["rolling_active_customers"](spark, awkward_dir))
+
+
 def test_product_attributes_are_added_after_the_shuffle_by_customer(spark):
     sales = spark.range(5000).selectExpr("'P1' AS sls_prd_key", "id AS sls_cust_id")
     customers = spark.range(5000).selectExpr("id AS customer_id", "-id AS customer_key")

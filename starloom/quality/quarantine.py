@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import comes_after_any
 from starloom.functions.measures import measures_disagree
 from starloom.functions.text import match_key, names_that_hold
-from starloom.operators.joins import lookup_all
+from starloom.operators.joins import mark_strays
 from starloom.plans.gold import known_customers, known_products
 from starloom.plans.silver import SALES_DATES, SALES_MEASURES
 from starloom.sources.warehouse import Layer, Warehouse
@@ -16,21 +16,20 @@ ACCEPTED, QUARANTINED = "accepted_sales", "quarantined_sales"
 
 def with_reasons(silver: Layer) -> DataFrame:
     """Every clean sales line with the names of all the rules that it breaks, in ``reasons``."""
-    keys = {"product_number": match_key("sls_prd_key"), "customer_id": F.col("sls_cust_id")}
-    known = [
-        (known_products(silver).withColumn("has_product", F.lit(True)), "product_number"),
-        (known_customers(silver).withColumn("has_customer", F.lit(True)), "customer_id"),
-    ]
+    lines = mark_strays(
+        silver.sales,
+        no_product=(match_key("sls_prd_key"), known_products(silver)),
+        no_customer=(F.col("sls_cust_id"), known_customers(silver)),
+    )
     reasons = names_that_hold(
         {
             "no_order_date": F.isnull("sls_order_dt"),
             "date_order": comes_after_any(*SALES_DATES),
             "measures": measures_disagree(*SALES_MEASURES),
-            "no_product": F.isnull("has_product"),
-            "no_customer": F.isnull("has_customer"),
+            "no_product": F.col("no_product"),
+            "no_customer": F.col("no_customer"),
         }
     )
-    lines = lookup_all(silver.sales.withColumns(keys), known)
     return lines.select(*silver.sales.columns, reasons.alias("reasons"))
 
 

@@ -122,6 +122,19 @@ def test_stored_tables_are_packed_tightly(spark, warehouse):
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
 
 
+def test_the_gate_shuffles_no_lines_while_few_keys_are_unknown(spark, tmp_path):
+    tables = write_snapshot(
+        tmp_path,
+        crm_cust_info=[(number, *[None] * 6) for number in range(3, 8000)],
+        crm_sales_details=list(map(line, [None, *range(8000)])),
+    )
+    with settings(spark, FEW_BROADCASTS):
+        checked = quarantine.with_reasons(Snapshot(spark, tables).silver)
+        assert "hashpartitioning" not in plan_of(checked)
+        held = QUERIES["sales_quarantine"](spark, tables)
+        assert_equals_sql(held.toArrow(), "sales_quarantine", tables)
+
+
 def test_a_summary_refresh_shuffles_only_likely_matches(spark, tmp_path):
     assert 20 <= lines_joined_by_a_merge(spark, tmp_path, "refresh_monthly_revenue") < 100
 

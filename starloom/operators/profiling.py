@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from starloom.operators.joins import union_all
+from starloom.operators.sizing import in_small_tasks
 from starloom.sources.tables import literal_frame
 
 # Values of all columns share one table, with a slot for each family of types.
@@ -68,7 +69,7 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         "place int, table_name string, column_name string, is_text boolean",
     )
     return (
-        columns.join(statistics, "place", "left")
+        columns.join(in_small_tasks(statistics), "place", "left")
         .fillna(0, ["row_count", "null_count", "distinct_count"])
         .withColumn("padded_count", F.expr("if(is_text, zeroifnull(padded_count), NULL)"))
         .drop("place", "is_text")

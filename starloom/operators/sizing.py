@@ -1,5 +1,6 @@
 """Size checks that choose between plans. They never affect a result, only how it is reached."""
 
+import math
 import re
 from collections.abc import Sequence
 from typing import Any
@@ -7,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.session import in_own_session
+from starloom.session import in_own_session, shuffle_partitions
 from starloom.sources.scratch import materialize
 
 MAX_GROUP_ROWS = "spark.starloom.maxGroupRows"
@@ -17,6 +18,10 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 _MAX_HOT_KEYS = 1000
 # How many rows of a group at the limit the probe expects to see.
 _PROBE_ROWS = 200
+# Rows take some twenty times their stored or shuffled size in a hash table.
+_TASK_BYTES = 8 << 20
+_MAX_TASKS = 20_000
+_UNKNOWN_SIZE = (1 << 63) - 1
 _OPEN_FILES = 32
 _SHUFFLING_STEP = re.compile(r"^[ :+-]*(Aggregate|Join|Window)\b", re.MULTILINE)
 
@@ -56,6 +61,24 @@ def for_unsorted_write(rows: DataFrame) -> DataFrame:
     return in_own_session(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)})
 
 
+def in_small_tasks(summary: DataFrame) -> DataFrame:
+    """Compute a summary that has to hold many groups on the way, such as exact distinct counts.
+
+    Its shuffles get more partitions as the files that it reads grow, so a task's share does not.
+    """
+    leaves = summary._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size())]
+    tasks = math.ceil(sum(size for size in sizes if size < _UNKNOWN_SIZE) / _TASK_BYTES)
+    if tasks <= 1:
+        return summary
+    partitions = max(min(tasks, _MAX_TASKS), shuffle_partitions(summary.sparkSession))
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_TASK_BYTES),
+    }
+    return materialize(summary, settings)
+
+
 def hot_keys(rows: DataFrame, key: Column | str) -> dict[Any, float]:
     """The largest values of ``key`` above ``max_group_rows``, with their estimated row counts."""
     return hot_keys_of_each(rows, [key])[0]

@@ -4,13 +4,14 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starloom.session import in_own_session
 from starloom.sources.filesystem import FileSystem, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -59,15 +60,16 @@ def _application_folder(context: SparkContext, parent: str) -> str:
     return FileSystem(context, parent).make_temporary_folder(parent)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there.
 
     This cuts the lineage like a checkpoint, but the result can still be pruned by column and
     its true size is known, so joins can tell whether it is small enough to broadcast.
+    ``settings`` hold for this computation alone.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    write_parquet(rows, path, compression=None)
+    write_parquet(in_own_session(rows, settings) if settings else rows, path, compression=None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

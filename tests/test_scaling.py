@@ -135,6 +135,18 @@ def test_the_gate_shuffles_no_lines_while_few_keys_are_unknown(spark, tmp_path):
         assert_equals_sql(held.toArrow(), "sales_quarantine", tables)
 
 
+def partitions_of_summary(spark, folder, name, task_bytes):
+    with mock.patch.object(sizing, "_TASK_BYTES", task_bytes):
+        with mock.patch.object(sizing, "materialize", wraps=sizing.materialize) as store:
+            assert_equals_sql(QUERIES[name](spark, folder).toArrow(), name, folder)
+    return int(store.call_args.args[1]["spark.sql.shuffle.partitions"])
+
+
+def test_profiles_of_large_tables_take_more_tasks(spark, awkward_dir):
+    assert partitions_of_summary(spark, awkward_dir, "profile_columns", 1000) > 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_summary_refresh_shuffles_only_likely_matches(spark, tmp_path):
     assert 20 <= lines_joined_by_a_merge(spark, tmp_path, "refresh_monthly_revenue") < 100
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import positive_or_null, total, wide
 from starloom.functions.text import count_keys, match_key
 from starloom.operators.ordering import running_totals
+from starloom.operators.sizing import in_small_tasks
 from starloom.operators.versions import as_of_lookup, top_per_key
 from starloom.plans.gold import Star
 from starloom.sources.warehouse import Layer
@@ -44,7 +45,10 @@ def product_summary(star: Star) -> DataFrame:
     sales = star.sales(
         "product_key", "sales_order_number", "customer_key", "quantity", "sale_amt", "order_date"
     )
-    sold = sales.groupBy("product_key").agg(
+    # Nearly every line is a new order for its product, so counting before a shuffle would hold a
+    # whole input split in memory and save little.
+    dealt = sales.hint("rebalance", "product_key", "customer_key")
+    sold = dealt.groupBy("product_key").agg(
         count_keys("sales_order_number").alias("orders"),
         F.count_distinct("customer_key").alias("customers"),
         F.sum("quantity").alias("quantity"),
@@ -53,7 +57,7 @@ def product_summary(star: Star) -> DataFrame:
     )
     counts = ["orders", "customers", "quantity", "revenue"]
     return (
-        star.products.join(sold, "product_key", "left")
+        star.products.join(in_small_tasks(sold), "product_key", "left")
         .fillna(0, counts)
         .select(
             "product_key",

@@ -147,6 +147,10 @@ def test_profiles_of_large_tables_take_more_tasks(spark, awkward_dir):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_product_reports_of_many_sales_take_more_tasks(spark, awkward_dir):
+    assert partitions_of_summary(spark, awkward_dir, "product_report", 1000) > 8
+
+
 def test_a_summary_refresh_shuffles_only_likely_matches(spark, tmp_path):
     assert 20 <= lines_joined_by_a_merge(spark, tmp_path, "refresh_monthly_revenue") < 100
 

@@ -7,7 +7,7 @@ from starloom.functions.dates import month_start, parse_int_date
 from starloom.functions.measures import total
 from starloom.functions.text import first_known, match_key
 from starloom.operators.checks import key_coverage
-from starloom.operators.joins import lookup, union_all
+from starloom.operators.joins import lookup, union_all, unmatched
 from starloom.operators.versions import current_versions
 from starloom.plans.gold import Star, known_customers, known_products
 from starloom.sources.warehouse import Layer
@@ -25,7 +25,7 @@ def orphan_keys(silver: Layer) -> DataFrame:
             total("sls_sales").alias("amount"),
             F.max("sls_order_dt").alias("last_order_date"),
         )
-        return used.join(known.toDF("missing_key"), "missing_key", "anti").selectExpr(
+        return unmatched(used, "missing_key", known).selectExpr(
             f"'{dimension}' AS dimension",
             "string(missing_key) AS missing_key",
             "* EXCEPT (missing_key)",

@@ -151,6 +151,10 @@ def test_product_reports_of_many_sales_take_more_tasks(spark, awkward_dir):
     assert partitions_of_summary(spark, awkward_dir, "product_report", 1000) > 8
 
 
+def test_orphans_are_found_among_summed_keys(spark, awkward_dir):
+    assert sales_are_summed_before_any_join(QUERIES["fact_orphans"](spark, awkward_dir))
+
+
 def test_a_summary_refresh_shuffles_only_likely_matches(spark, tmp_path):
     assert 20 <= lines_joined_by_a_merge(spark, tmp_path, "refresh_monthly_revenue") < 100
 

@@ -40,6 +40,12 @@ def test_scores_join_one_row_per_buyer(spark, awkward_dir):
     assert sales_are_summed_before_any_join(score.call_args.args[0])
 
 
+def test_segments_join_one_row_per_buyer(spark, awkward_dir):
+    with mock.patch.object(models, "segment_customers") as segment:
+        models.customer_segments(spark, awkward_dir)
+    assert sales_are_summed_before_any_join(segment.call_args.args[0])
+
+
 def test_only_large_blocks_are_expanded_into_shortened_forms(spark):
     chance, blocks = random.Random(1), ["large"] * 270 + ["small"] * 25 + ["unequal"] * 25
     texts = ["".join(chance.choices("abé", k=chance.randrange(1, 7))) for _ in blocks]

@@ -122,6 +122,12 @@ def test_product_attributes_are_added_after_the_shuffle_by_customer(spark):
         assert bag(wide) == bag(("P1", "Tent", number, -number) for number in range(5000))
 
 
+def test_repeat_purchases_join_one_row_per_buyer_and_day(spark, awkward_dir):
+    with mock.patch.object(repeat_purchase, "materialize", wraps=sizing.materialize) as store:
+        models.repeat_purchase_model(spark, awkward_dir)
+    assert sales_are_summed_before_any_join(store.call_args_list[0].args[0])
+
+
 def test_stored_tables_are_packed_tightly(spark, warehouse):
     files = warehouse.store("live", "numbers", spark.range(100)).inputFiles()
     footers = [pq.read_metadata(unquote(urlparse(file).path)) for file in files]

@@ -173,3 +173,14 @@ def test_a_summary_refresh_shuffles_only_likely_matches(spark, tmp_path):
 
 def test_restated_orders_shuffle_only_likely_matches(spark, tmp_path):
     assert 20 <= lines_joined_by_a_merge(spark, tmp_path, "merge_restated_orders") < 100
+
+
+def test_segments_of_many_sales_take_more_tasks(spark, awkward_dir):
+    measures = ["customer_id", "recency_days", "orders", "revenue"]
+    expected = bag(QUERIES["customer_rfm_scores"](spark, awkward_dir).select(measures))
+    with mock.patch.object(sizing, "_TASK_BYTES", 250):
+        with mock.patch.object(sizing, "materialize", wraps=sizing.materialize) as store:
+            assert bag(models.customer_segments(spark, awkward_dir).select(measures)) == expected
+    buyers, chosen = store.call_args.args
+    assert sales_are_summed_before_any_join(buyers)
+    assert int(chosen["spark.sql.shuffle.partitions"]) > 8

@@ -184,3 +184,7 @@ def test_segments_of_many_sales_take_more_tasks(spark, awkward_dir):
     buyers, chosen = store.call_args.args
     assert sales_are_summed_before_any_join(buyers)
     assert int(chosen["spark.sql.shuffle.partitions"]) > 8
+
+
+def test_cohorts_of_many_sales_take_more_tasks(spark, awkward_dir):
+    assert partitions_of_summary(spark, awkward_dir, "cohort_retention", 250) > 8

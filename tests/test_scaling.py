@@ -188,3 +188,7 @@ def test_segments_of_many_sales_take_more_tasks(spark, awkward_dir):
 
 def test_cohorts_of_many_sales_take_more_tasks(spark, awkward_dir):
     assert partitions_of_summary(spark, awkward_dir, "cohort_retention", 250) > 8
+
+
+def test_active_customers_of_many_sales_take_more_tasks(spark, awkward_dir):
+    assert partitions_of_summary(spark, awkward_dir, "rolling_active_customers", 250) > 8

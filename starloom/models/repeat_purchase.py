@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.models.linear import linear_score
+from starloom.operators.sizing import small_task_settings
 from starloom.reports.customers import purchase_days
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Layer
@@ -35,11 +36,14 @@ def repeat_purchases(silver: Layer, cutoff: date, horizon_days: int = 92) -> Dat
     purchases, and the odds are scaled from its length to the horizon's. So a history of any length
     is learned from. Later sales only fill ``bought``, against which the estimate can be tested.
     """
-    days = materialize(purchase_days(silver))
+    purchases = purchase_days(silver)
+    settings = small_task_settings(purchases)
+    days = materialize(purchases, settings)
     rehearsal_days = min(horizon_days, _median_age(days, cutoff))
     rehearsal = cutoff - timedelta(days=rehearsal_days)
     is_training = F.col("as_of") == rehearsal
-    customers = materialize(_histories(days, {rehearsal: rehearsal_days, cutoff: horizon_days}))
+    histories = _histories(days, {rehearsal: rehearsal_days, cutoff: horizon_days})
+    customers = materialize(histories, settings)
     log_odds = _fit_log_odds(customers.where(is_training)) + math.log(horizon_days / rehearsal_days)
     scored = customers.where(~is_training).withColumn("probability", 1 / (1 + F.exp(-log_odds)))
     return scored.select("customer_id", "recency_days", "bought", "probability")

@@ -192,3 +192,14 @@ def test_cohorts_of_many_sales_take_more_tasks(spark, awkward_dir):
 
 def test_active_customers_of_many_sales_take_more_tasks(spark, awkward_dir):
     assert partitions_of_summary(spark, awkward_dir, "rolling_active_customers", 250) > 8
+
+
+def test_repeat_purchases_of_many_sales_take_more_tasks_and_no_broadcast(spark, awkward_dir):
+    expected = bag(models.repeat_purchase_model(spark, awkward_dir).drop("probability"))
+    with mock.patch.object(sizing, "_TASK_BYTES", 250):
+        with mock.patch.object(repeat_purchase, "materialize", wraps=sizing.materialize) as store:
+            scored = models.repeat_purchase_model(spark, awkward_dir)
+    assert bag(scored.drop("probability")) == expected
+    days, histories = (call.args for call in store.call_args_list)
+    assert "Broadcast" not in plan_of(days[0])
+    assert all(int(chosen["spark.sql.shuffle.partitions"]) > 8 for _, chosen in (days, histories))

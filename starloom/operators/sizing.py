@@ -23,7 +23,10 @@ _TASK_BYTES = 8 << 20
 _MAX_TASKS = 20_000
 _UNKNOWN_SIZE = (1 << 63) - 1
 _OPEN_FILES = 32
+# Reading rows more often than this would cost more than the shuffle that it saves.
+_MAX_DIRECT_PASSES = 3
 _SHUFFLING_STEP = re.compile(r"^[ :+-]*(Aggregate|Join|Window)\b", re.MULTILINE)
+_SCANNING_STEP = re.compile(r"[ +-]*((Project|Filter|Generate) .*|Relation .* parquet)")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -61,6 +64,27 @@ def for_unsorted_write(rows: DataFrame) -> DataFrame:
     return in_own_session(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)})
 
 
+def direct_partitions(rows: DataFrame, name: Column) -> list[list[str]]:
+    """The partitions so large that each task's share makes a file, without being gathered first.
+
+    They come in groups that a task can hold open at once. Each group takes a pass over ``rows``,
+    so there are none unless these come straight from files and are the same on every pass.
+    """
+    if fits_broadcast(rows):
+        return []
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    steps = plan.toString().splitlines()
+    if not plan.deterministic() or not all(map(_SCANNING_STEP.fullmatch, steps)):
+        return []
+    sizes = hot_keys(rows, name)
+    enough = rows.rdd.getNumPartitions() * max_group_rows(rows.sparkSession) / 2
+    large = [each for each, size in sizes.items() if each is not None and size >= enough]
+    chosen = sorted(large, key=sizes.get, reverse=True)[: _MAX_DIRECT_PASSES * (_OPEN_FILES - 1)]
+    # A task starts to sort as soon as it reaches the limit of open files.
+    passes = math.ceil(len(chosen) / (_OPEN_FILES - 1))
+    return [chosen[first::passes] for first in range(passes)]
+
+
 def in_small_tasks(summary: DataFrame) -> DataFrame:
     """Compute a summary that has to hold many groups on the way, such as exact distinct counts.
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from starloom.operators.sizing import for_unsorted_write
+from starloom.operators.joins import union_all
+from starloom.operators.sizing import direct_partitions, for_unsorted_write
 from starloom.session import in_parallel
 from starloom.sources.filesystem import FileSystem, Usage, write_parquet
 
@@ -84,7 +85,7 @@ class Table:
     ``partition_by`` gives each row a short plain name, such as its month. Partitions can be
     read and replaced on their own. With ``gather``, rows are shuffled by partition before they
     are written, which keeps files few and evenly sized; a handful of partitions does without.
-    ``on_commit`` is told of every new version.
+    So do partitions that fill a file in every task. ``on_commit`` is told of every new version.
     """
 
     def __init__(
@@ -212,7 +213,7 @@ class Table:
         else:
             placed = added.withColumn(_PARTITION, self.partition_by)
             if self.gather:
-                placed = placed.hint("rebalance", _PARTITION)
+                placed = _gathered(placed)
             if carried is not None:
                 placed = carried.withColumn(_PARTITION, self.partition_by).unionByName(placed)
             watched = for_unsorted_write(placed).observe(counted, *measures)
@@ -297,6 +298,16 @@ class Table:
         return f"{self.path}/_versions/{number:010d}.json"
 
 
+def _gathered(placed: DataFrame) -> DataFrame:
+    """Bring together the rows of each partition that would otherwise end up in small files."""
+    name = F.col(_PARTITION).cast("string")
+    groups = direct_partitions(placed, name)
+    direct = [placed.where(name.isin(group)) for group in groups]
+    if groups:
+        placed = placed.where(name.isNull() | ~name.isin(*itertools.chain(*groups)))
+    return union_all([*direct, placed.hint("rebalance", _PARTITION)])
+
+
 def text_columns(schema: StructType) -> list[str]:
     return [each.name for each in schema if each.dataType == StringType()]
 

@@ -8,6 +8,7 @@ from unittest import mock
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.models import queries as models
@@ -203,3 +204,35 @@ def test_repeat_purchases_of_many_sales_take_more_tasks_and_no_broadcast(spark,
     days, histories = (call.args for call in store.call_args_list)
     assert "Broadcast" not in plan_of(days[0])
     assert all(int(chosen["spark.sql.shuffle.partitions"]) > 8 for _, chosen in (days, histories))
+
+
+def test_large_months_are_stored_without_a_shuffle(spark, tmp_path, at_scale):
+    sales = [*map(line, range(200)), line(200, 20240205), line(201, None)]
+    feed = [(1, datetime(2024, 10, 1), *line(7, 20240306))]
+    tables = write_snapshot(tmp_path, crm_sales_details=sales, crm_sales_updates=feed)
+    frame, name = type(spark.range(0)), "refresh_monthly_revenue"
+    with mock.patch.object(frame, "hint", autospec=True, side_effect=frame.hint) as hint:
+        assert_equals_sql(QUERIES[name](spark, tables).toArrow(), name, tables)
+    gathered = next(call.args[0] for call in hint.call_args_list if call.args[1] == "rebalance")
+    assert bag(gathered.select("sls_ord_num")) == bag([("SO200",), ("SO201",)])
+
+
+def test_direct_writes_lose_no_row_of_small_surplus_or_null_partitions(spark, warehouse, at_scale):
+    rows = sizing.materialize(spark.range(0, 1003, 1, 2).selectExpr("id div 2 AS n"))
+    table = warehouse.table("ops", "numbers", F.expr("nullif(n div 50, 3)"))
+    with mock.patch.object(sizing, "_OPEN_FILES", 3):
+        groups = sizing.direct_partitions(rows, table.partition_by.cast("string"))
+        staged = table.stage(rows)
+    table.commit(staged)
+    assert list(map(len, groups)) == [2, 2, 2]
+    assert bag(table.read()) == bag(rows) and staged.row_count == 1003
+    assert bag(table.read(["5", "10"])) == bag(rows.where("n div 50 IN (5, 10)"))
+
+
+@pytest.mark.parametrize(
+    "derive", [lambda rows: rows.where(F.rand() < 0.9), lambda rows: rows.limit(900)]
+)
+def test_rows_that_may_differ_between_passes_are_read_once(spark, at_scale, derive):
+    rows, name = sizing.materialize(spark.range(0, 1000, 1, 2)), F.expr("string(id % 2)")
+    assert sizing.direct_partitions(rows, name)
+    assert not sizing.direct_partitions(derive(rows), name)

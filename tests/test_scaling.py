@@ -236,3 +236,24 @@ def test_rows_that_may_differ_between_passes_are_read_once(spark, at_scale, deri
     rows, name = sizing.materialize(spark.range(0, 1000, 1, 2)), F.expr("string(id % 2)")
     assert sizing.direct_partitions(rows, name)
     assert not sizing.direct_partitions(derive(rows), name)
+
+
+def test_a_merge_compares_rows_once_and_keeps_their_copies(spark, warehouse, either_path):
+    def lines(rows):
+        return literal_frame(spark, rows, "number string, month int, amount int")
+
+    untouched = [("C", 1, 5), ("C", 2, 5), ("C", 3, 5)]
+    before = [("A", 1, None)] * 3 + [("B", 2, 7), ("D", 3, 7)]
+    after = [("A", 1, None)] * 2 + [("B", 2, 7)] * 3 + [("D", 3, 7), ("E", 4, 7)]
+    table = warehouse.table("ops", "lines", F.col("month"))
+    table.replace(lines(untouched + before))
+    with (
+        mock.patch.object(table, "stage", wraps=table.stage) as stage,
+        mock.patch.object(table, "partitions_of", wraps=table.partitions_of) as locate,
+    ):
+        merge.rewrite_keys(table, F.col("number"), lines(after), lambda _stored: lines(after))
+    assert bag(table.read()) == bag(untouched + after)
+    assert table.changed_partitions(since=1) == ["1", "2", "4"]
+    assert len(table.version().folders["2"]) == 2
+    for step in (stage, locate):
+        assert "hashpartitioning" not in plan_of(step.call_args.args[0])

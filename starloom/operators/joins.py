Read bronze sales once in erase_lapsed_customers

Symptom: An erasure scanned the bronze sales three times and shuffled every line, although only the lines of lapsed customers change.
Evidence: On the large input, 6.03M lines were read for last order dates that silver already held, again to look for hot keys, and again for a join that shuffled 259 MB.
Fix: Take the dates from one layer while silver is the untouched load of bronze, and write the lines that a Bloom filter clears in one pass, joining only the rest.
Effect: at 1 GB of input CPU 2636 -> 1907 s, shuffle 5.19 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 7.73 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 730 -> 730 MB; at 6 GB of input CPU 12358 -> 8993 s, shuffle 89.74 -> 71.85 GB, spill 0.00 -> 0.00 GB, read 54.97 -> 52.13 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 773 -> 537 MB; with hot keys, at 1 GB of input CPU 2152 -> 1822 s, shuffle 5.12 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 7.73 -> 7.60 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 730 -> 730 MB.

@@ -11,6 +11,8 @@ from starloom.session import shuffle_partitions
 from starloom.sources.scratch import materialize
 
 TILE_ROWS = 256
+# With this many keys, the largest filter of ``mark_likely`` lets a sixth of all other rows through.
+MAX_SIFTED_KEYS = 1 << 24
 
 _SALT = "_salt"
 _MATCHED = "_matched"
@@ -106,7 +108,13 @@ def mark_matches(rows: DataFrame, key: Column, known: DataFrame, name: str) -> D
 
 
 def sift(rows: DataFrame, key: Column, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` may be in the single column ``known``, and those whose key is not.
+    """The rows that ``mark_likely`` finds, and the others."""
+    marked = mark_likely(rows, key, known, "_likely")
+    return marked.where("_likely").drop("_likely"), marked.where("NOT _likely").drop("_likely")
+
+
+def mark_likely(rows: DataFrame, key: Column, known: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether a row's ``key`` may be in the single column ``known``.
 
     No row is shuffled. The test is a Bloom filter of at most 8 MB, in which a key sets three bits
     of one word. The fuller it is, the more rows it lets through, but it never misses a match.
@@ -124,8 +132,7 @@ def sift(rows: DataFrame, key: Column, known: DataFrame) -> tuple[DataFrame, Dat
     entries = known.withColumns(places(F.col(known.columns[0])))
     sieve = materialize(entries.groupBy("_word").agg(F.bit_or("_bits").alias("_set")))
     tested = _left_join(rows.withColumns(places(key)), F.broadcast(sieve), ["_word"], None)
-    passes = F.expr("(zeroifnull(_set) & _bits) = _bits")
-    return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)
+    return tested.select(*rows.columns, F.expr("(zeroifnull(_set) & _bits) = _bits").alias(name))
 
 
 def split_by_match(rows: DataFrame, key: Column, known: DataFrame) -> tuple[DataFrame, DataFrame]:

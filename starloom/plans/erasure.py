@@ -1,6 +1,7 @@
 """Erasing customers who are past their retention period. Their sales stay, without an id."""
 
 import dataclasses
+from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial
 
@@ -9,14 +10,21 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.text import match_key, strip_prefix, without_hyphens
-from starloom.operators.joins import mark_matches, split_by_match, union_all
+from starloom.operators.joins import (
+    MAX_SIFTED_KEYS,
+    mark_likely,
+    mark_matches,
+    split_by_match,
+    union_all,
+)
+from starloom.operators.sizing import fits_broadcast
 from starloom.plans.audit import Run, Switch
 from starloom.plans.bronze import read_with_origin
 from starloom.plans.loads import load_silver
 from starloom.plans.silver import LEGACY_CUSTOMER_PREFIX, clean_sales
 from starloom.schemas import BIGINT, DATE, INT, schema_of
 from starloom.sources.scratch import materialize, scratch_scope
-from starloom.sources.tables import Staged, Table
+from starloom.sources.tables import Staged, Table, Version
 from starloom.sources.warehouse import LOADED_LAYERS, Layer, Warehouse
 
 ERASURE_LOG = schema_of(cst_id=BIGINT, erasure_no=INT, cutoff=DATE)
@@ -48,7 +56,8 @@ def erase_lapsed(warehouse: Warehouse, cutoff: date, as_of: datetime | None = No
         return log.read().where(F.col("erasure_no") == number).select("cst_id")
 
     with scratch_scope(warehouse.spark):
-        lapsed = lapsed_ids(warehouse.bronze, warehouse.silver, cutoff)
+        in_step = [t for t in (schemas.CUSTOMERS, schemas.SALES) if _is_in_step(warehouse, t)]
+        lapsed = lapsed_ids(warehouse.bronze, warehouse.silver, cutoff, in_step)
         entries = lapsed.join(pending(), "cst_id", "anti").select("*", F.lit(number), F.lit(cutoff))
         staged = log.stage(entries.toDF(*ERASURE_LOG.names))
         if staged.row_count:
@@ -62,22 +71,25 @@ def erase_lapsed(warehouse: Warehouse, cutoff: date, as_of: datetime | None = No
     return warehouse.remove_unused(loaded + [warehouse.table("gold", t) for t in schemas.GOLD])
 
 
-def lapsed_ids(bronze: Layer, silver: Layer, cutoff: date) -> DataFrame:
+def lapsed_ids(
+    bronze: Layer, silver: Layer, cutoff: date, in_step: Collection[str] = ()
+) -> DataFrame:
     """Each raw ``cst_id`` whose latest record or order lies before ``cutoff``.
 
     An id without any date is not lapsed. Both layers are asked, since either can be ahead of the
-    other: bronze by a load, silver by merged feeds.
+    other: bronze by a load, silver by merged feeds. Tables named as ``in_step`` are read in one.
     """
     record = ("cst_id", "cst_create_date AS day")
     order = ("sls_cust_id AS cst_id", "sls_order_dt AS day")
-    activity = union_all(
-        [
-            bronze.customers.selectExpr(*record, "true AS on_record"),
-            silver.customers.selectExpr(*record),
-            clean_sales(bronze.sales).selectExpr(*order),
-            silver.sales.selectExpr(*order),
-        ]
-    )
+    sources = [
+        bronze.customers.selectExpr(*record, "true AS on_record"),
+        silver.sales.selectExpr(*order),
+    ]
+    if schemas.CUSTOMERS not in in_step:
+        sources.append(silver.customers.selectExpr(*record))
+    if schemas.SALES not in in_step:
+        sources.append(clean_sales(bronze.sales).selectExpr(*order))
+    activity = union_all(sources)
     lapsed = (F.bool_or("on_record") & (F.max("day") < F.lit(cutoff))).alias("lapsed")
     per_id = activity.where("cst_id IS NOT NULL").groupBy("cst_id").agg(lapsed)
     return per_id.where("lapsed").select("cst_id")
@@ -91,6 +103,18 @@ def released_numbers(raw_customers: DataFrame, ids: DataFrame) -> DataFrame:
     return numbers.where("released").select("number")
 
 
+def _is_in_step(warehouse: Warehouse, name: str) -> bool:
+    """Whether a silver table is known to hold just what a load made of the present bronze rows."""
+    bronze, silver = warehouse.table("bronze", name), warehouse.table("silver", name)
+    raw, clean = bronze.version(), silver.version()
+    # An append inherits the load's mark, and attached files can change without a new version.
+    return (
+        clean.progress == {"bronze": raw.number}
+        and silver.version(clean.number - 1).progress != clean.progress
+        and all(path.startswith(f"{bronze.path}/") for path in raw.paths())
+    )
+
+
 def _erase_from_bronze(warehouse: Warehouse, ids: DataFrame) -> Run:
     raw = Layer(partial(read_with_origin, warehouse))
     numbers = materialize(released_numbers(raw.customers, ids))
@@ -99,22 +123,45 @@ def _erase_from_bronze(warehouse: Warehouse, ids: DataFrame) -> Run:
         return split_by_match(rows, match_key(number), numbers)[1]
 
     _, records = split_by_match(raw.customers, F.col("cst_id"), ids)
-    sales = mark_matches(raw.sales, F.col("sls_cust_id"), ids, "erased")
-    buyer = F.expr("if(erased, NULL, sls_cust_id)")
     unprefixed = strip_prefix("cid", LEGACY_CUSTOMER_PREFIX)
     remaining = {
         schemas.DEMOGRAPHICS: without_released(raw.demographics, unprefixed),
         schemas.LOCATIONS: without_released(raw.locations, without_hyphens("cid")),
-        schemas.SALES: sales.withColumn("sls_cust_id", buyer).drop("erased"),
         schemas.CUSTOMERS: without_released(records, F.expr("if(cst_id IS NULL, cst_key, NULL)")),
     }
 
     def write(name: str) -> Switch:
         table = warehouse.table("bronze", name)
         before = table.version()
-        staged = dataclasses.replace(table.stage(remaining[name]), schema=before.schema)
+        if name == schemas.SALES:
+            staged = _stage_anonymized(table, raw.sales, ids)
+        else:
+            staged = table.stage(remaining[name])
+        staged = dataclasses.replace(staged, schema=before.schema)
         return partial(warehouse.switch, "bronze", name, staged, before.progress)
 
     run = Run(warehouse)
     run.load_layer("bronze", {name: partial(write, name) for name in _PERSONAL_TABLES})
     return run
+
+
+def _stage_anonymized(table: Table, sales: DataFrame, ids: DataFrame) -> Staged:
+    """Write all ``sales``, those of ``ids`` without their buyer.
+
+    If the ids are too many to broadcast, one pass writes the lines that surely stay as they are
+    and sets the others aside. Only those are joined; their folder ends up among the unused ones.
+    """
+    buyer, schema = F.col("sls_cust_id"), sales.schema
+
+    def stage(lines: DataFrame) -> Staged:
+        marked = mark_matches(lines, buyer, ids, "erased")
+        anonymized = marked.withColumn("sls_cust_id", F.when(~F.col("erased"), buyer))
+        return table.stage(anonymized.drop("erased"))
+
+    if fits_broadcast(ids) or ids.count() > MAX_SIFTED_KEYS:
+        return stage(sales)
+    tested, route = mark_likely(sales, buyer, ids, "likely"), F.expr("if(likely, 'aside', 'kept')")
+    split = table.stage_split(tested, route, {"kept": schema, "aside": schema}, partition="kept")
+    kept, aside = split["kept"], {"aside": list(split["aside"].folders.values())}
+    joined = stage(table.read(version=Version(schema=schema, folders=aside)))
+    return Staged(schema, kept.folders | joined.folders, kept.row_count + joined.row_count)

@@ -47,8 +47,8 @@ class LiveTables:
         elif feed == PRODUCT_FEED:
             self.products.merge(updates)
         elif feed == SALES_FEED:
-            self.order_lines.merge(updates)
-            self.monthly_revenue.refresh()
+            changes = self.order_lines.merge(updates)
+            self.monthly_revenue.refresh(changes)
         else:
             raise ValueError(f"There is no feed {feed!r}")
 

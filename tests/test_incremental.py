@@ -129,6 +129,38 @@ def test_a_moved_order_rewrites_only_its_two_months(spark, warehouse):
     assert bag(totals) == bag([(1, 0, -10), (2, 10, 0), (3, 20, 10)])
 
 
+def test_a_refresh_reuses_what_the_merge_found_unless_that_is_stale(spark, warehouse):
+    def receive(number, *sent):
+        rows = [(number, datetime(2024, 10, number), *each) for each in sent]
+        return lines.merge(literal_frame(spark, rows, schemas.FEEDS[SALES_FEED]))
+
+    def totals():
+        return bag(summary.read().selectExpr("month(order_month)", "* EXCEPT (order_month)"))
+
+    lines = OrderLines(warehouse)
+    summary = MonthlyRevenue(warehouse, lines)
+    loaded = [line("SO1", 20240105)] * 2 + [("SO2", *[None] * 8), (None,) * 9]
+    lines.store(clean_sales(literal_frame(spark, loaded, schemas.BRONZE[schemas.SALES])))
+    summary.store()
+    opened = [(1, "P1", 0, 0, 0, -20), (None, None, 1, 0, 0, 0)]
+
+    with mock.patch.object(lines.index, "entries_of", wraps=lines.index.entries_of) as search:
+        first = receive(1, line("SO1", 20240205), *[line("so2 ", 20240205)] * 2)
+    assert "Aggregate" not in plan_of(lines.index.entries_of(*search.call_args.args))
+    summary.refresh(first)
+    assert totals() == bag([*opened, (2, "P1", 2, 2, 20, 20)])
+
+    second = receive(2, line("SO1", 20240305), line("SO2", 20240305))
+    with mock.patch.object(lines.table, "read", side_effect=AssertionError("lines read again")):
+        for _ in range(2):
+            summary.refresh(second)
+            assert totals() == bag([*opened, (3, "P1", 2, 2, 20, 20)])
+
+    receive(3, line(None, 20240305))
+    summary.refresh(receive(4, line("SO3", 20240305)))
+    assert totals() == bag([*opened, (3, "P1", 4, 4, 40, 40)])
+
+
 def test_the_summary_catches_up_after_a_missed_refresh(warehouse, awkward):
     lines = OrderLines(warehouse)
     summary = MonthlyRevenue(warehouse, lines)
